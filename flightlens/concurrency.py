@@ -1,11 +1,11 @@
-"""Running independent Spark actions side by side."""
+"""Keeping all cores busy when a single job or a small input would not."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_together(
@@ -18,3 +18,12 @@ def run_together(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan's rows to all cores by a unique ``key``, ahead of work that is costly per row.
+
+    A scan that already has several tasks per core is left alone, so large inputs aren't shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores, key)

@@ -4,18 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.functions.clock import timestamp_minute
 from flightlens.operators.joins import join_on_group
-from flightlens.operators.linking import MAX_GAP_MINUTES, delay_links
-from flightlens.operators.timeline import BLOCK, fixed_block, in_time_blocks, timed_flights
+from flightlens.operators.linking import (
+    MAX_GAP_MINUTES,
+    delay_links,
+    delay_reports,
+    link_delay_reports,
+)
+from flightlens.operators.timeline import BLOCK, fixed_block, in_time_blocks
 from flightlens.schemas import AIRCRAFT
 from flightlens.sources.tables import Mark, Table
 
 _SCOPE = [*AIRCRAFT, BLOCK]
 
 
-def affected_scope(changed_flights: DataFrame) -> DataFrame:
+def affected_scope(timed: DataFrame) -> DataFrame:
     """The aircraft and time blocks whose links can change when these flights come or go."""
-    blocked = in_time_blocks(timed_flights(changed_flights), look_back=MAX_GAP_MINUTES)
-    return blocked.select(_SCOPE).distinct()
+    return in_time_blocks(timed, look_back=MAX_GAP_MINUTES).select(_SCOPE).distinct()
+
+
+def with_time_block(rows: DataFrame) -> DataFrame:
+    """Add the ``time_block`` of each row's ``departure_time``, to store it under."""
+    return rows.withColumn(BLOCK, fixed_block(timestamp_minute("departure_time")))
 
 
 class LinkTable(Table):
@@ -30,15 +39,11 @@ class LinkTable(Table):
 
     def rebuild(self, flights: DataFrame, mark: Mark = None) -> None:
         """Link all flights afresh."""
-        self.replace(self._placed(delay_links(flights)).hint("rebalance", BLOCK), mark=mark)
+        self.replace(with_time_block(delay_links(flights)), mark=mark)
 
     def repair(self, flights: DataFrame, scope: DataFrame, mark: Mark = None) -> None:
         """Relink an ``affected_scope`` from the current flights, rewriting only its time blocks."""
         blocks = self.partitions_of(scope)
         untouched = join_on_group(self.read(blocks), scope, _SCOPE, "left_anti")
-        links = untouched.unionByName(self._placed(delay_links(flights, scope)))
-        self.replace(links.hint("rebalance", BLOCK), blocks, mark)
-
-    @staticmethod
-    def _placed(links: DataFrame) -> DataFrame:
-        return links.withColumn(BLOCK, fixed_block(timestamp_minute("departure_time")))
+        relinked = with_time_block(link_delay_reports(delay_reports(flights), scope))
+        self.replace(untouched.unionByName(relinked), blocks, mark)

@@ -13,6 +13,7 @@ from flightlens.incremental.links import LinkTable, affected_scope
 from flightlens.incremental.revisions import SIGN, RevisionJournal, surviving_revisions
 from flightlens.operators.airports import AIRPORT_AIRLINE, airport_totals
 from flightlens.operators.selection import drop_incomplete
+from flightlens.operators.timeline import timed_flights
 from flightlens.schemas import FLIGHTS
 from flightlens.sources.imports import with_stored_year
 from flightlens.sources.scratch import cached
@@ -25,12 +26,7 @@ def add_to_totals(
     """Add signed ``changes`` to stored sums. A key goes when its ``counts`` are back at zero."""
     sums = [F.sum(name).alias(name) for name in changes.columns if name not in keys]
     remains = sum(map(F.col, counts)) > 0
-
-    def combine(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*keys).agg(*sums).where(remains)
-        return totals.hint("rebalance", table.partition_by) if table.partition_by else totals
-
-    table.merge(changes, combine, mark)
+    table.merge(changes, lambda rows: rows.groupBy(*keys).agg(*sums).where(remains), mark)
 
 
 def _pending_changes(table: Table, journal: RevisionJournal) -> DataFrame | None:
@@ -60,7 +56,7 @@ def refresh_links(table: LinkTable, journal: RevisionJournal) -> None:
     """Relink the aircraft that a revised flight left or joined, around the time it did."""
     if (changes := _pending_changes(table, journal)) is None:
         return
-    with cached(affected_scope(changes.where(F.col(SIGN) != 0))) as scope:
+    with cached(affected_scope(timed_flights(changes.where(F.col(SIGN) != 0)))) as scope:
         table.repair(journal.current_flights(), scope, journal.last_change)
 
 

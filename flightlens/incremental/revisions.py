@@ -49,7 +49,7 @@ class RevisionJournal:
 
     def __init__(self, flights: DataFrame, path: str):
         self._flights = flights.select(FLIGHTS.names)
-        self._entries = Table(flights.sparkSession, path, partition_by=CHANGE)
+        self._entries = Table(flights.sparkSession, path, partition_by=CHANGE, gather=False)
 
     @property
     def last_change(self) -> int:

@@ -65,8 +65,10 @@ def training_set(rows: DataFrame, features: FeatureSet, *others: str) -> Iterato
         raise ValueError("There are no rows to train on")
     # MLlib needs at least as many rows as categories, counting the one for unseen values.
     encoder = fit_encoder(rows, features, min(MAX_CATEGORIES, row_count // 2))
-    tasks = rows.repartition(_task_count(row_count), "flight_id").sortWithinPartitions("flight_id")
-    with cached(encoder.transform(tasks).select(FEATURES, *others)) as encoded:
+    tasks = rows.repartition(_task_count(row_count), "flight_id")
+    # Similar rows reach the same tree nodes, so having them adjacent keeps those in the CPU cache.
+    ordered = tasks.sortWithinPartitions(*features.categorical, *features.numeric, "flight_id")
+    with cached(encoder.transform(ordered).select(FEATURES, *others)) as encoded:
         yield TrainingSet(encoded, encoder)
 
 

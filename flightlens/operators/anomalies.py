@@ -1,4 +1,4 @@
-"""Unusual days and unusual flights, judged by statistics that outliers cannot drag along."""
+"""Unusual days and unusual flights, measured by statistics that outliers cannot drag along."""
 
 from collections.abc import Sequence
 
@@ -20,7 +20,9 @@ Z_LIMIT = 3.5
 _TAIL_SHARE = 0.05
 _NORMAL_TAIL = 1.6449
 _MIN_SPREAD_MINUTES = 2.0
-_APPROX_ACCURACY = 1000
+
+# Norms are read off histograms of whole minutes, which this limit keeps to a bounded size.
+_HISTOGRAM_MINUTES = 1440.0
 
 # Peer groups, from the most specific. The whole network is the last resort.
 _PEER_GROUPS = {
@@ -67,7 +69,7 @@ def airport_day_anomalies(timed: DataFrame, limit: float = Z_LIMIT) -> DataFrame
 
 
 def _flight_measures() -> dict[str, Column]:
-    # Flying times are taken relative to the timetable, so that routes can serve as each other's peers.
+    # Flying times are relative to the timetable, so that other routes can serve as peers.
     scheduled = F.col("crs_elapsed_time")
     return {
         "dep_delay": F.col("dep_delay"),
@@ -79,14 +81,33 @@ def _flight_measures() -> dict[str, Column]:
     }
 
 
-def _norm(level: str, measures: Sequence[str]) -> Column:
-    """Aggregate: a peer group's name, size, and low, middle and high value of each measure."""
+def _histograms(measured: DataFrame, measures: Sequence[str]) -> DataFrame:
+    keys = _PEER_GROUPS["route_and_daypart"]
+    readings = measured.unpivot(keys, measures, "measure", "minutes").where(F.isnotnull("minutes"))
+    limit = F.lit(_HISTOGRAM_MINUTES)
+    minutes = F.least(F.greatest(F.rint("minutes"), -limit), limit).alias("minutes")
+    return readings.groupBy(*keys, "measure", minutes).count()
+
+
+def _norms(
+    histograms: DataFrame, level: str, keys: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Per peer group, a struct of its size and of the low, middle and high of each measure."""
     shares = [_TAIL_SHARE, 0.5, 1 - _TAIL_SHARE]
-    return F.struct(
+    per_measure = histograms.groupBy(*keys, "measure").agg(
+        F.sum("count").alias("peers"),
+        F.percentile("minutes", shares, F.col("count")).alias("range"),
+    )
+
+    def of(measure: str, name: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(name)))
+
+    norm = F.struct(
         F.lit(level).alias("level"),
-        F.least(*map(F.count, measures)).alias("peers"),
-        *[F.percentile_approx(name, shares, _APPROX_ACCURACY).alias(name) for name in measures],
-    ).alias(level)
+        F.least(*[F.zeroifnull(of(measure, "peers")) for measure in measures]).alias("peers"),
+        *[of(measure, "range").alias(measure) for measure in measures],
+    )
+    return per_measure.groupBy(*keys).agg(norm.alias(level))
 
 
 def _z_score(measure: str) -> Column:
@@ -111,12 +132,13 @@ def flight_anomaly_scores(
     measures = _flight_measures()
     identity = ["flight_id", "flight_date", "airline", "origin", "dest", "daypart"]
     measured = flights.withColumns({"daypart": daypart("crs_dep_time"), **measures})
+    histograms = materialize(_histograms(measured, list(measures)))
     compared = measured
     for level, keys in _PEER_GROUPS.items():
-        norms = measured.groupBy(keys).agg(_norm(level, list(measures)))
+        norms = _norms(histograms, level, keys, list(measures))
         reliable = materialize(norms.where(F.col(level)["peers"] >= min_peers))
         compared = compared.join(reliable, keys, "left")
-    network = measured.agg(_norm("network", list(measures))).scalar()
+    network = _norms(histograms, "network", [], list(measures)).scalar()
 
     scores = {f"z_{name}": _z_score(name) for name in measures}
     scored = compared.withColumn("norm", F.coalesce(*_PEER_GROUPS, network)).withColumns(scores)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from flightlens.functions.clock import minute_timestamp
 from flightlens.functions.delays import is_late
 from flightlens.operators.linking import MAX_GAP_MINUTES, aircraft_window
-from flightlens.operators.selection import drop_incomplete, first_per_key, operated_flights
+from flightlens.operators.repeats import thin_repeats
+from flightlens.operators.selection import drop_incomplete, operated_flights
 from flightlens.operators.timeline import BLOCK, MINUTE, in_own_block, in_time_blocks, timed_flights
 from flightlens.schemas import AIRCRAFT
+from flightlens.sources.scratch import materialize
 
 _SEGMENT = [*AIRCRAFT, BLOCK, "segment"]
 _CHAIN = [*AIRCRAFT, "inner_block", "chain"]
@@ -28,11 +30,13 @@ def _previous(name: str) -> Column:
 def _segmented_legs(flights: DataFrame, columns: Sequence[str], continues: Column) -> DataFrame:
     """Legs numbered by ``segment`` within their block. Segment 0 continues an earlier block's."""
     operated = timed_flights(drop_incomplete(operated_flights(flights), AIRCRAFT))
-    legs = first_per_key(operated, [MINUTE, *AIRCRAFT], columns)
+    same_minute = aircraft_window().rangeBetween(Window.currentRow, Window.currentRow)
     follows = (F.col(MINUTE) - _previous(MINUTE) <= MAX_GAP_MINUTES) & continues
     so_far = aircraft_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        in_time_blocks(legs, look_back=MAX_GAP_MINUTES)
+        in_time_blocks(thin_repeats(operated, columns), look_back=MAX_GAP_MINUTES)
+        .withColumn("leg_id", F.min("flight_id").over(same_minute))
+        .where(F.col("flight_id") == F.col("leg_id"))
         .withColumn("starts", ~F.coalesce(follows, F.lit(False)))
         .where(in_own_block())
         .withColumn("segment", F.count_if("starts").over(so_far))
@@ -50,7 +54,7 @@ def _stitched(segments: DataFrame) -> DataFrame:
 
 
 def aircraft_rotations(flights: DataFrame) -> DataFrame:
-    """One row per rotation: legs that each leave, within two days, from where the last one landed."""
+    """One row per rotation: legs that each leave, within two days, from where the last landed."""
     legs = _segmented_legs(
         flights,
         ["origin", "dest", "dep_delay", "dep_delay_minutes"],
@@ -87,10 +91,10 @@ def delay_cascades(flights: DataFrame) -> DataFrame:
         ["origin", "dep_delay"],
         continues=is_late("dep_delay") & is_late(_previous("dep_delay")),
     )
-    late_legs = legs.where(is_late("dep_delay"))
+    details = [MINUTE, "flight_id", "origin", "dep_delay"]
+    late_legs = materialize(legs.where(is_late("dep_delay")).select(*_SEGMENT, *details))
     segments = late_legs.groupBy(_SEGMENT).agg(
-        F.min(F.struct(MINUTE, "flight_id", "origin", "dep_delay")).alias("first"),
-        F.count("*").alias("legs"),
+        F.min(F.struct(*details)).alias("first"), F.count("*").alias("legs")
     )
     cascade = Window.partitionBy(_CHAIN).orderBy(BLOCK)
     whole_cascade = cascade.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -115,10 +119,10 @@ def delay_cascades(flights: DataFrame) -> DataFrame:
 
 def cascade_sources(cascades: DataFrame) -> DataFrame:
     """Knock-on delay by the airport where its cascade began and the airport where it was felt."""
-    airports = [F.col("root_origin").alias("source_airport"), F.col("origin").alias("affected_airport")]
     flows = (
         cascades.where(F.col("legs_from_root") > 0)
-        .groupBy(airports)
+        .withColumnsRenamed({"root_origin": "source_airport", "origin": "affected_airport"})
+        .groupBy("source_airport", "affected_airport")
         .agg(
             F.count_distinct("root_flight_id").alias("cascade_count"),
             F.count("*").alias("knock_on_legs"),

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.clock import minute_timestamp
 from flightlens.operators.joins import join_on_group
-from flightlens.operators.selection import min_support_filter, require_delays
+from flightlens.operators.repeats import operated_id, thin_repeats
+from flightlens.operators.selection import is_complete, min_support_filter, require_delays
 from flightlens.operators.timeline import BLOCK, MINUTE, in_own_block, in_time_blocks, timed_flights
+from flightlens.operators.traffic import with_origin_traffic
 from flightlens.schemas import AIRCRAFT
 from flightlens.sources.scratch import materialize
 
@@ -35,16 +37,7 @@ LEG_DETAILS = (
     "tail_number",
 )
 
-# All that ``delay_links`` reads of a flight.
-LINK_INPUTS = (
-    "flight_id",
-    *AIRCRAFT,
-    "flight_date",
-    "crs_dep_time",
-    "cancelled",
-    "dep_delay",
-    "arr_delay_minutes",
-)
+LINKED_DELAYS = ("dep_delay", "arr_delay_minutes")
 
 MODELLING_COLUMNS = (
     "flight_id",
@@ -72,55 +65,66 @@ def link_previous_flight(
     keep: Sequence[str],
     carry: Sequence[str],
     max_gap_minutes: int = MAX_GAP_MINUTES,
-    scope: DataFrame | None = None,
 ) -> DataFrame:
-    """A backward as-of join of flights with themselves, without pairing them: one row per leg.
-
-    Rows have the leg's ``flight_id``, aircraft, ``departure_time`` and ``keep`` columns. They have
-    the same of the predecessor, but with ``carry`` for ``keep`` and the suffix ``_pre``, and the
-    ``gap_minutes`` between both departures; these are null without a predecessor.
+    """A backward as-of join of flights with themselves, in one shuffle: one row per leg.
 
-    ``scope``, a table of aircraft and time blocks, limits the work to the legs within them.
+    Rows have the leg's ``flight_id``, aircraft, ``departure_time`` and ``keep`` columns; the
+    predecessor's ``flight_id``, ``departure_time`` and ``carry`` columns with the suffix ``_pre``;
+    and the ``gap_minutes`` between both departures. The latter are null without a predecessor.
     """
-    keys = (MINUTE, *AIRCRAFT)
-    keep = ["flight_id", *(name for name in keep if name not in keys)]
-    carry = ["flight_id", *(name for name in carry if name not in keys)]
+    return _link(thin_repeats(timed, [*keep, *carry]), keep, carry, max_gap_minutes)
 
-    blocked = in_time_blocks(timed, look_back=max_gap_minutes)
-    if scope is not None:
-        blocked = join_on_group(blocked, scope, [*AIRCRAFT, BLOCK], "left_semi")
-    operated_id = F.when(~F.col("cancelled"), F.col("flight_id"))
-    departures = blocked.groupBy(*keys, BLOCK).agg(
-        *[F.min_by(name, operated_id).alias(name) for name in keep],
-        *[F.max_by(name, "flight_id").alias(f"{name}_pre") for name in carry],
-    )
 
-    window = aircraft_window()
-    carried = [f"{name}_pre" for name in carry]
-    lagged = {name: F.lag(name).over(window) for name in carried}
-    lagged["gap_minutes"] = F.col(MINUTE) - F.lag(MINUTE).over(window)
-    legs = departures.withColumns(lagged).where(in_own_block() & F.isnotnull("flight_id"))
-
-    identified = F.isnotnull("tail_number") & F.isnotnull("airline")
-    linked = identified & (F.col("gap_minutes") <= max_gap_minutes)
-    predecessor: dict[str, Column] = {
-        **{name: F.col(name) for name in lagged},
-        **{f"{name}_pre": F.col(name) for name in AIRCRAFT},
-        "departure_time_pre": minute_timestamp(F.col(MINUTE) - F.col("gap_minutes")),
-    }
-    return legs.select(
-        *keep,
-        *AIRCRAFT,
+def _link(
+    thinned: DataFrame,
+    keep: Sequence[str],
+    carry: Sequence[str],
+    max_gap_minutes: int = MAX_GAP_MINUTES,
+    scope: DataFrame | None = None,
+) -> DataFrame:
+    reports = in_time_blocks(thinned, look_back=max_gap_minutes)
+    if scope is not None:
+        reports = join_on_group(reports, scope, [*AIRCRAFT, BLOCK], "left_semi")
+    carry = list(dict.fromkeys(["flight_id", *carry]))
+    same_minute = aircraft_window().rangeBetween(Window.currentRow, Window.currentRow)
+    earlier = aircraft_window().rangeBetween(Window.unboundedPreceding, -1)
+    legs = reports.withColumns(
+        {
+            "leg_id": F.min(operated_id()).over(same_minute),
+            "previous": F.max(F.struct(MINUTE, *carry)).over(earlier),
+        }
+    ).where(in_own_block() & (F.col("flight_id") == F.col("leg_id")))
+
+    previous_minute = F.col(f"previous.{MINUTE}")
+    gap = F.col(MINUTE) - previous_minute
+    linked = is_complete(AIRCRAFT) & (gap <= max_gap_minutes)
+    return legs.withColumn("previous", F.when(linked, F.col("previous"))).select(
+        *dict.fromkeys(["flight_id", *AIRCRAFT, *keep]),
         minute_timestamp(MINUTE).alias("departure_time"),
-        *[F.when(linked, value).alias(name) for name, value in predecessor.items()],
+        minute_timestamp(previous_minute).alias("departure_time_pre"),
+        gap.alias("gap_minutes"),
+        *[F.col(f"previous.{name}").alias(f"{name}_pre") for name in carry],
     )
 
 
-def delay_links(flights: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+def delay_links(flights: DataFrame) -> DataFrame:
     """The narrow link table: each leg's departure delay beside both delays of its predecessor."""
-    links = link_previous_flight(
-        timed_flights(flights), ["dep_delay"], ["dep_delay", "arr_delay_minutes"], scope=scope
-    )
+    return link_delay_reports(delay_reports(flights))
+
+
+def delay_reports(flights: DataFrame) -> DataFrame:
+    """The first half of ``delay_links``: just the reports and columns that it depends on."""
+    return thin_repeats(timed_flights(flights), LINKED_DELAYS)
+
+
+def link_delay_reports(
+    reports: DataFrame, scope: DataFrame | None = None, extra: Sequence[str] = ()
+) -> DataFrame:
+    """The second half of ``delay_links``, with any ``extra`` columns shown of both flights.
+
+    ``scope``, a table of aircraft and time blocks, limits the work to the legs within them.
+    """
+    links = _link(reports, ["dep_delay", *extra], [*LINKED_DELAYS, *extra], scope=scope)
     return links.select(
         "flight_id",
         *AIRCRAFT,
@@ -130,6 +134,8 @@ def delay_links(flights: DataFrame, scope: DataFrame | None = None) -> DataFrame
         "gap_minutes",
         "dep_delay_pre",
         F.col("arr_delay_minutes_pre").alias("arr_delay_pre"),
+        *extra,
+        *[f"{name}_pre" for name in extra],
     )
 
 
@@ -138,7 +144,7 @@ def _side_by_side(links: DataFrame, columns: Sequence[str], *extra: Column) -> D
 
 
 def arrival_links(flights: DataFrame) -> DataFrame:
-    """Each leg, also one without a valid departure, beside its predecessor and that one's arrival."""
+    """Each leg, even without a valid departure, beside its predecessor and that one's arrival."""
     timed = timed_flights(flights, keep_untimed=True)
     links = link_previous_flight(timed, LEG_DETAILS, [*LEG_DETAILS, "arr_delay_minutes"])
     links = links.withColumnsRenamed(
@@ -148,11 +154,14 @@ def arrival_links(flights: DataFrame) -> DataFrame:
     return _side_by_side(links, ["flight_id", "flight_time", *LEG_DETAILS], arrival)
 
 
-def traffic_links(clean: DataFrame) -> DataFrame:
-    """Each leg of ``clean_flights`` beside its predecessor, both with their airport's traffic."""
-    details = [*LEG_DETAILS, "origin_yearly_flight_count", "rolling_day_flight_count"]
-    links = link_previous_flight(clean, ["flight_date", *details], ["flight_date", *details])
-    return _side_by_side(links, ["flight_id", "flight_date", "departure_time", *details])
+def traffic_links(timed: DataFrame) -> DataFrame:
+    """Each leg beside its predecessor, both with their airport's traffic among all of ``timed``."""
+    reported = ["flight_date", *LEG_DETAILS]
+    counts = ["origin_yearly_flight_count", "rolling_day_flight_count"]
+    reports = with_origin_traffic(thin_repeats(timed, reported), among=timed)
+    columns = [*reported, *counts]
+    links = _link(reports, columns, columns)
+    return _side_by_side(links, ["flight_id", "flight_date", "departure_time", *columns[1:]])
 
 
 def modelling_set(linked: DataFrame, min_rows: int = 30) -> DataFrame:

@@ -171,11 +171,12 @@ def late_threshold_curve(
 
 
 def matched_errors(tallies: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """``match_count``, ``rmse`` and ``mae`` over all forecast-outcome combinations within a key.
+    """Count the forecast-outcome combinations within each key, and sum their errors.
 
-    ``tallies`` has one row per key and value of ``minutes``, with how many ``forecasts`` and
-    ``outcomes`` have it; ``by`` names the keys to report on. Combinations are never listed. Each
-    value is set against running sums over the smaller values of the other side.
+    ``tallies`` say, per key and value of ``minutes``, how many ``forecasts`` and ``outcomes`` have
+    it. The result has the ``match_count``, ``squared_error`` and ``absolute_error`` for each value
+    of the keys named in ``by``. Combinations are never listed: each value is set against running
+    sums over the smaller values of the other side.
     """
     minutes = F.col("minutes")
     moments = {}
@@ -190,15 +191,8 @@ def matched_errors(tallies: DataFrame, keys: Sequence[str], by: Sequence[str]) -
         count, total, squares = (F.col(f"{other}{m}_before") for m in ("", "_sum", "_squares"))
         absolute += F.col(side) * (count * minutes - total)
         squared += F.col(side) * (count * minutes * minutes - 2 * minutes * total + squares)
-    sums = ranked.groupBy(*by).agg(
+    return ranked.groupBy(*by).agg(
         F.sum(F.col("forecasts") * F.col("outcomes_total")).alias("match_count"),
-        F.greatest(F.sum(squared), F.lit(0.0)).alias("squared"),
-        F.sum(absolute).alias("absolute"),
-    )
-    matches = F.col("match_count")
-    return sums.where(matches > 0).select(
-        *by,
-        matches,
-        F.sqrt(F.col("squared") / matches).alias("rmse"),
-        (F.col("absolute") / matches).alias("mae"),
+        F.sum(squared).alias("squared_error"),
+        F.sum(absolute).alias("absolute_error"),
     )

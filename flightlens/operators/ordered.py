@@ -6,7 +6,7 @@ into consecutive ranges, the window runs per range, and only what crosses a cut
 Results are exact whichever rows become cuts. Without large groups, the plan is a plain window.
 
 The input is scanned more than once, so it must be deterministic; materialize it if the columns
-involved are costly to compute. ``order`` must be unique within a group, and nulls sort first.
+involved are costly to compute. Nulls sort first, and rows that tie in ``order`` come in any order.
 """
 
 from collections.abc import Sequence
@@ -80,7 +80,10 @@ def lag_in_group(
     output: str,
     rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
-    """Add the ``value`` of the group's preceding row as ``output``; null on the group's first."""
+    """Add the ``value`` of the group's preceding row as ``output``; null on the group's first.
+
+    ``order`` must be unique within a group.
+    """
     ranged = split_into_ranges(rows, keys, order, rows_per_range)
     if ranged is None:
         return rows.withColumn(output, F.lag(value).over(_window(keys, order)))

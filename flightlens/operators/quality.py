@@ -56,7 +56,10 @@ def _contradicts_date() -> Column:
 
 
 def with_broken_rules(flights: DataFrame) -> DataFrame:
-    """Add ``broken_rules``: the assumptions of linking and modelling that a report violates."""
+    """Add ``broken_rules``: the assumptions of linking and modelling that a report violates.
+
+    It is null for a sound report.
+    """
     timed = timed_flights(flights, keep_untimed=True)
     reports = drop_incomplete(timed, _DEPARTURE).groupBy(_DEPARTURE)
     repeated = reports.agg(F.min("flight_id").alias("first_id"), F.count("*").alias("reports"))
@@ -73,7 +76,8 @@ def with_broken_rules(flights: DataFrame) -> DataFrame:
         & (F.col("dep_delay_minutes") != F.greatest(delay, F.lit(0.0))),
         "repeated_flight": F.col("flight_id") > F.col("first_id"),
     }
-    broken = F.array_compact(F.array(*[F.when(test, name) for name, test in rules.items()]))
+    verdicts = [F.when(test, name) for name, test in rules.items()]
+    broken = F.when(F.coalesce(*verdicts).isNotNull(), F.array_compact(F.array(*verdicts)))
     checked = timed.join(repeated, _DEPARTURE, "left")
     return checked.select(*flights.columns, broken.alias("broken_rules"))
 
@@ -98,7 +102,7 @@ def complete_case_losses(flights: DataFrame) -> DataFrame:
 
 
 def dedupe_operated_flights(flights: DataFrame) -> DataFrame:
-    """The first report of each operated departure, how many there were and whether they disagree."""
+    """The first report of each operated departure, how many there were and if they disagree."""
     differ = F.coalesce(F.min("dep_delay") < F.max("dep_delay"), F.lit(False))
     details = ["origin", "dest", "dep_delay"]
     firsts = first_per_key(
@@ -109,7 +113,9 @@ def dedupe_operated_flights(flights: DataFrame) -> DataFrame:
         differ.alias("delays_differ"),
     )
     departure = minute_timestamp(MINUTE).alias("departure_time")
-    return firsts.select("flight_id", departure, *AIRCRAFT, *details, "report_count", "delays_differ")
+    return firsts.select(
+        "flight_id", departure, *AIRCRAFT, *details, "report_count", "delays_differ"
+    )
 
 
 def forecast_coverage(flights: DataFrame, forecasts: DataFrame) -> DataFrame:

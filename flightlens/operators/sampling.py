@@ -48,7 +48,7 @@ def exact_split(rows: DataFrame, train_share: float = 0.7, seed: int = 13) -> Da
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str] = ("origin",), fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:
-    """From each stratum of n rows the most that stay below the fraction: ``ceil(fraction * n) - 1``."""
+    """From each stratum of n rows, just under the fraction: ``ceil(fraction * n) - 1`` rows."""
     return _shuffled(rows, strata, seed).where(_rank_beyond(fraction) < 0).select(rows.columns)
 
 

@@ -111,8 +111,8 @@ def first_per_key(
 
     As an aggregate rather than a ranking, it shrinks a large group before the shuffle.
     """
-    firsts = [F.min_by(name, "flight_id").alias(name) for name in columns]
-    return rows.groupBy(*keys).agg(F.min("flight_id").alias("flight_id"), *firsts, *aggregates)
+    first = F.min(F.struct("flight_id", *columns)).alias("first")
+    return rows.groupBy(*keys).agg(first, *aggregates).select("first.*", "*").drop("first")
 
 
 def top_per_group(

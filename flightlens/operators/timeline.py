@@ -1,10 +1,10 @@
 """Placing flights in time, and cutting time into blocks that windows can work on independently.
 
 One airport or tail number can account for a large share of all flights, so no window is
-partitioned by such a key alone. Rows are first reduced to one per key and minute, and then divided
-into blocks of time. A window partition then holds no more rows than its block has minutes,
-whatever the data. Rows near an edge are copied into the neighbouring block, where they are only
-looked at, so that results equal those over the uncut history.
+partitioned by such a key alone. Busy keys are first reduced to a row or two per minute, and all
+rows are then divided into blocks of time. That bounds a window partition by the minutes of its
+block, whatever the data. Rows near an edge are copied into the neighbouring block, where they are
+only looked at, so that results equal those over the uncut history.
 """
 
 from collections.abc import Callable
@@ -23,7 +23,7 @@ BlockRule = Callable[[Column], Column]
 
 
 def timed_flights(flights: DataFrame, keep_untimed: bool = False) -> DataFrame:
-    """Add the scheduled departure as ``departure_minute``, ``departure_time`` and ``departure_day``.
+    """Add the scheduled ``departure_minute``, ``departure_time`` and ``departure_day``.
 
     Flights without a date or a valid clock are dropped, unless ``keep_untimed`` is set.
     """

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.clock import calendar_parts, daypart, hhmm_text, same_weekday_and_month
 from flightlens.functions.delays import lenient_minutes, per_flight
-from flightlens.operators.joins import join_on_group
 from flightlens.operators.selection import drop_incomplete, top_per_group
+from flightlens.operators.skew import join_salted
 from flightlens.schemas import SERVICE
 
 SEASON = ("day_of_week_num", "flight_month")
@@ -114,8 +114,8 @@ def best_flights(
     Slots without a forecast come last, by their historical delay.
     """
     wanted = same_weekday_and_month("flight_date", target_date)
-    filters = [(F.col("origin"), origin), (F.col("dest"), dest), (daypart("crs_dep_time"), time_of_day)]
-    for column, value in filters:
+    columns = (F.col("origin"), F.col("dest"), daypart("crs_dep_time"))
+    for column, value in zip(columns, (origin, dest, time_of_day), strict=True):
         if value is not None:
             wanted &= column == value
     slots = _bookable_slots(flights.where(wanted), forecasts.where(wanted))
@@ -134,5 +134,5 @@ def best_flights_for_requests(
     found_under = F.explode(F.array(daypart("crs_dep_time"), F.lit(None)))
     slots = _bookable_slots(flights, forecasts).withColumn("daypart", found_under)
     searches = requests.select("request_id", *_ROUTE, *_season("travel_date"), "daypart")
-    answers = join_on_group(searches, _least_delayed(slots, search, k), search, "inner")
+    answers = join_salted(searches, _least_delayed(slots, search, k), search, "request_id", "inner")
     return answers.select("request_id", *_CHOICE)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.clock import MINUTES_PER_DAY
 from flightlens.functions.delays import is_late
-from flightlens.operators.joins import join_on_group
 from flightlens.operators.ordered import quantile_bands
+from flightlens.operators.skew import join_salted
 from flightlens.operators.timeline import (
     BLOCK,
     MINUTE,
@@ -47,11 +47,15 @@ def traffic_by_minute(timed: DataFrame, *aggregates: Column, days: int = 1) -> D
     return blocked.withColumns(counts).where(own).drop(BLOCK)
 
 
-def with_origin_traffic(timed: DataFrame, days: int = 1) -> DataFrame:
-    """Add the three counts of ``traffic_by_minute`` to every flight. Null origins are one airport."""
-    traffic = traffic_by_minute(timed, days=days).drop("departures")
-    # The counts grow with the flights, and estimates from compressed files understate them.
-    return join_on_group(timed, traffic.hint("merge"), [MINUTE, "origin"], "left")
+def with_origin_traffic(
+    timed: DataFrame, days: int = 1, among: DataFrame | None = None
+) -> DataFrame:
+    """Add the three counts of ``traffic_by_minute`` to each flight. Null origins are one airport.
+
+    The counts are of the flights themselves, or of a larger set that they are ``among``.
+    """
+    traffic = traffic_by_minute(timed if among is None else among, days=days).drop("departures")
+    return join_salted(timed, traffic, [MINUTE, "origin"], "flight_id", "left")
 
 
 def clean_flights(flights: DataFrame, year: int | None = 2018) -> DataFrame:

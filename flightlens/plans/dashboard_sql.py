@@ -17,7 +17,8 @@ slots AS (FROM history NATURAL LEFT JOIN ({SLOT_FORECAST_MEANS}))"""
 
 
 def _clock_text(hhmm: str) -> str:
-    return rf"if({hhmm}::TEXT SIMILAR TO '...|....', regexp_replace({hhmm}::TEXT, '..$', ':\0'), NULL)"
+    digits = f"{hhmm}::TEXT"
+    return rf"if({digits} SIMILAR TO '...|....', regexp_replace({digits}, '..$', ':\0'), NULL)"
 
 
 SCHEDULE_DELAY_REPORT = f"""

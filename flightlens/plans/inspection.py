@@ -1,8 +1,11 @@
 """Looking at a load before trusting it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.concurrency import run_together
 from flightlens.operators import quality
 from flightlens.operators.selection import preview
 from flightlens.operators.timeline import departing_in
@@ -33,9 +36,12 @@ def validate_flights(
     """Separate sound reports from those that break a rule, and list every broken rule."""
     outputs = Outputs(spark, output_dir)
     checked = quality.with_broken_rules(read_flights(spark, data_dir))
-    is_sound = F.size("broken_rules") == 0
-    outputs.store("sound_flights", checked.where(is_sound).drop("broken_rules"))
-    quarantine = outputs.store("flight_quarantine", checked.where(~is_sound))
+    is_sound = F.isnull("broken_rules")
+    writes = [
+        partial(outputs.store, "sound_flights", checked.where(is_sound).drop("broken_rules")),
+        partial(outputs.store, "flight_quarantine", checked.where(~is_sound)),
+    ]
+    _, quarantine = run_together(spark, writes)
     return quarantine.select("flight_id", F.explode("broken_rules").alias("rule_name"))
 
 

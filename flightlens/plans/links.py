@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators import chains, linking
 from flightlens.operators.selection import filter_period
-from flightlens.operators.traffic import clean_flights
+from flightlens.operators.timeline import departing_in
 from flightlens.plans import BASE_YEAR
 from flightlens.plans.outputs import Outputs
 from flightlens.sources.datasets import read_flights
@@ -14,7 +14,7 @@ def linked_flights_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = BASE_YEAR
 ) -> DataFrame:
     """Store each of a year's legs beside its aircraft's previous flight, both with traffic."""
-    linked = linking.traffic_links(clean_flights(read_flights(spark, data_dir), year))
+    linked = linking.traffic_links(departing_in(read_flights(spark, data_dir), year))
     names = {name: f"flight_{name}" for name in ("departure_time", "departure_time_pre")}
     return Outputs(spark, output_dir).store("linked_flights", linked.withColumnsRenamed(names))
 

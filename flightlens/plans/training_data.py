@@ -13,14 +13,14 @@ from flightlens.operators.selection import (
     is_complete,
     require_delays,
 )
-from flightlens.operators.traffic import clean_flights
+from flightlens.operators.timeline import departing_in
 from flightlens.plans import BASE_YEAR
 from flightlens.sources.datasets import read_flights
 from flightlens.sources.scratch import materialize
 
 
 def _traffic_links(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    return linking.traffic_links(clean_flights(read_flights(spark, data_dir), year))
+    return linking.traffic_links(departing_in(read_flights(spark, data_dir), year))
 
 
 def modelling_set(

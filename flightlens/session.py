@@ -22,5 +22,6 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("flightlens").config(map={**SETTINGS, **(settings or {})})
+    settings = {**SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("flightlens").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()

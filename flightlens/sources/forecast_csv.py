@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
+from flightlens.concurrency import spread
 from flightlens.functions import parsing
 from flightlens.schemas import FORECASTS
 from flightlens.sources.frames import conform
@@ -89,7 +90,7 @@ def parse_forecast_lines(lines: DataFrame) -> DataFrame:
     records = lines.where(text.isNull() | ~text.rlike(_HEADER)).withColumn(
         "fields", F.when(text.rlike(_RECORD), split)
     )
-    raw = {f"raw_{name}": _field_value(F.col("fields")[i]) for i, name in enumerate(FORECASTS.names)}
+    raw = {f"raw_{c.name}": _field_value(F.col("fields")[i]) for i, c in enumerate(FORECASTS)}
     typed = {c.name: _PARSERS[c.dataType](F.col(f"raw_{c.name}")) for c in FORECASTS}
     problem = F.coalesce(
         F.when(F.col("fields").isNull(), f"not a record of {len(FORECASTS)} fields"),
@@ -105,7 +106,7 @@ def parse_forecast_lines(lines: DataFrame) -> DataFrame:
 def load_forecast_lines(lines: DataFrame, forecasts: Table, quarantine: Table) -> Table:
     """Replace a forecast table with the sound lines, and a quarantine with the broken ones."""
     broken = F.isnotnull("problem")
-    outcome = parse_forecast_lines(lines).withColumn("line_text", F.when(broken, F.col("line_text")))
-    with cached(outcome) as parsed:
+    outcome = parse_forecast_lines(spread(lines, "line_id"))
+    with cached(outcome.withColumn("line_text", F.when(broken, F.col("line_text")))) as parsed:
         quarantine.replace(parsed.where(broken).select(*lines.columns, "problem"))
         return forecasts.replace(parsed.where(~broken).select("line_id", *FORECASTS.names))

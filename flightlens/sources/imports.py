@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, TimestampType
 
+from flightlens.concurrency import spread
 from flightlens.functions import parsing
 from flightlens.schemas import REPORT_FIELDS
 from flightlens.sources.frames import require_columns
@@ -57,7 +58,7 @@ def _typed(name: str) -> Column:
 
 def yearly_table(spark: SparkSession, path: str) -> Table:
     """A flight table with a folder per year. Its rows need ``with_stored_year``."""
-    return Table(spark, path, partition_by=STORED_YEAR)
+    return Table(spark, path, partition_by=STORED_YEAR, gather=False)
 
 
 def with_stored_year(flights: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def ingest_imports(
     The flights are committed last, so their ``mark`` vouches for both tables.
     """
     quarantine.replace(rejected_imports(imports), mark=mark)
-    return flights.replace(accepted_imports(imports), mark=mark)
+    return flights.replace(accepted_imports(spread(imports, "import_id")), mark=mark)
 
 
 def read_yearly_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ Nothing is ever deleted. One writer at a time may work on a path.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -24,8 +25,12 @@ from flightlens.sources.scratch import cached
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How many appends a partition may be made of before their small files are merged.
+MAX_PIECES = 32
+
 Mark = int | str | None
 Partitions = Collection[int | None]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Versions:
@@ -96,18 +101,30 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 
 
+def _partition_of(folder: str) -> int | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else int(value)
+
+
 class Table(Versions):
-    """Rows stored under a path, optionally with a folder for each value of one integer column."""
+    """Rows stored under a path, optionally with a folder for each value of one integer column.
+
+    Before a write, rows are gathered by partition so that files come out large; Spark splits the
+    partitions that are too large for one task. With just a handful of partitions that shuffle is
+    not worth its cost, and ``gather=False`` skips it.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         partition_by: str | None = None,
+        gather: bool = True,
         file_format: FileFormat = PARQUET,
     ):
         super().__init__(spark, path)
         self.partition_by = partition_by
+        self.gather = gather
         self.file_format = file_format
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
@@ -116,7 +133,7 @@ class Table(Versions):
         schema = StructType.fromJson(latest["schema"])
         folders = latest["folders"]
         if partitions is not None:
-            folders = self._within(folders, partitions)
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
         if not folders:
             return literal_frame(self.spark, [], schema)
         reader = self.spark.read.format(self.file_format.name).schema(schema)
@@ -130,16 +147,23 @@ class Table(Versions):
         kept = []
         if partitions is not None and self.exists():
             folders = self._latest()["folders"]
-            kept = sorted(set(folders) - set(self._within(folders, partitions)))
+            kept = [folder for folder in folders if _partition_of(folder) not in partitions]
         return self._write(rows, kept, mark)
 
-    def append(self, rows: DataFrame, mark: Mark = None) -> "Table":
-        """Add ``rows`` to the table."""
-        return self._write(rows, self._latest()["folders"] if self.exists() else [], mark)
-
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: Mark = None
+    def append(
+        self, rows: DataFrame, mark: Mark = None, compact: Transform = lambda rows: rows
     ) -> "Table":
+        """Add ``rows`` to a partitioned table.
+
+        Partitions that are already in many pieces are rewritten as ``compact`` of their old rows.
+        """
+        folders = self._latest()["folders"] if self.exists() else []
+        pieces = Counter(map(_partition_of, folders))
+        if scattered := {partition for partition, count in pieces.items() if count >= MAX_PIECES}:
+            return self.replace(rows.unionByName(compact(self.read(scattered))), scattered, mark)
+        return self._write(rows, folders, mark)
+
+    def merge(self, rows: DataFrame, combine: Transform, mark: Mark = None) -> "Table":
         """Rewrite the partitions that ``rows`` fall in as ``combine`` of their old and new rows."""
         if not self.exists():
             return self.replace(combine(rows), mark=mark)
@@ -151,13 +175,11 @@ class Table(Versions):
         """The partitions that ``rows`` fall in."""
         return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
 
-    def _within(self, folders: list[str], partitions: Partitions) -> list[str]:
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
-
     def _write(self, rows: DataFrame, kept: list[str], mark: Mark) -> "Table":
         version = self._new_folder()
         target = f"{self.path}/{version}"
+        if self.partition_by and self.gather:
+            rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
         if self.partition_by:
             writer.partitionBy(self.partition_by).save(target)

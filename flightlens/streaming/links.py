@@ -1,86 +1,97 @@
 """Links and transition probabilities that stay right when reports come late or twice."""
 
-from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.incremental.links import LinkTable, affected_scope
-from flightlens.operators.linking import LINK_INPUTS, delay_links
+from flightlens.incremental.links import affected_scope, with_time_block
+from flightlens.operators.joins import join_on_group
+from flightlens.operators.linking import LINKED_DELAYS, delay_reports, link_delay_reports
 from flightlens.operators.propagation import TRANSITION, transition_counts, transition_matrix
+from flightlens.operators.repeats import thin_repeats
 from flightlens.operators.timeline import BLOCK, MINUTE, fixed_block, timed_flights
+from flightlens.schemas import AIRCRAFT
 from flightlens.sources.scratch import cached
-from flightlens.sources.tables import Table
-from flightlens.streaming.base import MergeJob
+from flightlens.sources.tables import Partitions, Table
+from flightlens.streaming.base import BATCH, MergeJob
 
+_DEPARTURE = ["departure_time", *AIRCRAFT, BLOCK]
 
-class _RelinkingJob(MergeJob):
-    """Remembers the reports by time block, to relink the aircraft and blocks that a batch hits."""
 
-    INPUTS = LINK_INPUTS
+def _latest_versions(links: DataFrame) -> DataFrame:
+    details = [name for name in links.columns if name not in _DEPARTURE]
+    latest = links.groupBy(_DEPARTURE).agg(*[F.max_by(n, BATCH).alias(n) for n in details])
+    return latest.select(links.columns)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._reports = Table(spark, f"{folder}/reports", partition_by=BLOCK)
 
-    @abstractmethod
-    def relink(self, earlier: DataFrame, batch: DataFrame, scope: DataFrame, number: int) -> None:
-        """Update the result, given the ``earlier`` reports that matter to the batch's scope."""
-
-    def merge(self, batch: DataFrame, number: int) -> None:
-        # The reports are remembered last, so that a repeated batch finds the same earlier ones.
-        if self._reports.has_applied(number):
-            return
-        block = fixed_block(F.col(MINUTE)).alias(BLOCK)
-        reports = timed_flights(batch).select(*LINK_INPUTS, block)
-        with cached(affected_scope(batch)) as scope:
-            earlier = reports.limit(0)
-            if self._reports.exists():
-                blocks = self._reports.partitions_of(scope)
-                earlier = self._reports.read({*blocks, *(block - 1 for block in blocks)})
-            self.relink(earlier, reports, scope, number)
-        self._reports.append(reports.hint("rebalance", BLOCK), number)
+class FlightLinks(MergeJob):
+    """Keeps stored links equal to the ``delay_links`` of all reports so far.
 
+    A batch relinks the aircraft and time blocks that it has reports for. Reports are only ever
+    added, so a link changes just when its leg or its predecessor is new, and only those links are
+    written. They supersede earlier versions for the same departure, which go when a time block's
+    files are next merged.
+    """
 
-class FlightLinks(_RelinkingJob):
-    """Keeps a stored link table equal to the ``delay_links`` of all reports so far."""
+    INPUTS = ("flight_id", *AIRCRAFT, "flight_date", "crs_dep_time", "cancelled", *LINKED_DELAYS)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._links = LinkTable(spark, f"{folder}/links")
+        self._reports = Table(spark, f"{folder}/reports", partition_by=BLOCK)
+        self._links = Table(spark, f"{folder}/links", partition_by=BLOCK)
 
-    def relink(self, earlier: DataFrame, batch: DataFrame, scope: DataFrame, number: int) -> None:
-        if not self._links.exists():
-            self._links.rebuild(batch, number)
-        elif not self._links.has_applied(number):
-            self._links.repair(earlier.unionByName(batch), scope, number)
+    def merge(self, batch: DataFrame, number: int) -> None:
+        if not self._reports.has_applied(number):
+            labels = {BATCH: F.lit(number).cast("long"), BLOCK: fixed_block(F.col(MINUTE))}
+            thinned = partial(thin_repeats, columns=[*LINKED_DELAYS, *labels])
+            self._reports.append(delay_reports(batch).withColumns(labels), number, compact=thinned)
+        if self._links.has_applied(number):
+            return
+        with cached(affected_scope(timed_flights(batch))) as scope:
+            blocks = self._reports.partitions_of(scope)
+            nearby = self._reports.read({*blocks, *(block - 1 for block in blocks)})
+            links = link_delay_reports(nearby, scope, extra=[BATCH])
+            links = links.withColumn(BATCH, F.greatest(BATCH, f"{BATCH}_pre"))
+            changed = links.where(F.col(BATCH) == number).drop(f"{BATCH}_pre")
+            self.store_changes(with_time_block(changed), blocks, number)
+
+    def store_changes(self, changed: DataFrame, blocks: Partitions, number: int) -> None:
+        """Store the links that a batch adds or corrects, all of which lie in the given blocks."""
+        self._links.append(changed, number, compact=_latest_versions)
 
     def result(self) -> DataFrame:
         """One row per leg."""
-        return self._links.links()
+        return _latest_versions(self._links.read()).drop(BATCH, BLOCK)
 
 
-class TransitionMatrix(_RelinkingJob):
-    """Keeps the transition matrix of all reports so far.
+class TransitionMatrix(FlightLinks):
+    """Keeps, beside the links, the transition matrix of all reports so far.
 
-    Within a batch's scope, the pairs as they were are taken out of the counts and the pairs as
-    they are now are put in. That also undoes a pair which a late report splits.
+    Each changed link is counted in and the version that it supersedes is counted out. That also
+    undoes a pair which a late report splits.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._matrix = Table(spark, f"{folder}/matrix")
 
-    def relink(self, earlier: DataFrame, batch: DataFrame, scope: DataFrame, number: int) -> None:
-        if self._matrix.has_applied(number):
-            return
-        before = transition_counts(delay_links(earlier, scope))
-        after = transition_counts(delay_links(earlier.unionByName(batch), scope))
-        terms = after.unionByName(before.withColumn("pair_count", -F.col("pair_count")))
+    def store_changes(self, changed: DataFrame, blocks: Partitions, number: int) -> None:
+        # The matrix comes first, while the stored links are still those that it has counted.
+        with cached(changed):
+            if not self._matrix.has_applied(number):
+                self._matrix.replace(self._recounted(changed, blocks), mark=number)
+            super().store_changes(changed, blocks, number)
+
+    def _recounted(self, changed: DataFrame, blocks: Partitions) -> DataFrame:
+        terms = transition_counts(changed)
         if self._matrix.exists():
+            superseded = join_on_group(self._links.read(blocks), changed, _DEPARTURE, "left_semi")
+            undone = transition_counts(_latest_versions(superseded))
+            terms = terms.unionByName(undone.withColumn("pair_count", -F.col("pair_count")))
             terms = terms.unionByName(self._matrix.read().drop("probability"))
         counts = terms.groupBy(*TRANSITION).agg(F.sum("pair_count").alias("pair_count"))
-        self._matrix.replace(transition_matrix(counts.where(F.col("pair_count") > 0)), mark=number)
+        return transition_matrix(counts.where(F.col("pair_count") > 0))
 
     def result(self) -> DataFrame:
         """One row per transition that occurs."""

@@ -11,6 +11,10 @@ from flightlens.streaming.base import MergeJob
 _BUCKET = "id_bucket"
 
 
+def _latest_counted(versions: DataFrame) -> DataFrame:
+    return latest_revisions(versions, revision_count=F.sum("revision_count"))
+
+
 class LatestUpdates(MergeJob):
     """Keeps each flight's latest message, withdrawals too, and counts its different messages.
 
@@ -38,14 +42,9 @@ class LatestUpdates(MergeJob):
         with cached(messages):
             if not self._current.has_applied(number):
                 counted = messages.withColumn("revision_count", F.lit(1).cast("long"))
-                self._current.merge(counted.fillna({"withdrawn": False}), self._latest, number)
+                self._current.merge(counted.fillna({"withdrawn": False}), _latest_counted, number)
             self._seen.append(messages.select("update_id", _BUCKET), number)
 
-    @staticmethod
-    def _latest(versions: DataFrame) -> DataFrame:
-        latest = latest_revisions(versions, revision_count=F.sum("revision_count"))
-        return latest.hint("rebalance", _BUCKET)
-
     def result(self) -> DataFrame:
         """Each flight's latest message and its ``revision_count``."""
         return self._current.read().drop(_BUCKET)

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,9 +21,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the files matching a glob pattern, if there are any."""
-    file_system, location = _resolve(spark, pattern)
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The name that sorts last among a folder's files with a suffix, if there are any."""
+    file_system, location = _resolve(spark, f"{escape_glob(folder)}/*{suffix}")
     matches = file_system.globStatus(location)
     return matches[len(matches) - 1].getPath().getName() if matches else None
 

@@ -76,7 +76,7 @@ class Versions:
         return f"{self.path}/_commits/{number:010d}.json"
 
     def _commit_count(self) -> int:
-        name = files.last_match(self.spark, f"{self.path}/_commits/*.json")
+        name = files.last_name(self.spark, f"{self.path}/_commits", ".json")
         return int(name.removesuffix(".json")) if name else 0
 
     def _latest(self) -> dict:
@@ -138,7 +138,8 @@ class Table(Versions):
             return literal_frame(self.spark, [], schema)
         reader = self.spark.read.format(self.file_format.name).schema(schema)
         reader = reader.options(basePath=self.path, **self.file_format.read_options)
-        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(schema.names)
+        paths = [files.escape_glob(f"{self.path}/{folder}") for folder in folders]
+        return reader.load(paths).select(schema.names)
 
     def replace(
         self, rows: DataFrame, partitions: Partitions | None = None, mark: Mark = None

@@ -88,7 +88,8 @@ def _import(draw: random.Random, import_id: int) -> dict:
 def _line(draw: random.Random, line_id: int, forecast: dict) -> dict:
     text = io.StringIO()
     quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-    csv.writer(text, lineterminator="", quoting=quoting).writerow(map(forecast.get, FORECASTS.names))
+    writer = csv.writer(text, lineterminator="", quoting=quoting)
+    writer.writerow(map(forecast.get, FORECASTS.names))
     line = text.getvalue()
     damaged = [None, "", line[:30], f"{line},1", ",".join(DISPLAY_NAMES.values())]
     line = draw.choice(damaged) if draw.random() < 0.1 else line

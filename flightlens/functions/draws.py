@@ -11,7 +11,7 @@ from flightlens.functions import ColumnOrName
 
 
 def random_draw(seed: int, *key: ColumnOrName) -> Column:
-    """A uniformly distributed 64-bit integer."""
+    """A uniformly distributed 64-bit integer. Different 64-bit ids never draw the same one."""
     return F.xxhash64(F.lit(seed), *key)
 
 

@@ -11,9 +11,10 @@ from flightlens.functions import ColumnOrName, as_column
 
 INTEGER = r"[+-]?[0-9]+"
 WHOLE_NUMBER = INTEGER + r"(\.0+)?"
-PLAIN_DECIMAL = INTEGER + r"(\.[0-9]+)?"
-SCIENTIFIC_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
+# Any number of up to 308 digits fits a double.
+_PLAIN_DECIMAL = r"[+-]?0*[0-9]{1,308}(\.[0-9]+)?"
+_SCIENTIFIC_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _EPOCH_SECONDS = r"[0-9]{10}"
 _DATE_WIDTH = 10
@@ -44,10 +45,16 @@ def parse_long(text: ColumnOrName, pattern: str = WHOLE_NUMBER) -> Column:
     return F.when(_matches(text, pattern), F.substring_index(text, ".", 1).try_cast("long"))
 
 
-def parse_double(text: ColumnOrName, pattern: str = PLAIN_DECIMAL) -> Column:
-    """A decimal number that fits a double."""
+def parse_double(text: ColumnOrName) -> Column:
+    """A number with an optional sign and decimal fraction that fits a double."""
     text = as_column(text)
-    number = F.when(_matches(text, pattern), text.try_cast("double"))
+    return F.when(_matches(text, _PLAIN_DECIMAL), text.try_cast("double"))
+
+
+def parse_scientific(text: ColumnOrName) -> Column:
+    """A decimal number, with or without an exponent, that fits a double."""
+    text = as_column(text)
+    number = F.when(_matches(text, _SCIENTIFIC_DECIMAL), text.try_cast("double"))
     return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
 
 

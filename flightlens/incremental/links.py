@@ -10,7 +10,7 @@ from flightlens.operators.linking import (
     delay_reports,
     link_delay_reports,
 )
-from flightlens.operators.timeline import BLOCK, fixed_block, in_time_blocks
+from flightlens.operators.timeline import BLOCK, fixed_block, in_time_blocks, near_blocks
 from flightlens.schemas import AIRCRAFT
 from flightlens.sources.tables import Mark, Table
 
@@ -45,5 +45,6 @@ class LinkTable(Table):
         """Relink an ``affected_scope`` from the current flights, rewriting only its time blocks."""
         blocks = self.partitions_of(scope)
         untouched = join_on_group(self.read(blocks), scope, _SCOPE, "left_anti")
-        relinked = with_time_block(link_delay_reports(delay_reports(flights), scope))
+        reports = delay_reports(near_blocks(flights, blocks, MAX_GAP_MINUTES))
+        relinked = with_time_block(link_delay_reports(reports, scope))
         self.replace(untouched.unionByName(relinked), blocks, mark)

@@ -76,11 +76,13 @@ class RevisionJournal:
             news = news.join(known, "flight_id", "left")
             news = news.where(F.isnull("known") | (_version() > F.col("known"))).drop("known")
         with cached(news):
-            if not news.count():
+            lowest, highest = news.agg(F.min("flight_id"), F.max("flight_id")).first()
+            if lowest is None:
                 return
             incoming = news.withColumn(SIGN, F.when(F.col("withdrawn"), 0).otherwise(1))
-            replaced = self.current_flights().join(news, "flight_id", "left_semi")
-            outgoing = replaced.withColumn(SIGN, F.lit(-1))
+            # Ids are given in order of loading, so this range lets the scan skip most old files.
+            nearby = self.current_flights().where(F.col("flight_id").between(lowest, highest))
+            outgoing = nearby.join(news, "flight_id", "left_semi").withColumn(SIGN, F.lit(-1))
             entries = incoming.unionByName(outgoing, allowMissingColumns=True)
             change = self.last_change + 1
             self._entries.append(entries.withColumn(CHANGE, F.lit(change)), mark=change)

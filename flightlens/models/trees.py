@@ -25,12 +25,11 @@ Ensemble = RandomForestRegressor | GBTRegressor | GBTClassifier
 
 _SMALLEST_TASK_ROWS = 2_000
 _LARGEST_TASK_ROWS = 250_000
-_TASKS_FOR_SMALL_SETS = 8
 
 
-def _task_count(row_count: int) -> int:
+def _task_count(row_count: int, min_tasks: int) -> int:
     """Few, large tasks, since each sends a histogram for every node of every tree."""
-    at_least = min(_TASKS_FOR_SMALL_SETS, math.ceil(row_count / _SMALLEST_TASK_ROWS))
+    at_least = min(min_tasks, math.ceil(row_count / _SMALLEST_TASK_ROWS))
     return max(at_least, math.ceil(row_count / _LARGEST_TASK_ROWS))
 
 
@@ -51,11 +50,14 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(rows: DataFrame, features: FeatureSet, *others: str) -> Iterator[TrainingSet]:
+def training_set(
+    rows: DataFrame, features: FeatureSet, *others: str, min_tasks: int = 8
+) -> Iterator[TrainingSet]:
     """Encode and cache the features of ``rows``, keeping the ``others``, such as the label.
 
     MLlib draws its bootstrap samples by partition and position. Rows are therefore laid out by
     flight id, so that the same rows give the same model on any cluster and after any task retry.
+    ``min_tasks`` keeps cores busy on a small set; it can be 1 when many fits run side by side.
     """
     # MLlib cuts the lineage of long fits only if the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
@@ -65,7 +67,7 @@ def training_set(rows: DataFrame, features: FeatureSet, *others: str) -> Iterato
         raise ValueError("There are no rows to train on")
     # MLlib needs at least as many rows as categories, counting the one for unseen values.
     encoder = fit_encoder(rows, features, min(MAX_CATEGORIES, row_count // 2))
-    tasks = rows.repartition(_task_count(row_count), "flight_id")
+    tasks = rows.repartition(_task_count(row_count, min_tasks), "flight_id")
     # Similar rows reach the same tree nodes, so having them adjacent keeps those in the CPU cache.
     ordered = tasks.sortWithinPartitions(*features.categorical, *features.numeric, "flight_id")
     with cached(encoder.transform(ordered).select(FEATURES, *others)) as encoded:

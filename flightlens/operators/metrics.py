@@ -159,7 +159,11 @@ def late_threshold_curve(
     tp = F.col("late_total") - F.col("late_before")
     fp = F.col("other_total") - F.col("other_before")
     fn = F.col("late_before")
-    return running_totals(materialize(histogram), [], ["threshold"], ["late", "other"]).select(
+    # Nearly every forecast is a threshold of its own, and all are in one group: cut it finely.
+    totals = running_totals(
+        materialize(histogram), [], ["threshold"], ["late", "other"], rows_per_range=1000
+    )
+    return totals.select(
         "threshold",
         tp.alias("tp"),
         fp.alias("fp"),

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from flightlens.functions.draws import random_draw, random_share
 from flightlens.operators.joins import join_on_group
 
-ROWS_PER_RANGE = 100_000
+ROWS_PER_RANGE = 10_000
+
+# A group that would get fewer cuts than this is small enough to stay whole.
+_MIN_CUTS = 3
 
 # However large the input, there are at most this many cuts: ranges grow instead. This bounds all
 # that is collected or broadcast here.
@@ -28,7 +31,7 @@ MAX_CUTS = 65_535
 def _cut_points(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_range: int
 ) -> DataFrame:
-    """The sorted ``_cuts`` of each group that is large enough to be hit more than once."""
+    """The sorted ``_cuts`` of each large group."""
     lot = random_draw(1, *keys, *order)
     candidate = F.struct(lot, *keys, F.struct(*order).alias("_cut"))
     return (
@@ -38,7 +41,7 @@ def _cut_points(
         .select("chosen.*")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        .where(F.size("_cuts") > 1)
+        .where(F.size("_cuts") >= _MIN_CUTS)
     )
 
 

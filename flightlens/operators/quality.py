@@ -14,6 +14,7 @@ from flightlens.operators.selection import (
 )
 from flightlens.operators.timeline import MINUTE, timed_flights
 from flightlens.schemas import AIRCRAFT, SCHEDULED_FLIGHT
+from flightlens.sources.frames import literal_frame
 from flightlens.sources.scratch import materialize
 
 # Sketches of 2^14 registers count distinct values with a standard error of about 0.8%.
@@ -25,23 +26,35 @@ _DEPARTURE = [MINUTE, *AIRCRAFT]
 def profile_table(rows: DataFrame) -> DataFrame:
     """One row per column: its position, type, missing values and approximate distinct values."""
 
-    def profile(position: int, column: StructField) -> Column:
+    def summary(column: StructField) -> Column:
         value = F.col(f"`{column.name}`")
         if isinstance(column.dataType, DoubleType | FloatType):
             value = known(value)
         # Hashed, because the sketch takes few types and skips empty text.
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.lit(position).alias("column_position"),
-            F.lit(column.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(value)).alias("missing_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-        )
-
-    profiles = [profile(position, column) for position, column in enumerate(rows.schema, start=1)]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+        return F.struct(F.count(value).alias("known"), sketch.alias("sketch"))
+
+    # Sketched per task and merged per column, so that no one task receives all the sketches.
+    tasks = rows.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.array(*map(summary, rows.schema)).alias("summaries")
+    )
+    per_column = tasks.select("rows", F.posexplode("summaries").alias("index", "summary"))
+    columns = literal_frame(
+        rows.sparkSession,
+        [(i, column.name, column.dataType.simpleString()) for i, column in enumerate(rows.schema)],
+        "index int, column_name string, data_type string",
+    )
+    totals = per_column.groupBy("index").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.col("rows") - F.col("summary.known")).alias("missing_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("summary.sketch")).alias("distinct_estimate"),
+    )
+    return columns.join(totals, "index", "left").select(
+        "column_name",
+        (F.col("index") + 1).alias("column_position"),
+        "data_type",
+        *[F.zeroifnull(name).alias(name) for name in totals.columns[1:]],
+    )
 
 
 def _contradicts_date() -> Column:

@@ -1,7 +1,10 @@
 """Repeatable samples, splits and folds. Membership depends only on the seed and the flight ids."""
 
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +15,9 @@ from flightlens.operators.ordered import position_in_group
 SPLIT = "split_name"
 TRAIN, TEST = "train", "test"
 
+# A histogram of draws has 2^12 bins.
+_BIN_BITS = 12
+
 
 def rows_of(split_rows: DataFrame, name: str) -> DataFrame:
     """One side, ``TRAIN`` or ``TEST``, of a split table."""
@@ -22,15 +28,42 @@ def _split_name(is_train: Column) -> Column:
     return F.when(is_train, TRAIN).otherwise(TEST).alias(SPLIT)
 
 
+def _exactly(share: float) -> Fraction:
+    """The share as it was written. In floating point, 0.7 * 90 falls short of 63."""
+    return Fraction(str(share))
+
+
 def _shuffled(rows: DataFrame, strata: Sequence[str], seed: int) -> DataFrame:
     drawn = rows.withColumn("_draw", random_draw(seed, "flight_id"))
     return position_in_group(drawn, strata, ["_draw", "flight_id"])
 
 
-def _rank_beyond(share: float) -> Column:
-    """Has the sign of ``rank / group_size - share``. In integers, as 0.7 * 90 is not quite 63."""
-    exact = Fraction(str(share))
-    return (F.col("position") + 1) * exact.denominator - F.col("group_size") * exact.numerator
+def _draw_histogram(draws: DataFrame, shift: int) -> list[tuple[int, int, int]]:
+    bins = draws.groupBy(F.shiftright("draw", shift))
+    summary = bins.agg(F.min("draw"), F.max("draw"), F.count("*"))
+    return sorted(row[1:] for row in summary.collect())
+
+
+def _last_draw_within(draws: DataFrame, share: Fraction) -> int | None:
+    """The largest among the ``floor(share * n)`` smallest of n draws; None if that is no draw.
+
+    Histograms of ever finer bins close in on it. Draws are uniform, so even a trillion take only
+    four passes.
+    """
+    rank = None
+    for shift in range(64 - _BIN_BITS, -_BIN_BITS, -_BIN_BITS):
+        bins = _draw_histogram(draws, max(shift, 0))
+        ends = [0, *accumulate(size for _, _, size in bins)]
+        rank = math.floor(share * ends[-1]) if rank is None else rank
+        if not rank:
+            return None
+        index = bisect_left(ends, rank) - 1
+        low, high, size = bins[index]
+        rank -= ends[index]
+        if rank == size or low == high:
+            break
+        draws = draws.where(F.col("draw").between(low, high))
+    return high
 
 
 def random_split(rows: DataFrame, train_share: float = 0.8, seed: int = 6242) -> DataFrame:
@@ -39,17 +72,22 @@ def random_split(rows: DataFrame, train_share: float = 0.8, seed: int = 6242) ->
 
 
 def exact_split(rows: DataFrame, train_share: float = 0.7, seed: int = 13) -> DataFrame:
-    """Add ``split_name``, with exactly ``floor(train_share * n)`` of the n rows for training."""
-    return _shuffled(rows, [], seed).select(
-        *rows.columns, _split_name(_rank_beyond(train_share) <= 0)
-    )
+    """Add ``split_name``, with exactly ``floor(train_share * n)`` of the n rows for training.
+
+    Those are the rows with the smallest draws, so none has to be ranked or shuffled.
+    """
+    draw = random_draw(seed, "flight_id")
+    last = _last_draw_within(rows.select(draw.alias("draw")), _exactly(train_share))
+    return rows.select("*", _split_name(draw <= F.lit(last)))
 
 
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str] = ("origin",), fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:
     """From each stratum of n rows, just under the fraction: ``ceil(fraction * n) - 1`` rows."""
-    return _shuffled(rows, strata, seed).where(_rank_beyond(fraction) < 0).select(rows.columns)
+    share = _exactly(fraction)
+    drawn = (F.col("position") + 1) * share.denominator < F.col("group_size") * share.numerator
+    return _shuffled(rows, strata, seed).where(drawn).select(rows.columns)
 
 
 def stratified_folds(rows: DataFrame, strata: Sequence[str], folds: int, seed: int) -> DataFrame:

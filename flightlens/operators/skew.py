@@ -13,7 +13,7 @@ from flightlens.functions.draws import random_draw, random_share
 from flightlens.operators.joins import join_on_group
 from flightlens.sources.frames import literal_frame
 
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 25_000
 
 # Bounds what is collected and broadcast. A key that misses the list holds less than a
 # ten-thousandth of all rows.

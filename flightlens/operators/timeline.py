@@ -7,8 +7,11 @@ block, whatever the data. Rows near an edge are copied into the neighbouring blo
 only looked at, so that results equal those over the uncut history.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Collection
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +54,19 @@ def fixed_block(minute: Column) -> Column:
     return F.floor(minute / (BLOCK_DAYS * clock.MINUTES_PER_DAY)).cast("int")
 
 
+def near_blocks(flights: DataFrame, blocks: Collection[int], look_back: int) -> DataFrame:
+    """A filter on dates, which reaches the scan, to the flights that some fixed blocks can see."""
+    # One more day, as a clock of 2400 belongs to the next date.
+    lead = math.ceil(look_back / clock.MINUTES_PER_DAY) + 1
+    firsts = [block * BLOCK_DAYS - lead for block in sorted(blocks) if block - 1 not in blocks]
+    lasts = [(block + 1) * BLOCK_DAYS - 1 for block in sorted(blocks) if block + 1 not in blocks]
+    runs = [
+        F.col("flight_date").between(*(F.date_from_unix_date(F.lit(day)) for day in limits))
+        for limits in zip(firsts, lasts, strict=True)
+    ]
+    return flights.where(reduce(or_, runs, F.lit(False)))
+
+
 def year_block(minute: Column) -> Column:
     """Calendar years as blocks."""
     return F.year(clock.minute_date(minute))

@@ -12,7 +12,7 @@ from flightlens.plans import BASE_YEAR
 from flightlens.plans.hybrid import MODEL
 from flightlens.plans.outputs import Outputs, log
 from flightlens.sources import files
-from flightlens.sources.datasets import read_table, table_path
+from flightlens.sources.datasets import locate_table, read_table
 from flightlens.sources.forecast_csv import export_predictions, read_predictions
 from flightlens.sources.imports import ingest_imports, yearly_table
 from flightlens.sources.tables import Table, Versions
@@ -28,8 +28,8 @@ def raw_files_to_dashboard(
     bear that mark: it resumes after a stop, and starts over if the input has changed.
     """
     outputs = Outputs(spark, output_dir)
-    mark = f"{year}:{files.fingerprint(spark, table_path(data_dir, 'flight_imports'))}"
-    flights = yearly_table(spark, outputs.path("flights"))
+    mark = f"{year}:{files.fingerprint(spark, locate_table(spark, data_dir, 'flight_imports'))}"
+    flights = yearly_table(spark, outputs.path("flight_records"))
 
     def load(_: str) -> None:
         imports = read_table(spark, data_dir, "flight_imports")
@@ -51,7 +51,7 @@ def raw_files_to_dashboard(
         Table(spark, path).replace(airport_airline_report(flights.read()), mark=mark)
 
     stages: dict[str, Callable[[str], None]] = {
-        "flights": load,
+        "flight_records": load,
         MODEL: fit,
         "forecast_export": forecast,
         "schedule_delay_report": report_slots,

@@ -67,9 +67,9 @@ LATE_THRESHOLD_CURVE = f"""
 WITH {_SCORED},
 counts AS (
     SELECT DISTINCT prediction AS threshold,
-           count(*) FILTER (actual > 20) OVER warned AS tp,
-           count(*) FILTER (actual <= 20) OVER warned AS fp,
-           count(*) FILTER (actual > 20) OVER () - tp AS fn
+           count(nullif(actual > 20, false)) OVER warned AS tp,
+           count(*) OVER warned - tp AS fp,
+           count(nullif(actual > 20, false)) OVER () - tp AS fn
     FROM scored WHERE model_name = 'hybrid' WINDOW warned AS (ORDER BY prediction DESC)
 )
 SELECT *, tp / (tp + fp) AS late_precision, tp / greatest(tp + fn, 1) AS late_recall,

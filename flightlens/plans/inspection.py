@@ -12,12 +12,12 @@ from flightlens.operators.timeline import departing_in
 from flightlens.plans import BASE_YEAR
 from flightlens.plans.outputs import Outputs
 from flightlens.schemas import AIRCRAFT
-from flightlens.sources.datasets import read_flights, read_forecasts, table_path
+from flightlens.sources.datasets import read_flights, read_forecasts, scan_table
 
 
 def profile_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of the flight table as stored: type, missing and distinct values."""
-    return quality.profile_table(spark.read.parquet(table_path(data_dir, "flight_records")))
+    return quality.profile_table(scan_table(spark, data_dir, "flight_records"))
 
 
 def preview_first_departures(

@@ -56,7 +56,7 @@ marked AS (
     FROM legs WINDOW history AS (PARTITION BY tail_number, airline ORDER BY departure_time)
 ),
 chained AS (
-    SELECT *, count(*) FILTER (continues IS NOT TRUE)
+    SELECT *, sum((continues IS NOT TRUE)::INT)
               OVER (PARTITION BY tail_number, airline ORDER BY departure_time) AS chain
     FROM marked
 )"""

@@ -22,7 +22,7 @@ def ingest_yearly_files(
     outputs = Outputs(spark, output_dir)
     flights = ingest_imports(
         read_table(spark, data_dir, "flight_imports"),
-        yearly_table(spark, outputs.path("flights")),
+        yearly_table(spark, outputs.path("flight_records")),
         outputs.table("import_quarantine"),
     )
     return flights.read().select("flight_id", STORED_YEAR, *REPORT_FIELDS)
@@ -47,7 +47,7 @@ def load_forecast_files(
     outputs = Outputs(spark, output_dir)
     forecasts = forecast_csv.load_forecast_lines(
         read_table(spark, data_dir, "forecast_lines"),
-        outputs.table("forecasts"),
+        outputs.table("flight_forecasts"),
         outputs.table("forecast_quarantine"),
     )
     return forecasts.read()

@@ -1,9 +1,18 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
+"""The input tables of a data folder.
+
+A table is the Parquet file or folder ``<name>.parquet``, or else a ``Table`` that a loading job
+stored as ``<name>``; one job's output folder can thus be the next one's data folder. The two
+tables of unparsed text can also be given as a subfolder of the files that they stand for.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens import schemas
+from flightlens.sources import files
+from flightlens.sources.forecast_csv import read_forecast_files
 from flightlens.sources.frames import conform
+from flightlens.sources.imports import read_yearly_files
+from flightlens.sources.tables import Table
 
 TABLE_SCHEMAS = {
     "flight_records": schemas.FLIGHTS,
@@ -15,15 +24,37 @@ TABLE_SCHEMAS = {
     "airports": schemas.AIRPORTS,
 }
 
+RAW_FOLDERS = {"flight_imports": "yearly_files", "forecast_lines": "forecast_files"}
+_RAW_READERS = {"flight_imports": read_yearly_files, "forecast_lines": read_forecast_files}
+
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the named table."""
+    """Where a data folder keeps the named table as plain Parquet."""
     return f"{data_dir}/{name}.parquet"
 
 
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of a table, in whichever form the data folder has it."""
+    paths = [table_path(data_dir, name), f"{data_dir}/{RAW_FOLDERS.get(name, name)}"]
+    for path in paths:
+        if files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"Found neither {' nor '.join(paths)}")
+
+
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan an input table as it is."""
+    path = locate_table(spark, data_dir, name)
+    if path == table_path(data_dir, name):
+        return spark.read.parquet(path)
+    if name in _RAW_READERS:
+        return _RAW_READERS[name](spark, [f"{path}/{n}" for n in files.list_names(spark, path)])
+    return Table(spark, path).read()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table in its declared schema, with NaN as null."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), TABLE_SCHEMAS[name])
+    return conform(scan_table(spark, data_dir, name), TABLE_SCHEMAS[name])
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,15 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names in a folder, without those that Spark treats as hidden; none if it is absent."""
+    """Sorted names in a folder, without those that Spark treats as hidden."""
     file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 

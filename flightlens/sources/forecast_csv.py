@@ -1,5 +1,7 @@
 """Forecasts as CSV: a lossless export, and a strict loader for downloads of doubtful quality."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
@@ -8,7 +10,7 @@ from flightlens.concurrency import spread
 from flightlens.functions import parsing
 from flightlens.schemas import FORECASTS
 from flightlens.sources.frames import conform
-from flightlens.sources.scratch import cached
+from flightlens.sources.scratch import cached, materialize
 from flightlens.sources.tables import FileFormat, Mark, Table
 
 # The CSV heading of each forecast column, as the dashboard expects it.
@@ -46,7 +48,7 @@ _HEADER = rf'\A("?){DISPLAY_NAMES["flight_date"]}\1(?:,|\z)'
 _PARSERS = {
     DateType(): parsing.parse_iso_date,
     LongType(): lambda text: parsing.parse_long(text, parsing.INTEGER),
-    DoubleType(): lambda text: parsing.parse_double(text, parsing.SCIENTIFIC_DECIMAL),
+    DoubleType(): parsing.parse_scientific,
     StringType(): lambda text: text,
 }
 
@@ -73,6 +75,16 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return conform(csv_export(spark, path).read().withColumnsRenamed(plain_names), FORECASTS)
 
 
+def read_forecast_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Downloaded CSV files as numbered lines, written out once so that the numbers stay fixed."""
+    lines = spark.read.text(list(paths)).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line_text"),
+    )
+    return materialize(lines)
+
+
 def _field_value(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     missing = field.isin("", "null", '""', '"null"')

@@ -52,8 +52,8 @@ _PARSERS = {
 }
 
 
-def _typed(name: str) -> Column:
-    return _PARSERS[REPORT_FIELDS[name]](F.trim(name))
+def _has_readable_date() -> Column:
+    return parsing.parse_flight_date(F.trim("flight_date")).isNotNull()
 
 
 def yearly_table(spark: SparkSession, path: str) -> Table:
@@ -71,9 +71,11 @@ def accepted_imports(imports: DataFrame) -> DataFrame:
 
     Any other unreadable value becomes null and the row stays. Works on streams too.
     """
-    flights = imports.where(_typed("flight_date").isNotNull()).select(
+    # Trimming in a step of its own keeps each generated method small enough for the JIT compiler.
+    trimmed = imports.where(_has_readable_date()).withColumns({n: F.trim(n) for n in REPORT_FIELDS})
+    flights = trimmed.select(
         F.col("import_id").alias("flight_id"),
-        *[_typed(name).alias(name) for name in REPORT_FIELDS],
+        *[_PARSERS[data_type](name).alias(name) for name, data_type in REPORT_FIELDS.items()],
         "source_file",
     )
     return with_stored_year(flights)
@@ -81,7 +83,7 @@ def accepted_imports(imports: DataFrame) -> DataFrame:
 
 def rejected_imports(imports: DataFrame) -> DataFrame:
     """The text rows without a readable date, exactly as they came."""
-    return imports.where(_typed("flight_date").isNull())
+    return imports.where(~_has_readable_date())
 
 
 def ingest_imports(
@@ -120,12 +122,3 @@ def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("source_file"),
         *[F.col(name).cast("string").alias(name) for name in REPORT_FIELDS],
     )
-
-
-def ingest_years(spark: SparkSession, paths: Sequence[str], target: str) -> Table:
-    """Load published yearly files into ``target/flights`` and ``target/import_quarantine``."""
-    return ingest_imports(
-        read_yearly_files(spark, paths),
-        yearly_table(spark, f"{target}/flights"),
-        Table(spark, f"{target}/import_quarantine"),
-    )

@@ -102,6 +102,12 @@ def test_parse_double(check):
     check(parsing.parse_double, "string", cases)
 
 
+def test_parse_scientific(check):
+    unreadable = ["NaN", "1e", "e3", "1e999", "-1e999", " 1"]
+    cases = [("2.86E-4", 2.86e-4), ("-.5", -0.5)] + [(text, None) for text in unreadable]
+    check(parsing.parse_scientific, "string", cases)
+
+
 def test_parse_flag(check):
     cases = [("TRUE", True), ("1", True), ("False", False), ("0", False), ("y", None), ("", None)]
     check(parsing.parse_flag, "string", cases)

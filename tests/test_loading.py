@@ -2,6 +2,7 @@
 
 import csv
 import math
+import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from flightlens.operators.selection import Period
 from flightlens.plans import inspection, loading
 from flightlens.schemas import FLIGHTS, FORECAST_LINES, FORECASTS, REPORT_FIELDS
 from flightlens.sources import forecast_csv, imports
-from flightlens.sources.datasets import read_flights, read_table, table_path
+from flightlens.sources.datasets import read_flights, read_forecasts, read_table, table_path
 from flightlens.sources.tables import Table
 from tests.helpers import arrow_table, assert_same_rows, flight, frame, values
 
@@ -26,7 +27,7 @@ def test_imports_are_stored_by_year_or_quarantined_unchanged(spark, awkward_data
     quarantine = Table(spark, tmp_path / "import_quarantine").read()
     assert stored.count() + quarantine.count() == raw.count()
     assert_same_rows(quarantine, raw.join(stored, raw.import_id == stored.flight_id, "left_anti"))
-    folders = imports.yearly_table(spark, tmp_path / "flights").current_folders()
+    folders = imports.yearly_table(spark, tmp_path / "flight_records").current_folders()
     assert {Path(f).name for f in folders} >= {f"stored_year={year}" for year in (2017, 2018, 2019)}
 
 
@@ -41,16 +42,29 @@ def test_published_files_load_whatever_their_format(spark, tmp_path):
         for report in reports
     )
     first["FlightDate"] = datetime(2018, 1, 1, tzinfo=UTC)
-    paths = [tmp_path / "2018.parquet", tmp_path / "2019.csv"]
-    pq.write_table(pa.Table.from_pylist([first]), paths[0])
-    pyarrow.csv.write_csv(pa.Table.from_pylist([second]), paths[1])
+    (folder := tmp_path / "yearly_files").mkdir()
+    pq.write_table(pa.Table.from_pylist([first]), folder / "2018.parquet")
+    pyarrow.csv.write_csv(pa.Table.from_pylist([second]), folder / "2019.csv")
 
-    stored = imports.ingest_years(spark, paths, tmp_path / "out").read().orderBy("flight_date")
+    loading.ingest_yearly_files(spark, tmp_path, tmp_path / "out")
+    stored = read_flights(spark, tmp_path / "out").orderBy("flight_date")
     assert values(stored, *REPORT_FIELDS) == [tuple(map(r.get, REPORT_FIELDS)) for r in reports]
-    assert values(stored, "source_file") == ["2018.parquet", "2019.csv"]
     assert len(set(values(stored, "flight_id"))) == 2
 
 
+def test_exported_files_load_like_downloads(spark, small_data, tmp_path):
+    loading.export_forecast_csv(spark, small_data, tmp_path)
+    [exported] = Table(spark, tmp_path / "forecast_export").current_folders()
+    shutil.copytree(exported, tmp_path / "forecast_files")
+    loading.load_forecast_files(spark, tmp_path, tmp_path)
+    assert_same_rows(read_forecasts(spark, tmp_path), read_forecasts(spark, small_data))
+
+
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="flight_imports.parquet nor .*yearly_files"):
+        loading.ingest_yearly_files(spark, tmp_path)
+
+
 def test_a_period_is_read_from_its_years_alone(spark, awkward_data, tmp_path):
     january = loading.extract_date_range(spark, awkward_data, tmp_path, Period.parse("2019:1"))
     flights = read_flights(spark, awkward_data)

@@ -4,6 +4,7 @@ import json
 import random
 import shutil
 from contextlib import suppress
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -28,6 +29,7 @@ from flightlens.sources.tables import Table, Versions
 from flightlens.streaming.feeds import arriving_files
 from flightlens.streaming.ingest import ImportLoader
 from flightlens.streaming.links import TransitionMatrix
+from tests.awkward_data import BLOCK_EDGE
 from tests.helpers import arrow_table, assert_same_rows, by_id, flight, sql, values, write_table
 
 
@@ -163,9 +165,17 @@ def test_a_revision_rewrites_only_the_folders_that_it_touches(spark, tmp_path):
         assert len(folders) == 2 and f"{table}/{first_written[0]}" in folders
 
 
+def test_a_repair_finds_predecessors_in_the_time_block_before(spark, tmp_path):
+    two_days_before = flight(1, f"{BLOCK_EDGE - timedelta(2)} 00:01")
+    added = flight(2, f"{BLOCK_EDGE} 00:00") | {"update_id": 1, "revised_at": 0}
+    write_table(tmp_path, "flight_records", [two_days_before])
+    write_table(tmp_path, "flight_updates", [added])
+    assert by_id(revisions.refresh_links(spark, tmp_path), "gap_minutes") == {1: None, 2: 2879}
+
+
 def test_raw_files_reach_the_dashboard_despite_stops(spark, awkward_data, tmp_path, commits):
     job = partial(end_to_end.raw_files_to_dashboard, spark, awkward_data)
-    stages = ["flights", "hybrid_model", "forecast_export", "schedule_delay_report"]
+    stages = ["flight_records", "hybrid_model", "forecast_export", "schedule_delay_report"]
     commits.stop_if = lambda table, mark: table in stages
     resumed, attempts = run_until_finished(partial(job, tmp_path / "out"))
     assert attempts == len(stages) + 1 and len(set(commits)) == len(commits)

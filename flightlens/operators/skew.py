@@ -6,7 +6,7 @@ the speed of a job, never its result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flightlens.functions.draws import random_draw, random_share
@@ -40,29 +40,23 @@ def hot_keys(
 
 
 def join_salted(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    row_id: str,
-    how: str,
-    min_rows: int = HOT_KEY_ROWS,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: list[Row], row_id: str
 ) -> DataFrame:
     """An inner or left ``join_on_group`` with a lookup that has few rows per key, but many keys.
 
-    The lookup is never broadcast. The rows of a hot key are dealt to several tasks, each of which
-    gets its own copy of that key's lookup rows.
+    The lookup is never broadcast. The rows of the ``hot_keys`` are dealt to several tasks, each of
+    which gets its own copy of that key's lookup rows.
     """
-    found = hot_keys(rows, keys, row_id, min_rows)
-    if not found:
+    if not hot:
         return join_on_group(rows, lookup.hint("merge"), keys, how)
     schema = rows.select(*keys, F.lit(None).cast("long").alias("_parts")).schema
-    hot = F.broadcast(literal_frame(rows.sparkSession, found, schema))
+    parts_by_key = F.broadcast(literal_frame(rows.sparkSession, hot, schema))
     parts = F.coalesce("_parts", F.lit(1))
-    dealt, copied = (
-        join_on_group(side, hot, keys, "left").withColumn("_salt", salt).drop("_parts")
-        for side, salt in (
-            (rows, F.pmod(random_draw(1, row_id), parts)),
-            (lookup, F.explode(F.sequence(F.lit(0), parts - 1))),
-        )
-    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = join_on_group(side, parts_by_key, keys, "left")
+        return marked.withColumn("_salt", salt).drop("_parts")
+
+    dealt = salted(rows, F.pmod(random_draw(1, row_id), parts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
     return join_on_group(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.clock import calendar_parts, daypart, hhmm_text, same_weekday_and_month
 from flightlens.functions.delays import lenient_minutes, per_flight
 from flightlens.operators.selection import drop_incomplete, top_per_group
-from flightlens.operators.skew import join_salted
+from flightlens.operators.skew import hot_keys, join_salted
 from flightlens.schemas import SERVICE
 
 SEASON = ("day_of_week_num", "flight_month")
@@ -134,5 +134,6 @@ def best_flights_for_requests(
     found_under = F.explode(F.array(daypart("crs_dep_time"), F.lit(None)))
     slots = _bookable_slots(flights, forecasts).withColumn("daypart", found_under)
     searches = requests.select("request_id", *_ROUTE, *_season("travel_date"), "daypart")
-    answers = join_salted(searches, _least_delayed(slots, search, k), search, "request_id", "inner")
+    best, popular = _least_delayed(slots, search, k), hot_keys(searches, search, "request_id")
+    answers = join_salted(searches, best, search, "inner", popular, "request_id")
     return answers.select("request_id", *_CHOICE)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.clock import MINUTES_PER_DAY
 from flightlens.functions.delays import is_late
 from flightlens.operators.ordered import quantile_bands
-from flightlens.operators.skew import join_salted
+from flightlens.operators.skew import hot_keys, join_salted
 from flightlens.operators.timeline import (
     BLOCK,
     MINUTE,
@@ -54,8 +54,10 @@ def with_origin_traffic(
 
     The counts are of the flights themselves, or of a larger set that they are ``among``.
     """
-    traffic = traffic_by_minute(timed if among is None else among, days=days).drop("departures")
-    return join_salted(timed, traffic, [MINUTE, "origin"], "flight_id", "left")
+    counted, keys = timed if among is None else among, [MINUTE, "origin"]
+    traffic = traffic_by_minute(counted, days=days).drop("departures")
+    hot = hot_keys(counted, keys, "flight_id")
+    return join_salted(timed, traffic, keys, "left", hot, "flight_id")
 
 
 def clean_flights(flights: DataFrame, year: int | None = 2018) -> DataFrame:

@@ -66,7 +66,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("flightlens").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session()
+    spark.sparkContext.setLogLevel("WARN")
+    result = job(spark, **options)
     if save:
         result.write.parquet(save)
     else:

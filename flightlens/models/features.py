@@ -45,31 +45,40 @@ class FeatureSet:
             tuple(name for name in self.categorical if name in names),
         )
 
+    def without(self, *names: str) -> "FeatureSet":
+        """The features other than ``names``."""
+        return self.only(set(self.names) - set(names))
 
-_ACTUAL_DURATIONS = ("actual_elapsed_time", "air_time", "taxi_out", "taxi_in")
-_TIMETABLE = (
-    "crs_dep_time",
-    "crs_arr_time",
-    "distance_miles",
-    "day_of_week",
-    "flight_month",
-    "flight_quarter",
-    "day_of_month",
-    "origin_airport_id",
-    "dest_airport_id",
-)
-_BRAND_AND_HOURS = ("marketing_airline_network", "dep_time_blk", "arr_time_blk")
-
-SCHEDULE_FEATURES = FeatureSet(("crs_elapsed_time", *_TIMETABLE), _BRAND_AND_HOURS)
 
-# The actual durations are known only after landing. These features therefore explain a departure
-# delay in hindsight; a true forecast has only the SCHEDULE_FEATURES.
-DEPARTURE_FEATURES = FeatureSet(
-    ("crs_elapsed_time", *_ACTUAL_DURATIONS, *_TIMETABLE), _BRAND_AND_HOURS
+# What the arrival forest knows: the departure delay, the durations and the timetable.
+ARRIVAL_FEATURES = FeatureSet(
+    (
+        "dep_delay_minutes",
+        "departure_delay_groups",
+        "crs_elapsed_time",
+        "actual_elapsed_time",
+        "air_time",
+        "taxi_out",
+        "taxi_in",
+        "crs_dep_time",
+        "crs_arr_time",
+        "distance_miles",
+        "day_of_week",
+        "flight_month",
+        "flight_quarter",
+        "day_of_month",
+        "origin_airport_id",
+        "dest_airport_id",
+    ),
+    ("marketing_airline_network", "dep_time_blk", "arr_time_blk"),
 )
 
-ARRIVAL_FEATURES = FeatureSet(
-    ("dep_delay_minutes", "departure_delay_groups", *DEPARTURE_FEATURES.numeric), _BRAND_AND_HOURS
+DEPARTURE_FEATURES = ARRIVAL_FEATURES.without("dep_delay_minutes", "departure_delay_groups")
+
+# Actual durations are known only after landing. They explain a departure delay in hindsight, but
+# a forecast made ahead has to do without them.
+SCHEDULE_FEATURES = DEPARTURE_FEATURES.without(
+    "actual_elapsed_time", "air_time", "taxi_out", "taxi_in"
 )
 
 # What the boosted models know: the airport's traffic, the previous leg and the airline.

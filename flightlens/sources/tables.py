@@ -4,10 +4,10 @@ Spark's overwrite mode deletes the old files before it writes the new ones, so a
 nothing, and a job cannot rewrite a table that it reads. Here every write goes to a new folder and
 then becomes current through one small commit file::
 
-    flights/version=1f0c.../stored_year=2018/part-....parquet
+    flights/version=v1-1f0c.../stored_year=2018/part-....parquet
     flights/_commits/0000000001.json
 
-Nothing is ever deleted. One writer at a time may work on a path.
+Nothing is ever deleted. A path takes one writer at a time; of two that overlap, the slower fails.
 """
 
 import json
@@ -55,9 +55,9 @@ class Versions:
 
     def publish(self, write: Callable[[str], None], mark: Mark = None) -> None:
         """Have ``write`` fill a new folder, and make that folder the current content."""
-        version = self._new_folder()
+        number, version = self._begin()
         write(f"{self.path}/{version}")
-        self._commit([version], mark)
+        self._commit(number, [version], mark)
 
     def current_folders(self) -> list[str]:
         """The folders that hold the current content, for tools that read the files directly."""
@@ -69,8 +69,10 @@ class Versions:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{n}" for n in names if n.startswith("version=") and n not in used]
 
-    def _new_folder(self) -> str:
-        return f"version=v{uuid4().hex}"
+    def _begin(self) -> tuple[int, str]:
+        """The number of the next commit, and a folder name that no stopped write has used."""
+        number = self._commit_count() + 1
+        return number, f"version=v{number}-{uuid4().hex[:12]}"
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/_commits/{number:010d}.json"
@@ -84,9 +86,9 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
         return json.loads(files.read_text(self.spark, self._commit_path(number)))
 
-    def _commit(self, folders: list[str], mark: Mark, **details) -> None:
+    def _commit(self, number: int, folders: list[str], mark: Mark, **details) -> None:
         record = json.dumps({"folders": folders, "mark": mark, **details})
-        files.create_text(self.spark, self._commit_path(self._commit_count() + 1), record)
+        files.create_text(self.spark, self._commit_path(number), record)
 
 
 @dataclass(frozen=True)
@@ -177,7 +179,7 @@ class Table(Versions):
         return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
 
     def _write(self, rows: DataFrame, kept: list[str], mark: Mark) -> "Table":
-        version = self._new_folder()
+        number, version = self._begin()
         target = f"{self.path}/{version}"
         if self.partition_by and self.gather:
             rows = rows.hint("rebalance", self.partition_by)
@@ -188,7 +190,7 @@ class Table(Versions):
         else:
             writer.save(target)
             written = [version]
-        self._commit(kept + written, mark, schema=rows.schema.jsonValue())
+        self._commit(number, kept + written, mark, schema=rows.schema.jsonValue())
         return self
 
 

@@ -19,7 +19,8 @@ class LatestUpdates(MergeJob):
     """Keeps each flight's latest message, withdrawals too, and counts its different messages.
 
     Runs of consecutive flight ids are dealt to ``buckets``, one folder each. Revisions mostly
-    concern recently loaded flights, so a batch touches few of them.
+    concern recently loaded flights, so a batch touches few of them. Both sizes must stay the same
+    for the life of a folder.
     """
 
     def __init__(

@@ -1,4 +1,4 @@
-"""Column expressions, at the edges of their rules."""
+"""Column expressions, at the edges of their rules. The spoiled values are made up for the test."""
 
 import math
 from datetime import date, datetime

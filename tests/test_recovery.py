@@ -112,14 +112,20 @@ def test_imports_are_loaded_once_when_a_batch_is_delivered_again(spark, awkward_
     assert_same_rows(loader.flights().select(expected.column_names), expected)
 
 
-def test_a_late_report_splits_a_pair_already_counted(spark, tmp_path):
+def test_a_late_report_on_a_live_feed_splits_a_pair_already_counted(spark, tmp_path, request):
     (inbox := tmp_path / "inbox").mkdir()
     job = TransitionMatrix(spark, tmp_path / "out")
+    [query] = job.start(arriving_files(spark, inbox, FLIGHTS), interval="100 milliseconds")
+    request.addfinalizer(query.stop)
 
     def deliver(*reports: dict) -> list:
-        pq.write_table(arrow_table(reports, FLIGHTS), inbox / f"{reports[0]['flight_id']}.parquet")
-        matrix = job.catch_up(arriving_files(spark, inbox, FLIGHTS))
-        return sorted(values(matrix, "previous_state", "current_state", "pair_count"))
+        draft = tmp_path / f"{reports[0]['flight_id']}.parquet"
+        pq.write_table(arrow_table(reports, FLIGHTS), draft)
+        draft.rename(inbox / draft.name)
+        # The first wait can end on a listing of the inbox that was made before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return sorted(values(job.result(), "previous_state", "current_state", "pair_count"))
 
     assert deliver(flight(1), flight(2, "2018-03-01 18:00", dep_delay=200.0)) == [(0, 4, 1)]
     between = flight(3, "2018-03-01 12:00", dep_delay=10.0, arr_delay_minutes=90.0)

@@ -69,8 +69,8 @@ def link_previous_flight(
     """A backward as-of join of flights with themselves, in one shuffle: one row per leg.
 
     Rows have the leg's ``flight_id``, aircraft, ``departure_time`` and ``keep`` columns; the
-    predecessor's ``flight_id``, ``departure_time`` and ``carry`` columns with the suffix ``_pre``;
-    and the ``gap_minutes`` between both departures. The latter are null without a predecessor.
+    same of the predecessor, but with ``carry`` for ``keep`` and the suffix ``_pre``; and the
+    ``gap_minutes`` between both departures. All but the leg's own are null without a predecessor.
     """
     return _link(thin_repeats(timed, [*keep, *carry]), keep, carry, max_gap_minutes)
 
@@ -85,7 +85,7 @@ def _link(
     reports = in_time_blocks(thinned, look_back=max_gap_minutes)
     if scope is not None:
         reports = join_on_group(reports, scope, [*AIRCRAFT, BLOCK], "left_semi")
-    carry = list(dict.fromkeys(["flight_id", *carry]))
+    carry = ["flight_id", *(name for name in carry if name not in AIRCRAFT)]
     same_minute = aircraft_window().rangeBetween(Window.currentRow, Window.currentRow)
     earlier = aircraft_window().rangeBetween(Window.unboundedPreceding, -1)
     legs = reports.withColumns(
@@ -104,6 +104,7 @@ def _link(
         minute_timestamp(previous_minute).alias("departure_time_pre"),
         gap.alias("gap_minutes"),
         *[F.col(f"previous.{name}").alias(f"{name}_pre") for name in carry],
+        *[F.when(F.isnotnull("previous"), F.col(name)).alias(f"{name}_pre") for name in AIRCRAFT],
     )
 
 
@@ -154,9 +155,12 @@ def arrival_links(flights: DataFrame) -> DataFrame:
     return _side_by_side(links, ["flight_id", "flight_time", *LEG_DETAILS], arrival)
 
 
-def traffic_links(timed: DataFrame) -> DataFrame:
-    """Each leg beside its predecessor, both with their airport's traffic among all of ``timed``."""
-    reported = ["flight_date", *LEG_DETAILS]
+def traffic_links(timed: DataFrame, details: Sequence[str] = LEG_DETAILS) -> DataFrame:
+    """Each leg beside its predecessor, both with their airport's traffic among all of ``timed``.
+
+    Spark cannot prune the ``details``, which include the origin, so ask only for those needed.
+    """
+    reported = ["flight_date", *details]
     counts = ["origin_yearly_flight_count", "rolling_day_flight_count"]
     reports = with_origin_traffic(thin_repeats(timed, reported), among=timed)
     columns = [*reported, *counts]

@@ -20,7 +20,8 @@ from flightlens.sources.scratch import materialize
 
 
 def _traffic_links(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    return linking.traffic_links(departing_in(read_flights(spark, data_dir), year))
+    details = ["airline", "origin", "dep_delay", "distance_miles", "flight_month", "day_of_week"]
+    return linking.traffic_links(departing_in(read_flights(spark, data_dir), year), details)
 
 
 def modelling_set(

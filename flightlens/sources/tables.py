@@ -170,8 +170,10 @@ class Table(Versions):
         """Rewrite the partitions that ``rows`` fall in as ``combine`` of their old and new rows."""
         if not self.exists():
             return self.replace(combine(rows), mark=mark)
+        if not self.partition_by:
+            return self.replace(combine(self.read().unionByName(rows)), mark=mark)
         with cached(rows):
-            partitions = self.partitions_of(rows) if self.partition_by else None
+            partitions = self.partitions_of(rows)
             return self.replace(combine(self.read(partitions).unionByName(rows)), partitions, mark)
 
     def partitions_of(self, rows: DataFrame) -> Partitions:

@@ -3,30 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.functions.clock import timestamp_minute
+from flightlens.operators import linking
 from flightlens.operators.joins import join_on_group
-from flightlens.operators.linking import (
-    MAX_GAP_MINUTES,
-    delay_links,
-    delay_reports,
-    link_delay_reports,
-)
-from flightlens.operators.timeline import BLOCK, fixed_block, in_time_blocks, near_blocks
-from flightlens.schemas import AIRCRAFT
+from flightlens.operators.timeline import BLOCK, fixed_block, near_blocks
 from flightlens.sources.tables import Mark, Table
 
-_SCOPE = [*AIRCRAFT, BLOCK]
-
-
-def affected_scope(timed: DataFrame) -> DataFrame:
-    """The aircraft and time blocks whose links can change when these flights come or go."""
-    return in_time_blocks(timed, look_back=MAX_GAP_MINUTES).select(_SCOPE).distinct()
-
 
 def with_time_block(rows: DataFrame) -> DataFrame:
     """Add the ``time_block`` of each row's ``departure_time``, to store it under."""
     return rows.withColumn(BLOCK, fixed_block(timestamp_minute("departure_time")))
 
 
+def join_scope(stored_links: DataFrame, scope: DataFrame, how: str) -> DataFrame:
+    """The links inside (``left_semi``) or outside (``left_anti``) an ``affected_scope``."""
+    inside = linking.in_scope(timestamp_minute("departure_time"))
+    return join_on_group(stored_links, scope, linking.AIRCRAFT_BLOCK, how, inside)
+
+
 class LinkTable(Table):
     """``delay_links``, stored with a folder per time block."""
 
@@ -39,12 +32,12 @@ class LinkTable(Table):
 
     def rebuild(self, flights: DataFrame, mark: Mark = None) -> None:
         """Link all flights afresh."""
-        self.replace(with_time_block(delay_links(flights)), mark=mark)
+        self.replace(with_time_block(linking.delay_links(flights)), mark=mark)
 
     def repair(self, flights: DataFrame, scope: DataFrame, mark: Mark = None) -> None:
         """Relink an ``affected_scope`` from the current flights, rewriting only its time blocks."""
         blocks = self.partitions_of(scope)
-        untouched = join_on_group(self.read(blocks), scope, _SCOPE, "left_anti")
-        reports = delay_reports(near_blocks(flights, blocks, MAX_GAP_MINUTES))
-        relinked = with_time_block(link_delay_reports(reports, scope))
+        untouched = join_scope(self.read(blocks), scope, "left_anti")
+        reports = linking.delay_reports(near_blocks(flights, blocks, linking.MAX_GAP_MINUTES))
+        relinked = with_time_block(linking.link_delay_reports(reports, scope))
         self.replace(untouched.unionByName(relinked), blocks, mark)

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.incremental.links import LinkTable, affected_scope
+from flightlens.incremental.links import LinkTable
 from flightlens.incremental.revisions import SIGN, RevisionJournal, surviving_revisions
 from flightlens.operators.airports import AIRPORT_AIRLINE, airport_totals
+from flightlens.operators.linking import affected_scope
 from flightlens.operators.selection import drop_incomplete
 from flightlens.operators.timeline import timed_flights
 from flightlens.schemas import FLIGHTS

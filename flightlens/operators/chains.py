@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.clock import minute_timestamp
 from flightlens.functions.delays import is_late
-from flightlens.operators.linking import MAX_GAP_MINUTES, aircraft_window
+from flightlens.operators.linking import AIRCRAFT_BLOCK, MAX_GAP_MINUTES, aircraft_window
 from flightlens.operators.repeats import thin_repeats
 from flightlens.operators.selection import drop_incomplete, operated_flights
 from flightlens.operators.timeline import BLOCK, MINUTE, in_own_block, in_time_blocks, timed_flights
 from flightlens.schemas import AIRCRAFT
 from flightlens.sources.scratch import materialize
 
-_SEGMENT = [*AIRCRAFT, BLOCK, "segment"]
+_SEGMENT = [*AIRCRAFT_BLOCK, "segment"]
 _CHAIN = [*AIRCRAFT, "inner_block", "chain"]
 
 
@@ -46,7 +46,7 @@ def _segmented_legs(flights: DataFrame, columns: Sequence[str], continues: Colum
 def _stitched(segments: DataFrame) -> DataFrame:
     """Add the columns of ``_CHAIN``, which are equal for the segments of one chain."""
     segment = F.col("segment")
-    last_segment = F.max(segment).over(Window.partitionBy(*AIRCRAFT, BLOCK))
+    last_segment = F.max(segment).over(Window.partitionBy(*AIRCRAFT_BLOCK))
     inner_block = F.when((segment > 0) & (segment < last_segment), F.col(BLOCK))
     so_far = Window.partitionBy(*AIRCRAFT, "inner_block").orderBy(BLOCK, segment)
     placed = segments.withColumn("inner_block", inner_block)

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on_group(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_on_group(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *conditions: Column
+) -> DataFrame:
     """An inner, left, semi or anti equi-join in which null keys match, as they do in a groupBy."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), [*matches, *conditions], how)
+    return joined.drop(*renamed.values())

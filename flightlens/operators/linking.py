@@ -23,6 +23,8 @@ from flightlens.sources.scratch import materialize
 # Departures two full days apart are no longer linked.
 MAX_GAP_MINUTES = 2879
 
+AIRCRAFT_BLOCK = (*AIRCRAFT, BLOCK)
+
 # What the wide link tables show of both the leg and its predecessor.
 LEG_DETAILS = (
     "origin",
@@ -57,7 +59,20 @@ MODELLING_COLUMNS = (
 
 def aircraft_window() -> WindowSpec:
     """One aircraft's departures within one time block, in order."""
-    return Window.partitionBy(*AIRCRAFT, BLOCK).orderBy(MINUTE)
+    return Window.partitionBy(*AIRCRAFT_BLOCK).orderBy(MINUTE)
+
+
+def affected_scope(timed: DataFrame) -> DataFrame:
+    """Where links can change when these flights come or go: a span per aircraft and time block."""
+    groups = in_time_blocks(timed, look_back=MAX_GAP_MINUTES).groupBy(*AIRCRAFT_BLOCK)
+    return groups.agg(
+        F.min(MINUTE).alias("scope_start"), (F.max(MINUTE) + MAX_GAP_MINUTES).alias("scope_end")
+    )
+
+
+def in_scope(minute: Column, lead: int = 0) -> Column:
+    """Whether a minute lies in a span of an ``affected_scope``, or at most ``lead`` before it."""
+    return minute.between(F.col("scope_start") - lead, F.col("scope_end"))
 
 
 def link_previous_flight(
@@ -83,8 +98,12 @@ def _link(
     scope: DataFrame | None = None,
 ) -> DataFrame:
     reports = in_time_blocks(thinned, look_back=max_gap_minutes)
+    wanted = in_own_block() & (F.col("flight_id") == F.col("leg_id"))
     if scope is not None:
-        reports = join_on_group(reports, scope, [*AIRCRAFT, BLOCK], "left_semi")
+        within_reach = in_scope(F.col(MINUTE), lead=max_gap_minutes)
+        reports = join_on_group(reports, scope, AIRCRAFT_BLOCK, "inner", within_reach)
+        wanted &= in_scope(F.col(MINUTE))
+
     carry = ["flight_id", *(name for name in carry if name not in AIRCRAFT)]
     same_minute = aircraft_window().rangeBetween(Window.currentRow, Window.currentRow)
     earlier = aircraft_window().rangeBetween(Window.unboundedPreceding, -1)
@@ -93,7 +112,7 @@ def _link(
             "leg_id": F.min(operated_id()).over(same_minute),
             "previous": F.max(F.struct(MINUTE, *carry)).over(earlier),
         }
-    ).where(in_own_block() & (F.col("flight_id") == F.col("leg_id")))
+    ).where(wanted)
 
     previous_minute = F.col(f"previous.{MINUTE}")
     gap = F.col(MINUTE) - previous_minute
@@ -123,7 +142,7 @@ def link_delay_reports(
 ) -> DataFrame:
     """The second half of ``delay_links``, with any ``extra`` columns shown of both flights.
 
-    ``scope``, a table of aircraft and time blocks, limits the work to the legs within them.
+    An ``affected_scope`` limits the work to the legs within it.
     """
     links = _link(reports, ["dep_delay", *extra], [*LINKED_DELAYS, *extra], scope=scope)
     return links.select(

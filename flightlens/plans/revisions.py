@@ -5,8 +5,12 @@ then records the revisions in the data folder and applies those that the table l
 share an output folder, and with it the journal of revisions.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.concurrency import run_together
 from flightlens.incremental import refresh
 from flightlens.incremental.links import LinkTable
 from flightlens.incremental.revisions import RevisionJournal
@@ -14,33 +18,41 @@ from flightlens.operators import airports
 from flightlens.plans.outputs import Outputs
 from flightlens.sources.datasets import read_flights, read_table
 from flightlens.sources.imports import STORED_YEAR, yearly_table
+from flightlens.sources.tables import Table
 
 
-def _recorded_revisions(flights: DataFrame, data_dir: str, outputs: Outputs) -> RevisionJournal:
+def _bring_up_to_date(
+    table: Table,
+    store: Callable[[Table, DataFrame], None],
+    apply: Callable[[Table, RevisionJournal], None],
+    data_dir: str,
+    outputs: Outputs,
+) -> None:
+    spark = table.spark
+    flights = read_flights(spark, data_dir)
     journal = RevisionJournal(flights, outputs.path("revision_journal"))
-    journal.record(read_table(flights.sparkSession, data_dir, "flight_updates"))
-    return journal
+    steps = [partial(journal.record, read_table(spark, data_dir, "flight_updates"))]
+    if not table.exists():
+        steps.append(partial(store, table, flights))
+    run_together(spark, steps)
+    apply(table, journal)
 
 
 def upsert_flight_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the revisions into a flight table stored by year."""
-    outputs, flights = Outputs(spark, output_dir), read_flights(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
     table = yearly_table(spark, outputs.path("revised_flights"))
-    if not table.exists():
-        refresh.store_flights(table, flights)
-    refresh.refresh_flights(table, _recorded_revisions(flights, data_dir, outputs))
+    _bring_up_to_date(table, refresh.store_flights, refresh.refresh_flights, data_dir, outputs)
     return table.read().drop(STORED_YEAR)
 
 
 def refresh_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repair the stored links of just those aircraft that a revision touches."""
-    outputs, flights = Outputs(spark, output_dir), read_flights(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
     table = LinkTable(spark, outputs.path("revised_links"))
-    if not table.exists():
-        table.rebuild(flights)
-    refresh.refresh_links(table, _recorded_revisions(flights, data_dir, outputs))
+    _bring_up_to_date(table, LinkTable.rebuild, refresh.refresh_links, data_dir, outputs)
     return table.links()
 
 
@@ -48,11 +60,11 @@ def refresh_airport_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Adjust the stored delay by airport and airline from the revised flights alone."""
-    outputs, flights = Outputs(spark, output_dir), read_flights(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
     table = outputs.table("revised_airport_totals")
-    if not table.exists():
-        refresh.store_airport_totals(table, flights)
-    refresh.refresh_airport_totals(table, _recorded_revisions(flights, data_dir, outputs))
+    _bring_up_to_date(
+        table, refresh.store_airport_totals, refresh.refresh_airport_totals, data_dir, outputs
+    )
     return table.read().select(
         *airports.AIRPORT_AIRLINE,
         "departure_count",

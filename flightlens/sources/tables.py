@@ -64,10 +64,16 @@ class Versions:
         return [f"{self.path}/{folder}" for folder in self._latest()["folders"]]
 
     def unused_folders(self) -> list[str]:
-        """Versions with no current content. They can be expired while no job uses the path."""
-        used = {folder.partition("/")[0] for folder in self._latest()["folders"]}
-        names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{n}" for n in names if n.startswith("version=") and n not in used]
+        """Folders with no current content. They can be expired while no job uses the path."""
+        current, unused = set(self.current_folders()), []
+        partitioned = {folder.rpartition("/")[0] for folder in current}
+        for name in files.list_names(self.spark, self.path):
+            version = f"{self.path}/{name}"
+            if version in partitioned:
+                unused += [f"{version}/{part}" for part in files.list_names(self.spark, version)]
+            elif name.startswith("version="):
+                unused.append(version)
+        return [folder for folder in unused if folder not in current]
 
     def _begin(self) -> tuple[int, str]:
         """The number of the next commit, and a folder name that no stopped write has used."""

@@ -5,15 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.incremental.links import affected_scope, with_time_block
+from flightlens.incremental.links import join_scope, with_time_block
 from flightlens.operators.joins import join_on_group
-from flightlens.operators.linking import LINKED_DELAYS, delay_reports, link_delay_reports
+from flightlens.operators.linking import (
+    LINKED_DELAYS,
+    affected_scope,
+    delay_reports,
+    link_delay_reports,
+)
 from flightlens.operators.propagation import TRANSITION, transition_counts, transition_matrix
 from flightlens.operators.repeats import thin_repeats
 from flightlens.operators.timeline import BLOCK, MINUTE, fixed_block, timed_flights
 from flightlens.schemas import AIRCRAFT
 from flightlens.sources.scratch import cached
-from flightlens.sources.tables import Partitions, Table
+from flightlens.sources.tables import Table
 from flightlens.streaming.base import BATCH, MergeJob
 
 _DEPARTURE = ["departure_time", *AIRCRAFT, BLOCK]
@@ -28,10 +33,10 @@ def _latest_versions(links: DataFrame) -> DataFrame:
 class FlightLinks(MergeJob):
     """Keeps stored links equal to the ``delay_links`` of all reports so far.
 
-    A batch relinks the aircraft and time blocks that it has reports for. Reports are only ever
-    added, so a link changes just when its leg or its predecessor is new, and only those links are
-    written. They supersede earlier versions for the same departure, which go when a time block's
-    files are next merged.
+    A batch relinks its aircraft around the times of its reports. Reports are only ever added, so
+    a link changes just when its leg or its predecessor is new, and only those links are written.
+    They supersede earlier versions for the same departure, which go when a time block's files are
+    next merged.
     """
 
     INPUTS = ("flight_id", *AIRCRAFT, "flight_date", "crs_dep_time", "cancelled", *LINKED_DELAYS)
@@ -54,10 +59,10 @@ class FlightLinks(MergeJob):
             links = link_delay_reports(nearby, scope, extra=[BATCH])
             links = links.withColumn(BATCH, F.greatest(BATCH, f"{BATCH}_pre"))
             changed = links.where(F.col(BATCH) == number).drop(f"{BATCH}_pre")
-            self.store_changes(with_time_block(changed), blocks, number)
+            self.store_changes(with_time_block(changed), scope, number)
 
-    def store_changes(self, changed: DataFrame, blocks: Partitions, number: int) -> None:
-        """Store the links that a batch adds or corrects, all of which lie in the given blocks."""
+    def store_changes(self, changed: DataFrame, scope: DataFrame, number: int) -> None:
+        """Store the links that a batch adds or corrects, all of which lie in its scope."""
         self._links.append(changed, number, compact=_latest_versions)
 
     def result(self) -> DataFrame:
@@ -76,17 +81,19 @@ class TransitionMatrix(FlightLinks):
         super().__init__(spark, folder)
         self._matrix = Table(spark, f"{folder}/matrix")
 
-    def store_changes(self, changed: DataFrame, blocks: Partitions, number: int) -> None:
+    def store_changes(self, changed: DataFrame, scope: DataFrame, number: int) -> None:
         # The matrix comes first, while the stored links are still those that it has counted.
         with cached(changed):
             if not self._matrix.has_applied(number):
-                self._matrix.replace(self._recounted(changed, blocks), mark=number)
-            super().store_changes(changed, blocks, number)
+                self._matrix.replace(self._recounted(changed, scope), mark=number)
+            super().store_changes(changed, scope, number)
 
-    def _recounted(self, changed: DataFrame, blocks: Partitions) -> DataFrame:
+    def _recounted(self, changed: DataFrame, scope: DataFrame) -> DataFrame:
         terms = transition_counts(changed)
         if self._matrix.exists():
-            superseded = join_on_group(self._links.read(blocks), changed, _DEPARTURE, "left_semi")
+            stored = self._links.read(self._links.partitions_of(scope))
+            nearby = join_scope(stored, scope, "left_semi")
+            superseded = join_on_group(nearby, changed, _DEPARTURE, "left_semi")
             undone = transition_counts(_latest_versions(superseded))
             terms = terms.unionByName(undone.withColumn("pair_count", -F.col("pair_count")))
             terms = terms.unionByName(self._matrix.read().drop("probability"))

@@ -28,9 +28,18 @@ from flightlens.sources.datasets import table_path
 from flightlens.sources.tables import Table, Versions
 from flightlens.streaming.feeds import arriving_files
 from flightlens.streaming.ingest import ImportLoader
-from flightlens.streaming.links import TransitionMatrix
+from flightlens.streaming.links import FlightLinks, TransitionMatrix
 from tests.awkward_data import BLOCK_EDGE
-from tests.helpers import arrow_table, assert_same_rows, by_id, flight, sql, values, write_table
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    by_id,
+    flight,
+    frame,
+    sql,
+    values,
+    write_table,
+)
 
 
 class Stopped(Exception):
@@ -132,6 +141,25 @@ def test_a_late_report_on_a_live_feed_splits_a_pair_already_counted(spark, tmp_p
     assert deliver(between) == [(0, 1, 1), (3, 4, 1)]
 
 
+def test_a_few_late_reports_repair_just_the_right_links(spark, awkward_data, tmp_path):
+    reports = pq.read_table(table_path(awkward_data, "flight_records")).to_pylist()
+    job = TransitionMatrix(spark, tmp_path)
+    for number, batch in enumerate([reports[60:], reports[30:60], [], reports[:30]]):
+        job.merge(frame(spark, batch), number)
+    assert_same_rows(job.result(), sql(awkward_data, streams_sql.ALL_YEARS_TRANSITION_MATRIX))
+    assert_same_rows(FlightLinks(spark, tmp_path).result(), sql(awkward_data, links_sql.ALL_LINKS))
+    rewritten = Table(spark, tmp_path / "links").read().where("batch > 0")
+    assert rewritten.count() <= 2 * 60
+
+
+def test_a_few_revisions_repair_just_the_right_links(spark, awkward_data, tmp_path):
+    updates = pq.read_table(table_path(awkward_data, "flight_updates")).to_pylist()
+    data_dir = str(shutil.copytree(awkward_data, tmp_path / "data"))
+    write_table(data_dir, "flight_updates", updates[:25])
+    links = revisions.refresh_links(spark, data_dir)
+    assert_same_rows(links, sql(data_dir, revisions_sql.REVISED_LINKS))
+
+
 REVISION_JOBS = {
     revisions.upsert_flight_updates: revisions_sql.REVISED_FLIGHTS,
     revisions.refresh_links: revisions_sql.REVISED_LINKS,

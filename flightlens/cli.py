@@ -10,7 +10,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -40,9 +40,13 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
         if kind is bool:
             command.add_argument(flag, action="store_true")
-        elif kind in _OPTION_TYPES:
+        else:
             command.add_argument(
-                flag, type=_OPTION_TYPES[kind], default=parameter.default, help="[%(default)s]"
+                flag,
+                type=_OPTION_TYPES[kind],
+                nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+                default=parameter.default,
+                help="default: %(default)s",
             )
 
 

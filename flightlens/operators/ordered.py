@@ -52,10 +52,11 @@ def split_into_ranges(
 
     ``_is_cut`` marks the row that closes a range, and ``_is_split`` the rows of groups with cuts.
     """
-    found = _cut_points(rows, keys, order, rows_per_range).toArrow()
+    cut_points = _cut_points(rows, keys, order, rows_per_range)
+    found = cut_points.toArrow()
     if not found.num_rows:
         return None
-    cuts = rows.sparkSession.createDataFrame(found)
+    cuts = rows.sparkSession.createDataFrame(found, cut_points.schema)
     if keys:
         ranged = join_on_group(rows, F.broadcast(cuts), keys, "left")
     else:

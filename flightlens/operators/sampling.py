@@ -29,8 +29,8 @@ def _split_name(is_train: Column) -> Column:
 
 
 def _exactly(share: float) -> Fraction:
-    """The share as it was written. In floating point, 0.7 * 90 falls short of 63."""
-    return Fraction(str(share))
+    """The share as it was meant. In floating point, 0.7 * 90 falls short of 63."""
+    return Fraction(share).limit_denominator(1_000_000)
 
 
 def _shuffled(rows: DataFrame, strata: Sequence[str], seed: int) -> DataFrame:

@@ -10,3 +10,6 @@ the jobs use. The tests compare the two.
 
 # The year that models are fitted on and single-year tables describe, unless a job is told another.
 BASE_YEAR = 2018
+
+# The months of the following year on which a model is tried out.
+TRIAL_MONTHS = (1, 2)

@@ -16,6 +16,8 @@ class Outputs:
     def __init__(self, spark: SparkSession, output_dir: str | None):
         self._spark = spark
         self._folder = output_dir or scratch_folder(spark)
+        if not output_dir:
+            log.info("No output folder given; %s lasts until the application ends", self._folder)
 
     def path(self, name: str) -> str:
         """The place of a named output."""

@@ -34,9 +34,14 @@ def fit_markov_model(
 
 
 def frozen_markov_forecast(
-    spark: SparkSession, data_dir: str, model: MarkovModel = US_2018_MODEL
+    spark: SparkSession, data_dir: str, model: str | MarkovModel | None = None
 ) -> DataFrame:
-    """Forecast each leg's delay from its aircraft's actual previous arrival, with a given model."""
+    """Forecast each leg's delay from its aircraft's actual previous arrival, with a given model.
+
+    That is a ``MarkovModel`` or the path of a stored one; by default, the US model of 2018.
+    """
+    if not isinstance(model, MarkovModel):
+        model = MarkovModel.load(spark, model) if model else US_2018_MODEL
     return link_all_years(spark, data_dir).select(
         "flight_id",
         "arr_delay_pre",

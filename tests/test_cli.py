@@ -12,6 +12,7 @@ def test_options_follow_the_parameters_of_a_job():
     parse = cli.build_parser().parse_args
     assert parse(["extract_date_range", "in", "--period", "2019"]).period == Period.of_year(2019)
     assert parse(["hybrid_forecast_day", "in", "--day", "2019-02-03"]).day == date(2019, 2, 3)
+    assert parse(["hybrid_backtest", "in", "--months", "3", "4"]).months == [3, 4]
     options = parse(["late_flight_scoring", "in", "--as-strings", "--output-dir", "out"])
     assert (options.as_strings, options.output_dir, options.year) == (True, "out", 2018)
 

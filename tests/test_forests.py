@@ -11,7 +11,7 @@ from flightlens.models import forests, trees
 from flightlens.models.hybrid import HybridModel, combine_predictions
 from flightlens.models.markov import US_2018_MODEL, MarkovModel, fit_markov
 from flightlens.operators.selection import drop_incomplete, filter_period
-from flightlens.plans import common_sql, hybrid, propagation_sql, streams
+from flightlens.plans import common_sql, hybrid, propagation, propagation_sql, streams
 from flightlens.plans import forests as forest_jobs
 from flightlens.schemas import FORECASTS
 from flightlens.sources.datasets import read_flights
@@ -197,6 +197,13 @@ def test_a_markov_model_with_unseen_states_survives_storage(spark, tmp_path):
     assert values(forecasts, "next") == [30, None, None]
 
 
+def test_a_stored_markov_model_can_stand_in_for_the_given_one(spark, small_data, tmp_path):
+    model = propagation.fit_markov_model(spark, small_data, tmp_path)
+    forecasts = propagation.frozen_markov_forecast(spark, small_data, tmp_path / "markov_model")
+    made = set(values(forecasts.dropna(), "previous_state", "markov_prediction"))
+    assert made == set(values(model.dropna(), "delay_state", "expected_delay"))
+
+
 @pytest.mark.parametrize("row", [(0.5, 0.5), (0.5, 0.1, 0.1, 0.1, 0.1), (2, -1, 0, 0, 0)])
 def test_a_given_markov_model_is_checked(row):
     with pytest.raises(ValueError):

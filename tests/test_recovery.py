@@ -11,7 +11,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml.regression import RandomForestRegressor
 
+from flightlens.models.features import LEG_FEATURES
+from flightlens.models.trees import score, training_set
 from flightlens.plans import (
     dashboard_sql,
     end_to_end,
@@ -21,6 +24,7 @@ from flightlens.plans import (
     revisions_sql,
     streams,
     streams_sql,
+    training_data,
 )
 from flightlens.schemas import FLIGHT_IMPORTS, FLIGHTS
 from flightlens.sources import files, tables
@@ -97,6 +101,31 @@ def test_a_stream_survives_a_stop_after_each_commit_of_a_batch(
     assert_same_rows(result, sql(awkward_data, statement))
 
 
+def lose_executors(spark) -> None:
+    """Forget all cached blocks and shuffle files, as the loss of every executor would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+def test_a_stream_survives_losing_executors_between_commits(spark, awkward_data, commits):
+    commits.stop_if = lambda table, mark: lose_executors(spark)
+    matrix = streams.stream_transition_matrix(spark, awkward_data)
+    assert_same_rows(matrix, sql(awkward_data, streams_sql.ALL_YEARS_TRANSITION_MATRIX))
+
+
+def test_a_fit_is_the_same_after_losing_executors(spark, awkward_data):
+    rows = training_data.modelling_set(spark, awkward_data)
+    forest = RandomForestRegressor(labelCol="dep_delay", numTrees=3, seed=1)
+    with training_set(rows, LEG_FEATURES, "dep_delay") as training:
+        before = training.fit(forest)
+        lose_executors(spark)
+        after = training.fit(forest)
+    assert_same_rows(score(after, rows), score(before, rows))
+
+
 def test_the_daily_profile_survives_a_stop(spark, awkward_data, tmp_path, commits):
     job = partial(streams.stream_daily_delay_profile, spark, awkward_data)
     commits.stop_if = lambda table, mark: mark == 1

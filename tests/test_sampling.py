@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from flightlens.functions.draws import random_draw
 from flightlens.operators import sampling
 from flightlens.operators.selection import Period, min_support_filter
 from flightlens.plans import common_sql, links_sql, training_data, training_data_sql
@@ -47,6 +48,17 @@ def test_stratified_sample_stays_just_under_the_fraction(spark):
     assert Counter(values(sample, "origin")) == {"11": 1, "20": 1, "21": 2, "30": 2, None: 9}
 
 
+def test_a_third_is_taken_as_exactly_a_third(spark):
+    assert sampling.stratified_sample(strata_of(spark, [3000]), fraction=1 / 3).count() == 999
+
+
+def test_exact_split_takes_the_smallest_draws_of_many(spark):
+    rows = spark.range(300_001).withColumnRenamed("id", "flight_id")
+    train = sampling.rows_of(sampling.exact_split(rows, seed=3), sampling.TRAIN)
+    smallest = rows.orderBy(random_draw(3, "flight_id")).limit(210_000)
+    assert train.count() == train.join(smallest, "flight_id").count() == 210_000
+
+
 @pytest.mark.parametrize(("size", "train"), [(1, 0), (9, 6), (90, 63)])
 def test_exact_split_sizes(spark, size, train):
     names = values(sampling.exact_split(strata_of(spark, [size])), sampling.SPLIT)

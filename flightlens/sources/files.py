@@ -60,6 +60,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a writer has just put in a folder another suffix than its own."""
+    for name in list_names(spark, folder):
+        if name.endswith(old):
+            file_system, source = _resolve(spark, f"{folder}/{name}")
+            _, target = _resolve(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if not file_system.rename(source, target):
+                raise OSError(f"Could not rename {name} in {folder}")
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new, uniquely named folder that is removed when this application ends."""
     file_system, location = _resolve(spark, f"{parent}/{prefix}-{uuid4().hex}")

@@ -15,12 +15,19 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from flightlens import plans
-from flightlens.operators.selection import Period
+from flightlens.operators.selection import Period, ReportedPeriod
 from flightlens.session import build_session
 
 Job = Callable[..., DataFrame]
 
-_OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat, Period: Period.parse}
+_OPTION_TYPES = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    Period: Period.parse,
+    ReportedPeriod: ReportedPeriod.parse,
+}
 
 
 def find_jobs() -> dict[str, Job]:

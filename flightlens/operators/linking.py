@@ -7,6 +7,7 @@ landed where the leg starts. Flights that lack a tail number or an airline have
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from flightlens.functions.clock import minute_timestamp
 from flightlens.operators.joins import join_on_group
 from flightlens.operators.repeats import operated_id, thin_repeats
-from flightlens.operators.selection import is_complete, min_support_filter, require_delays
+from flightlens.operators.selection import Period, is_complete, min_support_filter, require_delays
+from flightlens.operators.skew import hot_keys_of_each
 from flightlens.operators.timeline import BLOCK, MINUTE, in_own_block, in_time_blocks, timed_flights
-from flightlens.operators.traffic import with_origin_traffic
+from flightlens.operators.traffic import AIRPORT_MINUTE, with_origin_traffic
 from flightlens.schemas import AIRCRAFT
 from flightlens.sources.scratch import materialize
 
@@ -181,7 +183,9 @@ def traffic_links(timed: DataFrame, details: Sequence[str] = LEG_DETAILS) -> Dat
     """
     reported = ["flight_date", *details]
     counts = ["origin_yearly_flight_count", "rolling_day_flight_count"]
-    reports = with_origin_traffic(thin_repeats(timed, reported), among=timed)
+    tails, minutes = hot_keys_of_each(timed, [["tail_number"], AIRPORT_MINUTE], "flight_id")
+    thinned = thin_repeats(timed, reported, crowded=tails)
+    reports = with_origin_traffic(thinned, among=timed, hot=minutes)
     columns = [*reported, *counts]
     links = _link(reports, columns, columns)
     return _side_by_side(links, ["flight_id", "flight_date", "departure_time", *columns[1:]])
@@ -197,6 +201,18 @@ def modelling_set(linked: DataFrame, min_rows: int = 30) -> DataFrame:
     return min_support_filter(materialize(usable), ["airline", "origin"], min_rows).drop("origin")
 
 
+def legs_to_score(flights: DataFrame, period: Period, extra: Sequence[str] = ()) -> DataFrame:
+    """The ``traffic_links`` that depart in a period and whose predecessor's delay is known.
+
+    They equal those of the whole history, but only the period's years and their edges are read.
+    """
+    first, last = (F.lit(d) for d in (date(period.years[0], 1, 1), date(period.years[-1], 12, 31)))
+    nearby = flights.where(F.col("flight_date").between(F.date_sub(first, 3), F.date_add(last, 1)))
+    details = dict.fromkeys(["airline", "origin", "dep_delay", "distance_miles", *extra])
+    links = traffic_links(timed_flights(nearby), list(details))
+    return links.where(period.contains(F.to_date("departure_time")) & F.isnotnull("dep_delay_pre"))
+
+
 def link_quality_audit(flights: DataFrame) -> DataFrame:
     """Per airline and year, how many links are missing and how many are doubtful, by reason."""
     links = link_previous_flight(

@@ -12,6 +12,7 @@ from flightlens.operators.selection import (
     is_complete,
     operated_flights,
 )
+from flightlens.operators.skew import join_lookup
 from flightlens.operators.timeline import MINUTE, timed_flights
 from flightlens.schemas import AIRCRAFT, SCHEDULED_FLIGHT
 from flightlens.sources.frames import literal_frame
@@ -91,7 +92,7 @@ def with_broken_rules(flights: DataFrame) -> DataFrame:
     }
     verdicts = [F.when(test, name) for name, test in rules.items()]
     broken = F.when(F.coalesce(*verdicts).isNotNull(), F.array_compact(F.array(*verdicts)))
-    checked = timed.join(repeated, _DEPARTURE, "left")
+    checked = join_lookup(timed, repeated, _DEPARTURE, "left")
     return checked.select(*flights.columns, broken.alias("broken_rules"))
 
 

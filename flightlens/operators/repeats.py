@@ -6,7 +6,7 @@ account for a large share of a table. Real aircraft cannot: they fly a few thous
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flightlens.operators.skew import HOT_KEY_ROWS, hot_keys
@@ -20,16 +20,22 @@ def operated_id() -> Column:
 
 
 def thin_repeats(
-    timed: DataFrame, columns: Sequence[str], min_reports: int = HOT_KEY_ROWS
+    timed: DataFrame,
+    columns: Sequence[str],
+    min_reports: int = HOT_KEY_ROWS,
+    crowded: list[Row] | None = None,
 ) -> DataFrame:
     """The id, aircraft, minute, status and further ``columns`` of the reports worth ordering.
 
     Of an aircraft's reports for one minute, only two matter to links and chains: the operated one
     with the lowest id, and the one with the highest. Crowded tails are reduced to these before any
-    shuffle; the others would gain nothing and pass untouched.
+    shuffle; the others would gain nothing and pass untouched. A caller that already has the
+    ``hot_keys`` among the tail numbers passes them as ``crowded``.
     """
     timed = timed.select(*dict.fromkeys(["flight_id", *AIRCRAFT, MINUTE, "cancelled", *columns]))
-    tails = [key.tail_number for key in hot_keys(timed, ["tail_number"], "flight_id", min_reports)]
+    if crowded is None:
+        crowded = hot_keys(timed, ["tail_number"], "flight_id", min_reports)
+    tails = [key.tail_number for key in crowded]
     if not tails:
         return timed
     named = F.col("tail_number").isin([tail for tail in tails if tail is not None])

@@ -1,5 +1,6 @@
 """Choosing rows: by period, status, completeness, support and rank."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions import ColumnOrName
-from flightlens.operators.joins import join_on_group
+from flightlens.operators.skew import join_lookup
 from flightlens.schemas import REPORT_FIELDS
 from flightlens.sources.scratch import materialize
 
@@ -70,12 +71,45 @@ class Period:
         """The years that the period touches."""
         return range(self.start.year, self.end.year + 1)
 
+    def contains(self, day: Column) -> Column:
+        """Whether a date lies in the period."""
+        within = day.between(self.start, self.end)
+        return within if self.months is None else within & F.month(day).isin(list(self.months))
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``flight_date`` lies in the period."""
-        rows = filter_dates(rows, self.start, self.end)
-        if self.months is None:
-            return rows
-        return rows.where(F.month("flight_date").isin(list(self.months)))
+        return rows.where(self.contains(F.col("flight_date")))
+
+
+@dataclass(frozen=True)
+class ReportedPeriod:
+    """A named day, year or months by the calendar fields of a report; ``onward``, later years too."""
+
+    name: str
+    year: int
+    months: Sequence[int] | None = None
+    day: int | None = None
+    onward: bool = False
+
+    def __post_init__(self):
+        if not re.fullmatch(r"[^\W_][\w-]*", self.name):
+            raise ValueError(f"{self.name!r} cannot name a folder; use letters, digits, _ and -")
+
+    @classmethod
+    def parse(cls, text: str) -> "ReportedPeriod":
+        """Read ``NAME=`` and then ``2018``, ``2019:1,2`` (months), ``2018-08-13`` or ``2019..``."""
+        name, _, when = text.partition("=")
+        if "-" in when:
+            day = date.fromisoformat(when)
+            return cls(name, day.year, (day.month,), day.day)
+        period = Period.parse(when.removesuffix(".."))
+        return cls(name, period.start.year, period.months, onward=when.endswith(".."))
+
+    def select(self, flights: DataFrame) -> DataFrame:
+        """The flights that report a time in the period."""
+        year = F.col("flight_year")
+        in_years = flights.where(year >= self.year if self.onward else year == self.year)
+        return filter_period(in_years, None, self.months, self.day)
 
 
 def operated_flights(flights: DataFrame) -> DataFrame:
@@ -101,7 +135,7 @@ def require_delays(linked: DataFrame, previous_delay: str) -> DataFrame:
 def min_support_filter(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
     """Rows of the groups that have more than ``min_rows`` rows. Scans its input twice."""
     supported = rows.groupBy(*keys).count().where(F.col("count") > min_rows).select(*keys)
-    return join_on_group(rows, materialize(supported), keys, "left_semi")
+    return join_lookup(rows, materialize(supported), keys, "inner")
 
 
 def first_per_key(

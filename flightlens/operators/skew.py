@@ -22,21 +22,32 @@ MAX_HOT_KEYS = 10_000
 # How often the estimate expects to hit a key that is just large enough to count as hot.
 _HITS = 50
 
+MAX_BROADCAST_BYTES = 10 << 20
 
-def hot_keys(
-    rows: DataFrame, keys: Sequence[str], row_id: str, min_rows: int = HOT_KEY_ROWS
-) -> list[Row]:
-    """The keys with about ``min_rows`` rows or more, and in ``parts`` how many times that many."""
-    hits = min(_HITS, min_rows)
-    return (
+
+def hot_keys_of_each(
+    rows: DataFrame, key_sets: Sequence[Sequence[str]], row_id: str, min_rows: int = HOT_KEY_ROWS
+) -> list[list[Row]]:
+    """The ``hot_keys`` for several sets of key columns, from a single scan."""
+    hits, names = min(_HITS, min_rows), [f"set_{number}" for number in range(len(key_sets))]
+    found = (
         rows.where(random_share(0, row_id) < hits / min_rows)
-        .groupBy(*keys)
+        .select([F.struct(*keys).alias(name) for name, keys in zip(names, key_sets, strict=True)])
+        .groupingSets([[name] for name in names], *names)
         .agg(F.ceil(F.count("*") / hits).alias("parts"))
         .where(F.col("parts") > 1)
         .orderBy(F.desc("parts"))
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS * len(names))
         .collect()
     )
+    return [[Row(**r[name].asDict(), parts=r.parts) for r in found if r[name]] for name in names]
+
+
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], row_id: str, min_rows: int = HOT_KEY_ROWS
+) -> list[Row]:
+    """The keys with about ``min_rows`` rows or more, and in ``parts`` how many times that many."""
+    return hot_keys_of_each(rows, [keys], row_id, min_rows)[0]
 
 
 def join_salted(
@@ -60,3 +71,13 @@ def join_salted(
     dealt = salted(rows, F.pmod(random_draw(1, row_id), parts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
     return join_on_group(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, row_id: str = "flight_id"
+) -> DataFrame:
+    """``join_salted``, unless the files behind a stored lookup are small enough to broadcast."""
+    stored_bytes = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if stored_bytes <= MAX_BROADCAST_BYTES:
+        return join_on_group(rows, F.broadcast(lookup), keys, how)
+    return join_salted(rows, lookup, keys, how, hot_keys(rows, keys, row_id, HOT_KEY_ROWS), row_id)

@@ -1,6 +1,6 @@
 """Airport congestion: how many flights leave an airport around each departure."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import MINUTES_PER_DAY
@@ -17,6 +17,8 @@ from flightlens.operators.timeline import (
 )
 from flightlens.sources.scratch import materialize
 
+AIRPORT_MINUTE = (MINUTE, "origin")
+
 
 def traffic_by_minute(timed: DataFrame, *aggregates: Column, days: int = 1) -> DataFrame:
     """One row per origin and minute, with its ``departures``, any further aggregates, and:
@@ -48,16 +50,17 @@ def traffic_by_minute(timed: DataFrame, *aggregates: Column, days: int = 1) -> D
 
 
 def with_origin_traffic(
-    timed: DataFrame, days: int = 1, among: DataFrame | None = None
+    timed: DataFrame, days: int = 1, among: DataFrame | None = None, hot: list[Row] | None = None
 ) -> DataFrame:
     """Add the three counts of ``traffic_by_minute`` to each flight. Null origins are one airport.
 
-    The counts are of the flights themselves, or of a larger set that they are ``among``.
+    The counts are of the flights themselves, or of a larger set that they are ``among``. A caller
+    that already has the ``hot_keys`` among the ``AIRPORT_MINUTE``s passes them as ``hot``.
     """
-    counted, keys = timed if among is None else among, [MINUTE, "origin"]
+    counted = timed if among is None else among
     traffic = traffic_by_minute(counted, days=days).drop("departures")
-    hot = hot_keys(counted, keys, "flight_id")
-    return join_salted(timed, traffic, keys, "left", hot, "flight_id")
+    hot = hot_keys(counted, AIRPORT_MINUTE, "flight_id") if hot is None else hot
+    return join_salted(timed, traffic, AIRPORT_MINUTE, "left", hot, "flight_id")
 
 
 def clean_flights(flights: DataFrame, year: int | None = 2018) -> DataFrame:

@@ -1,11 +1,8 @@
 """Looking at a load before trusting it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.concurrency import run_together
 from flightlens.operators import quality
 from flightlens.operators.selection import preview
 from flightlens.operators.timeline import departing_in
@@ -13,6 +10,7 @@ from flightlens.plans import BASE_YEAR
 from flightlens.plans.outputs import Outputs
 from flightlens.schemas import AIRCRAFT
 from flightlens.sources.datasets import read_flights, read_forecasts, scan_table
+from flightlens.sources.scratch import cached
 
 
 def profile_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +33,10 @@ def validate_flights(
 ) -> DataFrame:
     """Separate sound reports from those that break a rule, and list every broken rule."""
     outputs = Outputs(spark, output_dir)
-    checked = quality.with_broken_rules(read_flights(spark, data_dir))
     is_sound = F.isnull("broken_rules")
-    writes = [
-        partial(outputs.store, "sound_flights", checked.where(is_sound).drop("broken_rules")),
-        partial(outputs.store, "flight_quarantine", checked.where(~is_sound)),
-    ]
-    _, quarantine = run_together(spark, writes)
+    with cached(quality.with_broken_rules(read_flights(spark, data_dir))) as checked:
+        quarantine = outputs.store("flight_quarantine", checked.where(~is_sound))
+        outputs.store("sound_flights", checked.where(is_sound).drop("broken_rules"))
     return quarantine.select("flight_id", F.explode("broken_rules").alias("rule_name"))
 
 

@@ -1,6 +1,6 @@
 """Unusual days and unusual flights, measured by statistics that outliers cannot drag along."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.clock import daypart
 from flightlens.operators.percentiles import MIN_DAILY_FLIGHTS, busy_days
 from flightlens.operators.selection import drop_incomplete
+from flightlens.operators.skew import join_lookup
 from flightlens.sources.scratch import materialize
 
 # The upper quartile of the standard normal distribution. It puts a median absolute deviation on
@@ -21,9 +22,6 @@ _TAIL_SHARE = 0.05
 _NORMAL_TAIL = 1.6449
 _MIN_SPREAD_MINUTES = 2.0
 
-# Norms are read off histograms of whole minutes, which this limit keeps to a bounded size.
-_HISTOGRAM_MINUTES = 1440.0
-
 # Peer groups, from the most specific. The whole network is the last resort.
 _PEER_GROUPS = {
     "route_and_daypart": ["origin", "dest", "daypart"],
@@ -82,36 +80,31 @@ def _flight_measures() -> dict[str, Column]:
 
 
 def _histograms(measured: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """How often each finite reading occurs, to the whole minute."""
     keys = _PEER_GROUPS["route_and_daypart"]
-    readings = measured.unpivot(keys, measures, "measure", "minutes").where(F.isnotnull("minutes"))
-    limit = F.lit(_HISTOGRAM_MINUTES)
-    minutes = F.least(F.greatest(F.rint("minutes"), -limit), limit).alias("minutes")
-    return readings.groupBy(*keys, "measure", minutes).count()
+    readings = measured.unpivot(keys, measures, "measure", "minutes")
+    finite = readings.where(F.abs("minutes") < float("inf"))
+    return finite.groupBy(*keys, "measure", F.rint("minutes").alias("minutes")).count()
 
 
 def _norms(
-    histograms: DataFrame, level: str, keys: Sequence[str], measures: Sequence[str]
+    histograms: DataFrame, level: str, keys: Sequence[str], measures: Sequence[str], min_peers: int
 ) -> DataFrame:
-    """Per peer group, a struct of its size and of the low, middle and high of each measure."""
+    """Per peer group, the size and the low, middle and high of each measure that it has enough of."""
     shares = [_TAIL_SHARE, 0.5, 1 - _TAIL_SHARE]
-    per_measure = histograms.groupBy(*keys, "measure").agg(
+    per_measure = histograms.dropna(subset=[*keys, "measure"]).groupBy(*keys, "measure")
+    per_measure = per_measure.agg(
         F.sum("count").alias("peers"),
         F.percentile("minutes", shares, F.col("count")).alias("range"),
     )
-
-    def of(measure: str, name: str) -> Column:
-        return F.max(F.when(F.col("measure") == measure, F.col(name)))
-
-    norm = F.struct(
-        F.lit(level).alias("level"),
-        F.least(*[F.zeroifnull(of(measure, "peers")) for measure in measures]).alias("peers"),
-        *[of(measure, "range").alias(measure) for measure in measures],
-    )
-    return per_measure.groupBy(*keys).agg(norm.alias(level))
+    norm = F.struct(F.lit(level).alias("level"), "peers", "range")
+    norms = [F.max(F.when(F.col("measure") == name, norm)).alias(name) for name in measures]
+    reliable = per_measure.where(F.col("peers") >= min_peers)
+    return reliable.groupBy(*keys).agg(F.struct(*norms).alias(level))
 
 
 def _z_score(measure: str) -> Column:
-    low, middle, high = (F.col("norm")[measure][i] for i in range(3))
+    low, middle, high = (F.col(f"norm_{measure}.range")[i] for i in range(3))
     deviation = F.col(measure) - middle
     spread = F.when(deviation > 0, high - middle).otherwise(middle - low) / _NORMAL_TAIL
     return deviation / F.greatest(spread, F.lit(_MIN_SPREAD_MINUTES))
@@ -122,12 +115,13 @@ def flight_anomaly_scores(
 ) -> DataFrame:
     """Score every flight by how far its delays and durations lie from those of its peers.
 
-    Peers share the route and the part of the day; with fewer than ``min_peers`` of them, the
-    route, and failing that the whole network. Each measure gets a z-score around the peers'
-    median, with a spread of its own for either side, because delays are skewed. The
-    ``anomaly_score`` is the largest in size and ``main_cause`` names it; both are null for a
-    flight without actual values. The default ``limit`` is twice that for days, as single flights
-    have far heavier tails than daily means.
+    Peers are chosen for each measure. They share the route and the part of the day; if fewer than
+    ``min_peers`` of those have the measure, the route, and failing that the whole network. Each
+    measure gets a z-score around its peers' median, with a spread of its own for either side,
+    because delays are skewed. The ``anomaly_score`` is the largest in size; ``main_cause`` names
+    it, and ``peer_group`` and ``peer_count`` describe its peers. All four are null for a flight
+    without actual values. The default ``limit`` is twice that for days, as single flights have far
+    heavier tails than daily means.
     """
     measures = _flight_measures()
     identity = ["flight_id", "flight_date", "airline", "origin", "dest", "daypart"]
@@ -135,21 +129,24 @@ def flight_anomaly_scores(
     histograms = materialize(_histograms(measured, list(measures)))
     compared = measured
     for level, keys in _PEER_GROUPS.items():
-        norms = _norms(histograms, level, keys, list(measures))
-        reliable = materialize(norms.where(F.col(level)["peers"] >= min_peers))
-        compared = compared.join(reliable, keys, "left")
-    network = _norms(histograms, "network", [], list(measures)).scalar()
+        norms = materialize(_norms(histograms, level, keys, list(measures), min_peers))
+        compared = join_lookup(compared, norms, keys, "left")
+    network = _norms(histograms, "network", [], list(measures), min_peers=1).scalar()
+    levels = [*_PEER_GROUPS, "network"]
+    chosen = {f"norm_{m}": F.coalesce(*[F.col(level)[m] for level in levels]) for m in measures}
+
+    def of_main_cause(value: Callable[[str], Column]) -> Column:
+        is_largest = {name: F.abs(f"z_{name}") == F.col("anomaly_score") for name in measures}
+        return F.coalesce(*[F.when(test, value(name)) for name, test in is_largest.items()])
 
     scores = {f"z_{name}": _z_score(name) for name in measures}
-    scored = compared.withColumn("norm", F.coalesce(*_PEER_GROUPS, network)).withColumns(scores)
-    scored = scored.withColumn("anomaly_score", F.greatest(*map(F.abs, scores)))
-    causes = [F.when(F.abs(f"z_{name}") == F.col("anomaly_score"), name) for name in measures]
-    return scored.select(
+    scored = compared.withColumn("network", network).withColumns(chosen).withColumns(scores)
+    return scored.withColumn("anomaly_score", F.greatest(*map(F.abs, scores))).select(
         *identity,
-        F.col("norm.level").alias("peer_group"),
-        F.col("norm.peers").alias("peer_count"),
+        of_main_cause(lambda name: F.col(f"norm_{name}.level")).alias("peer_group"),
+        of_main_cause(lambda name: F.col(f"norm_{name}.peers")).alias("peer_count"),
         *scores,
         "anomaly_score",
-        F.coalesce(*causes).alias("main_cause"),
+        of_main_cause(F.lit).alias("main_cause"),
         F.coalesce(F.col("anomaly_score") > limit, F.lit(False)).alias("is_anomaly"),
     )

@@ -154,6 +154,28 @@ def test_searches_and_rankings_can_be_narrowed(spark):
     assert values(airports.airline_delay_ranking(flights, "CCC"), "departure_count") == [1]
 
 
+def test_flights_that_are_all_alike_are_not_unusual(spark):
+    reports = [flight(n) for n in range(3000)]
+    reports += [flight(n, origin="FAR", dep_delay=2000.0) for n in range(3000, 3100)]
+    reports += [flight(n, origin="HUB", taxi_out=45.0, taxi_in=None) for n in range(3100, 3200)]
+    reports += [flight(-1, origin="HUB", taxi_out=45.0, taxi_in=90.0)]
+    flagged = anomalies.flight_anomaly_scores(frame(spark, reports)).where("is_anomaly")
+    assert by_id(flagged, "peer_group", "main_cause", "z_taxi_out") == {-1: ("network", "taxi_in", 0)}
+
+
+@pytest.mark.parametrize("data", ["small_data", "empty_data"])
+def test_the_anomaly_and_period_jobs_cover_the_whole_table(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    flights = sql(data_dir, f"WITH {common_sql.FLIGHTS} FROM flights")
+    flagged = by_id(delay_statistics.flight_anomaly_scores(spark, data_dir), "is_anomaly")
+    assert sorted(flagged) == sorted(flights["flight_id"].to_pylist())
+    assert sum(flagged.values()) <= 0.05 * len(flagged)
+    periods = delay_statistics.period_delay_percentiles(spark, data_dir)
+    known = flights.select(["flight_date", "dep_delay_minutes"]).drop_null().num_rows
+    for kind in ("day", "month", "year", "all"):
+        assert sum(values(periods.where(F.col("period_kind") == kind), "known_count")) == known
+
+
 def test_a_flight_is_unusual_only_against_its_own_peers(spark):
     draw = random.Random(2)
 

@@ -1,12 +1,13 @@
 """A stored link table that is repaired only where flights changed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlens.functions.clock import timestamp_minute
 from flightlens.operators import linking
 from flightlens.operators.joins import join_on_group
 from flightlens.operators.timeline import BLOCK, fixed_block, near_blocks
-from flightlens.sources.tables import Mark, Table
+from flightlens.sources.tables import REMOVED, Mark, PatchedTable
 
 
 def with_time_block(rows: DataFrame) -> DataFrame:
@@ -20,11 +21,11 @@ def join_scope(stored_links: DataFrame, scope: DataFrame, how: str) -> DataFrame
     return join_on_group(stored_links, scope, linking.AIRCRAFT_BLOCK, how, inside)
 
 
-class LinkTable(Table):
+class LinkTable(PatchedTable):
     """``delay_links``, stored with a folder per time block."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, partition_by=BLOCK)
+        super().__init__(spark, path, partition_by=BLOCK, key=["flight_id"])
 
     def links(self) -> DataFrame:
         """The stored links."""
@@ -35,9 +36,16 @@ class LinkTable(Table):
         self.replace(with_time_block(linking.delay_links(flights)), mark=mark)
 
     def repair(self, flights: DataFrame, scope: DataFrame, mark: Mark = None) -> None:
-        """Relink an ``affected_scope`` from the current flights, rewriting only its time blocks."""
+        """Relink an ``affected_scope`` from the current flights, and store the links that differ."""
         blocks = self.partitions_of(scope)
-        untouched = join_scope(self.read(blocks), scope, "left_anti")
+        stored = join_scope(self.read(blocks), scope, "left_semi")
         reports = linking.delay_reports(near_blocks(flights, blocks, linking.MAX_GAP_MINUTES))
         relinked = with_time_block(linking.link_delay_reports(reports, scope))
-        self.replace(untouched.unionByName(relinked), blocks, mark)
+        differences = (
+            stored.withColumn("balance", F.lit(-1))
+            .unionByName(relinked.withColumn("balance", F.lit(1)))
+            .groupBy(relinked.columns)
+            .agg(F.sum("balance").alias("balance"))
+            .where("balance <> 0")
+        )
+        self.patch(differences.withColumn(REMOVED, F.col("balance") < 0).drop("balance"), mark)

@@ -6,7 +6,7 @@ is stopped leaves the table as it was, and one that is repeated finds nothing to
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.incremental.links import LinkTable
@@ -15,10 +15,9 @@ from flightlens.operators.airports import AIRPORT_AIRLINE, airport_totals
 from flightlens.operators.linking import affected_scope
 from flightlens.operators.selection import drop_incomplete
 from flightlens.operators.timeline import timed_flights
-from flightlens.schemas import FLIGHTS
-from flightlens.sources.imports import with_stored_year
+from flightlens.sources.imports import STORED_YEAR, with_stored_year
 from flightlens.sources.scratch import cached
-from flightlens.sources.tables import Mark, Table
+from flightlens.sources.tables import REMOVED, Mark, PatchedTable, Table
 
 
 def add_to_totals(
@@ -35,22 +34,24 @@ def _pending_changes(table: Table, journal: RevisionJournal) -> DataFrame | None
     return journal.changes_after(applied) if applied < journal.last_change else None
 
 
-def store_flights(table: Table, flights: DataFrame) -> None:
-    """Fill a yearly table with flights to which no revision has been applied."""
-    unrevised = flights.withColumn("applied_update_id", F.lit(None).cast("long"))
-    table.replace(with_stored_year(unrevised))
+def revised_flights_table(spark: SparkSession, path: str) -> PatchedTable:
+    """A flight table with a folder per year, to which revisions add only what they change."""
+    return PatchedTable(spark, path, partition_by=STORED_YEAR, key=["flight_id"], gather=False)
 
 
-def refresh_flights(table: Table, journal: RevisionJournal) -> None:
-    """Rewrite the years of a ``store_flights`` table that a revised flight left or joined."""
+def store_flights(table: PatchedTable, flights: DataFrame, mark: Mark = None) -> None:
+    """Fill a ``revised_flights_table``."""
+    table.replace(with_stored_year(flights), mark=mark)
+
+
+def refresh_flights(table: PatchedTable, journal: RevisionJournal) -> None:
+    """Take revised flights out of the years that they were in, and add their new versions."""
     if (changes := _pending_changes(table, journal)) is None:
         return
-    years = table.partitions_of(with_stored_year(changes.where(F.col(SIGN) != 0)))
-    untouched = table.read(years).join(changes, "flight_id", "left_anti")
-    revised = surviving_revisions(changes).select(
-        *FLIGHTS.names, F.col("update_id").alias("applied_update_id")
-    )
-    table.replace(untouched.unionByName(with_stored_year(revised)), years, journal.last_change)
+    added = with_stored_year(surviving_revisions(changes)).withColumn(REMOVED, F.lit(False))
+    outgoing = with_stored_year(changes.where(F.col(SIGN) < 0))
+    removed = outgoing.select("flight_id", STORED_YEAR, F.lit(True).alias(REMOVED))
+    table.patch(added.unionByName(removed, allowMissingColumns=True), journal.last_change)
 
 
 def refresh_links(table: LinkTable, journal: RevisionJournal) -> None:
@@ -61,9 +62,9 @@ def refresh_links(table: LinkTable, journal: RevisionJournal) -> None:
         table.repair(journal.current_flights(), scope, journal.last_change)
 
 
-def store_airport_totals(table: Table, flights: DataFrame) -> None:
-    """Fill a table with the ``airport_totals`` of flights to which no revision has been applied."""
-    table.replace(drop_incomplete(airport_totals(flights), AIRPORT_AIRLINE))
+def store_airport_totals(table: Table, flights: DataFrame, mark: Mark = None) -> None:
+    """Fill a table with the ``airport_totals`` of flights."""
+    table.replace(drop_incomplete(airport_totals(flights), AIRPORT_AIRLINE), mark=mark)
 
 
 def refresh_airport_totals(table: Table, journal: RevisionJournal) -> None:

@@ -8,6 +8,7 @@ from flightlens.sources.scratch import cached
 from flightlens.sources.tables import Table
 
 CHANGE = "change_number"
+APPLIED = "applied_update_id"
 
 # +1 on the version of a flight that a change brings in, -1 on the one that it takes out, and 0 on
 # a withdrawal, which brings in nothing but must be remembered.
@@ -33,7 +34,8 @@ def latest_revisions(updates: DataFrame, **aggregates: Column) -> DataFrame:
 
 def surviving_revisions(entries: DataFrame) -> DataFrame:
     """Of some journal entries, each flight's latest version, unless that is a withdrawal."""
-    return latest_revisions(entries.where(F.col(SIGN) >= 0)).where(F.col(SIGN) > 0)
+    latest = latest_revisions(entries.where(F.col(SIGN) >= 0)).where(F.col(SIGN) > 0)
+    return latest.select(*FLIGHTS.names, F.col("update_id").alias(APPLIED))
 
 
 class RevisionJournal:
@@ -43,8 +45,8 @@ class RevisionJournal:
     order, in any batches and more than once. A table derived from the flights is marked with the
     last change that it reflects, and catches up from ``changes_after`` that.
 
-    ``flights`` supplies the flights that were never revised. It can be the table as first loaded
-    or any later state of it.
+    ``flights`` supplies the flights that were never revised. A change takes out the versions that
+    were current when it was recorded, so a table made from other ``flights`` must be built again.
     """
 
     def __init__(self, flights: DataFrame, path: str):
@@ -62,11 +64,16 @@ class RevisionJournal:
 
     def current_flights(self) -> DataFrame:
         """The flights as all recorded revisions leave them."""
-        if not self.last_change:
-            return self._flights
-        entries = self._entries.read()
-        unrevised = self._flights.join(entries, "flight_id", "left_anti")
-        return unrevised.unionByName(surviving_revisions(entries).select(FLIGHTS.names))
+        return self.flights_after(self.last_change)
+
+    def flights_after(self, change: int) -> DataFrame:
+        """The flights as the changes up to this one leave them, with the ``applied_update_id``."""
+        unrevised = self._flights.withColumn(APPLIED, F.lit(None).cast("long"))
+        if not change:
+            return unrevised
+        entries = self._entries.read(range(1, change + 1))
+        unrevised = unrevised.join(entries, "flight_id", "left_anti")
+        return unrevised.unionByName(surviving_revisions(entries))
 
     def record(self, updates: DataFrame) -> None:
         """Record, as one change, the messages that supersede what is known of their flights."""
@@ -83,6 +90,6 @@ class RevisionJournal:
             # Ids are given in order of loading, so this range lets the scan skip most old files.
             nearby = self.current_flights().where(F.col("flight_id").between(lowest, highest))
             outgoing = nearby.join(news, "flight_id", "left_semi").withColumn(SIGN, F.lit(-1))
-            entries = incoming.unionByName(outgoing, allowMissingColumns=True)
+            entries = incoming.unionByName(outgoing.drop(APPLIED), allowMissingColumns=True)
             change = self.last_change + 1
             self._entries.append(entries.withColumn(CHANGE, F.lit(change)), mark=change)

@@ -1,37 +1,69 @@
-"""Where a job puts what it stores."""
+"""Where a job puts what it stores, and how it takes up what another has stored."""
 
 import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.sources.scratch import scratch_folder
-from flightlens.sources.tables import Table
+from flightlens.sources.tables import Mark, PublishedTable, Versions
 
 log = logging.getLogger("flightlens")
 
 
+def stored_year(spark: SparkSession, path: str) -> int | None:
+    """The year with which the mark of a stored model or link table begins, if there is one."""
+    mark = Versions(spark, path).mark()
+    return None if mark is None else int(str(mark).partition(":")[0])
+
+
+def made_for_year(spark: SparkSession, path: str, year: int) -> str:
+    """``path``, after checking that the model or link table there was made from ``year``."""
+    if not Versions(spark, path).exists():
+        raise FileNotFoundError(f"Nothing has been stored at {path}")
+    if (found := stored_year(spark, path)) != year:
+        raise ValueError(
+            f"{path} was made from {found or 'an unknown year'}, not from {year}; "
+            "ask for that year, or store it again"
+        )
+    return str(path)
+
+
 class Outputs:
     """A job's output folder: the given one, or a scratch folder."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
         self._spark = spark
-        self._folder = output_dir or scratch_folder(spark)
+        self.folder = output_dir or scratch_folder(spark)
         if not output_dir:
-            log.info("No output folder given; %s lasts until the application ends", self._folder)
+            log.info("No output folder given; %s lasts until the application ends", self.folder)
 
     def path(self, name: str) -> str:
         """The place of a named output."""
-        return f"{self._folder}/{name}"
+        return f"{self.folder}/{name}"
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> PublishedTable:
         """A named, unpartitioned table."""
-        return Table(self._spark, self.path(name))
+        return PublishedTable(self._spark, self.path(name))
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a named table."""
+        return self.table(name).read()
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, mark: Mark = None) -> DataFrame:
         """Replace a named table, and return its rows as read back."""
-        return self.table(name).replace(rows).read()
+        return self.table(name).replace(rows, mark=mark).read()
 
     def report(self, name: str, figures: DataFrame) -> None:
         """Store a row of headline figures, and log them."""
         row = self.store(name, figures).first()
         log.info("%s: %s", name, row.asDict() if row else "no data")
+
+    def build(self, stages: Mapping[str, Callable[[str], object]], mark: Mark) -> None:
+        """Run each stage with the name of its output, unless that already bears the mark."""
+        for name, stage in stages.items():
+            if Versions(self._spark, self.path(name)).mark() == mark:
+                log.info("%s is up to date", name)
+            else:
+                log.info("Building %s", name)
+                stage(name)

@@ -2,7 +2,8 @@
 
 On its first run in an output folder, a job stores its table for the unrevised flights. Every run
 then records the revisions in the data folder and applies those that the table lacks. The jobs can
-share an output folder, and with it the journal of revisions.
+share an output folder, and with it the journal of revisions. If the files of the flights themselves
+have changed, a table is built again from them and from all revisions recorded so far.
 """
 
 from collections.abc import Callable
@@ -16,25 +17,33 @@ from flightlens.incremental.links import LinkTable
 from flightlens.incremental.revisions import RevisionJournal
 from flightlens.operators import airports
 from flightlens.plans.outputs import Outputs
-from flightlens.sources.datasets import read_flights, read_table
-from flightlens.sources.imports import STORED_YEAR, yearly_table
-from flightlens.sources.tables import Table
+from flightlens.sources.datasets import read_flights, read_table, table_fingerprint
+from flightlens.sources.imports import STORED_YEAR
+from flightlens.sources.tables import Mark, Table, Versions
 
 
 def _bring_up_to_date(
     table: Table,
-    store: Callable[[Table, DataFrame], None],
+    store: Callable[[Table, DataFrame, Mark], None],
     apply: Callable[[Table, RevisionJournal], None],
     data_dir: str,
     outputs: Outputs,
 ) -> None:
-    spark = table.spark
-    flights = read_flights(spark, data_dir)
-    journal = RevisionJournal(flights, outputs.path("revision_journal"))
+    spark, journal_path = table.spark, outputs.path("revision_journal")
+    journal = RevisionJournal(read_flights(spark, data_dir), journal_path)
+    # These note the flights that the table was built from, and those that the journal began with.
+    built_from, began_with = (Versions(spark, f"{p}/_source") for p in (table.path, journal_path))
+    fingerprint = table_fingerprint(spark, data_dir, "flight_records")
+    if not journal.last_change and began_with.mark() != fingerprint:
+        began_with.note(fingerprint)
+
     steps = [partial(journal.record, read_table(spark, data_dir, "flight_updates"))]
-    if not table.exists():
-        steps.append(partial(store, table, flights))
+    if is_stale := built_from.mark() != fingerprint:
+        change = 0 if began_with.mark() == fingerprint else journal.last_change
+        steps.append(partial(store, table, journal.flights_after(change), change))
     run_together(spark, steps)
+    if is_stale:
+        built_from.note(fingerprint)
     apply(table, journal)
 
 
@@ -43,7 +52,7 @@ def upsert_flight_updates(
 ) -> DataFrame:
     """Merge the revisions into a flight table stored by year."""
     outputs = Outputs(spark, output_dir)
-    table = yearly_table(spark, outputs.path("revised_flights"))
+    table = refresh.revised_flights_table(spark, outputs.path("revised_flights"))
     _bring_up_to_date(table, refresh.store_flights, refresh.refresh_flights, data_dir, outputs)
     return table.read().drop(STORED_YEAR)
 

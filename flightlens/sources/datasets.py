@@ -42,6 +42,11 @@ def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"Found neither {' nor '.join(paths)}")
 
 
+def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> int:
+    """A number that changes whenever a file of an input table is added, replaced or removed."""
+    return files.fingerprint(spark, locate_table(spark, data_dir, name))
+
+
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table as it is."""
     path = locate_table(spark, data_dir, name)

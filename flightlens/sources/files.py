@@ -3,7 +3,7 @@
 import re
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what is at ``path`` is a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, without those that Spark treats as hidden."""
     file_system, location = _resolve(spark, folder)
@@ -60,14 +72,43 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, source = _resolve(spark, old)
+    _, target = _resolve(spark, new)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not rename {old} to {new}")
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that a writer has just put in a folder another suffix than its own."""
     for name in list_names(spark, folder):
         if name.endswith(old):
-            file_system, source = _resolve(spark, f"{folder}/{name}")
-            _, target = _resolve(spark, f"{folder}/{name.removesuffix(old)}{new}")
-            if not file_system.rename(source, target):
-                raise OSError(f"Could not rename {name} in {folder}")
+            rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, which may be compressed."""
+    file_system, location = _resolve(spark, path)
+    jvm, stream = spark._jvm, file_system.open(location)
+    try:
+        codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+        if codec := codecs.getCodec(location):
+            stream = codec.createInputStream(stream)
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
+def parquet_layout(spark: SparkSession, path: str) -> str:
+    """The columns and types in the footer of a Parquet file, as text."""
+    file_system, location = _resolve(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(file_system.getConf(), location)
+    try:
+        return reader.getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
@@ -78,7 +119,13 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     return location.toString()
 
 
+def file_stamps(spark: SparkSession, path: str) -> DataFrame:
+    """For each file at ``path``, a ``stamp``: a hash of its name below that, its size and time."""
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    name = F.substring_index("path", "/" + path.rstrip("/").rpartition("/")[2], -1)
+    return listing.select(F.xxhash64(name, "length", "modificationTime").alias("stamp"))
+
+
 def fingerprint(spark: SparkSession, path: str) -> int:
     """A hash of the names, sizes and times of the files at ``path``. Their content is not read."""
-    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return file_stamps(spark, path).agg(F.zeroifnull(F.bit_xor("stamp"))).first()[0]

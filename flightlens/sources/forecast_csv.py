@@ -11,7 +11,7 @@ from flightlens.functions import parsing
 from flightlens.schemas import FORECASTS
 from flightlens.sources.frames import conform
 from flightlens.sources.scratch import cached, materialize
-from flightlens.sources.tables import FileFormat, Mark, Table
+from flightlens.sources.tables import FileFormat, Mark, PublishedTable, Table
 
 # The CSV heading of each forecast column, as the dashboard expects it.
 DISPLAY_NAMES = {
@@ -60,7 +60,7 @@ def prediction_report(forecasts: DataFrame, keys: tuple[str, ...] = _KEYS) -> Da
 
 def csv_export(spark: SparkSession, path: str) -> Table:
     """The CSV export kept at ``path``."""
-    return Table(spark, path, file_format=_CSV)
+    return PublishedTable(spark, path, file_format=_CSV)
 
 
 def export_predictions(forecasts: DataFrame, path: str, mark: Mark = None) -> Table:

@@ -1,18 +1,20 @@
 """Loading yearly flight files, each with its own spelling, into one typed table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, TimestampType
 
-from flightlens.concurrency import spread
+from flightlens.concurrency import run_together, spread
 from flightlens.functions import parsing
 from flightlens.schemas import REPORT_FIELDS
+from flightlens.sources import files
 from flightlens.sources.frames import require_columns
 from flightlens.sources.scratch import materialize
-from flightlens.sources.tables import Mark, Table
+from flightlens.sources.tables import Mark, PublishedTable, Table
 
 STORED_YEAR = "stored_year"
 
@@ -58,7 +60,7 @@ def _has_readable_date() -> Column:
 
 def yearly_table(spark: SparkSession, path: str) -> Table:
     """A flight table with a folder per year. Its rows need ``with_stored_year``."""
-    return Table(spark, path, partition_by=STORED_YEAR, gather=False)
+    return PublishedTable(spark, path, partition_by=STORED_YEAR, gather=False)
 
 
 def with_stored_year(flights: DataFrame) -> DataFrame:
@@ -100,18 +102,37 @@ def ingest_imports(
 def read_yearly_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Published Parquet or CSV files as numbered text rows, ready for ``ingest_imports``.
 
-    Files may differ in column order, types and extra columns. The rows are written out once,
-    because generated numbers would otherwise depend on how each later scan is split.
+    Files may differ in column order, types and extra columns. Those with the same header or footer
+    share one scan. The rows are written out once, because generated numbers would otherwise depend
+    on how each later scan is split.
     """
-    rows = reduce(DataFrame.unionByName, (_read_as_text(spark, str(path)) for path in paths))
+    rows = reduce(DataFrame.unionByName, scans_by_layout(spark, list(map(str, paths))))
     return materialize(rows.select(F.monotonically_increasing_id().alias("import_id"), "*"))
 
 
-def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
-    if ".csv" in path.rstrip("/").rpartition("/")[2].lower():
-        rows = spark.read.csv(path, header=True, escape='"')
-    else:
-        rows = spark.read.parquet(path)
+def scans_by_layout(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """One scan, as text, for each group of like files. A folder is a group of its own."""
+    layouts = run_together(spark, [partial(_layout, spark, path) for path in paths], at_once=16)
+    groups = defaultdict(list)
+    for path, layout in zip(paths, layouts, strict=True):
+        groups[layout].append(path)
+    return [_read_as_text(spark, group) for group in groups.values()]
+
+
+def _is_csv(path: str) -> bool:
+    return ".csv" in path.rstrip("/").rpartition("/")[2].lower()
+
+
+def _layout(spark: SparkSession, path: str) -> str | None:
+    if files.is_folder(spark, path):
+        return path
+    return files.first_line(spark, path) if _is_csv(path) else files.parquet_layout(spark, path)
+
+
+def _read_as_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    options = {"format": "csv", "header": True, "escape": '"'}
+    options = options if _is_csv(paths[0]) else {"format": "parquet"}
+    rows = spark.read.load(paths, schema=spark.read.load(paths[0], **options).schema, **options)
     rows = rows.withColumnsRenamed(PUBLISHED_NAMES)
     require_columns(rows, REPORT_FIELDS)
     if isinstance(rows.select("flight_date").schema[0].dataType, TimestampType):

@@ -7,18 +7,23 @@ then becomes current through one small commit file::
     flights/version=v1-1f0c.../stored_year=2018/part-....parquet
     flights/_commits/0000000001.json
 
+A ``PublishedTable`` also keeps its content at a fixed path, for other tools. A ``PatchedTable``
+takes changes to single rows without rewriting the others. ``Table.read`` reads all kinds.
+
 Nothing is ever deleted. A path takes one writer at a time; of two that overlap, the slower fails.
 """
 
 import json
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightlens.operators.joins import join_on_group
 from flightlens.sources import files
 from flightlens.sources.frames import literal_frame
 from flightlens.sources.scratch import cached
@@ -28,6 +33,14 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # How many appends a partition may be made of before their small files are merged.
 MAX_PIECES = 32
 
+# A published table's content, and its other versions under a name that Spark's readers skip.
+CURRENT = "version=current"
+_UNPUBLISHED = "_versions"
+
+# In a patched table, the number of the patch that wrote a row, and whether it takes the row out.
+_PATCH = "_patch"
+REMOVED = "_removed"
+
 Mark = int | str | None
 Partitions = Collection[int | None]
 Transform = Callable[[DataFrame], DataFrame]
@@ -59,9 +72,13 @@ class Versions:
         write(f"{self.path}/{version}")
         self._commit(number, [version], mark)
 
+    def note(self, mark: Mark) -> None:
+        """Commit a mark without any content."""
+        self._commit(self._commit_count() + 1, [], mark)
+
     def current_folders(self) -> list[str]:
         """The folders that hold the current content, for tools that read the files directly."""
-        return [f"{self.path}/{folder}" for folder in self._latest()["folders"]]
+        return self._locate(self._latest()["folders"])
 
     def unused_folders(self) -> list[str]:
         """Folders with no current content. They can be expired while no job uses the path."""
@@ -73,8 +90,20 @@ class Versions:
                 unused += [f"{version}/{part}" for part in files.list_names(self.spark, version)]
             elif name.startswith("version="):
                 unused.append(version)
+        if files.exists(self.spark, hidden := f"{self.path}/{_UNPUBLISHED}"):
+            versions = (f"{hidden}/{name}" for name in files.list_names(self.spark, hidden))
+            unused += [version for version in versions if version not in partitioned]
         return [folder for folder in unused if folder not in current]
 
+    def _locate(self, folders: list[str]) -> list[str]:
+        """The paths of a commit's folders. A version that has left its own name is published."""
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if folders and folders[0].startswith(_UNPUBLISHED):
+            version = "/".join([self.path, *folders[0].split("/")[:2]])
+            if not files.exists(self.spark, version):
+                return [f"{self.path}/{CURRENT}{path.removeprefix(version)}" for path in paths]
+        return paths
+
     def _begin(self) -> tuple[int, str]:
         """The number of the next commit, and a folder name that no stopped write has used."""
         number = self._commit_count() + 1
@@ -136,17 +165,33 @@ class Table(Versions):
         self.file_format = file_format
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some. Later writes don't change the result."""
+        """The current rows, of all partitions or of some. Later writes never show in them."""
         latest = self._latest()
         schema = StructType.fromJson(latest["schema"])
         folders = latest["folders"]
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        if "key" in latest:
+            return self._patched(folders, schema, latest["key"])
+        return self._scan(folders, schema)
+
+    def _patched(self, folders: list[str], schema: StructType, key: list[str]) -> DataFrame:
+        """The first folder of each partition, overridden by the latest entries of the others."""
+        firsts = {_partition_of(folder): folder for folder in reversed(folders)}
+        rows = self._scan(list(firsts.values()), schema)
+        if later := [folder for folder in folders if firsts[_partition_of(folder)] != folder]:
+            patches = self._scan(later, schema)
+            latest = F.max_by(F.struct("*"), F.struct(_PATCH, ~F.col(REMOVED))).alias("latest")
+            untouched = join_on_group(rows, patches.select(key), key, "left_anti")
+            rows = untouched.unionByName(patches.groupBy(key).agg(latest).select("latest.*"))
+        return rows.where(~F.col(REMOVED)).drop(_PATCH, REMOVED)
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return literal_frame(self.spark, [], schema)
         reader = self.spark.read.format(self.file_format.name).schema(schema)
         reader = reader.options(basePath=self.path, **self.file_format.read_options)
-        paths = [files.escape_glob(f"{self.path}/{folder}") for folder in folders]
+        paths = [files.escape_glob(path) for path in self._locate(folders)]
         return reader.load(paths).select(schema.names)
 
     def replace(
@@ -186,7 +231,13 @@ class Table(Versions):
         """The partitions that ``rows`` fall in."""
         return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
 
-    def _write(self, rows: DataFrame, kept: list[str], mark: Mark) -> "Table":
+    def replace_checked(self, rows: DataFrame, expected: int, mark: Mark = None) -> "Table":
+        """Make ``rows`` the content, but only if the written files hold so many of them."""
+        return self._write(rows, [], mark, expected)
+
+    def _write(
+        self, rows: DataFrame, kept: list[str], mark: Mark, expected: int | None = None
+    ) -> "Table":
         number, version = self._begin()
         target = f"{self.path}/{version}"
         if self.partition_by and self.gather:
@@ -198,19 +249,93 @@ class Table(Versions):
         else:
             writer.save(target)
             written = [version]
+        if expected is not None and (found := self._scan(written, rows.schema).count()) != expected:
+            raise RuntimeError(f"{found} rows were written for {self.path}, not {expected}")
         self._commit(number, kept + written, mark, schema=rows.schema.jsonValue())
         return self
 
 
-def write_scored(scored: DataFrame, table: Table, as_strings: bool = False) -> DataFrame:
-    """Replace a table with scored rows, check that all arrived, and return them as stored.
+class PublishedTable(Table):
+    """A table that is always replaced whole, and that any tool can read at ``plain_path``.
+
+    A version is written out of sight and then changes places with the earlier one, by two renames.
+    Other tools thus never see a partial write or two versions at once, even at the table's own
+    path. Unlike with a plain ``Table``, a read that began before the change has to start again.
+    """
+
+    @property
+    def plain_path(self) -> str:
+        """The folder that holds exactly the current files."""
+        return f"{self.path}/{CURRENT}"
+
+    def _write(
+        self, rows: DataFrame, kept: list[str], mark: Mark, expected: int | None = None
+    ) -> "Table":
+        if kept:
+            raise ValueError(f"{self.path} is published, and can only be replaced whole")
+        return super()._write(rows, kept, mark, expected)
+
+    def _begin(self) -> tuple[int, str]:
+        number, version = super()._begin()
+        self._draft = f"{_UNPUBLISHED}/{version.partition('=')[2]}"
+        return number, self._draft
+
+    def _commit(self, number: int, folders: list[str], mark: Mark, **details) -> None:
+        if self._commit_count() >= number:
+            raise FileExistsError(f"{self.path} was replaced by another writer")
+        if files.exists(self.spark, self.plain_path):
+            own_name = self._latest().get("published") if self.exists() else None
+            if not own_name or files.exists(self.spark, f"{self.path}/{own_name}"):
+                # It was put there by a write that stopped before its commit.
+                own_name = f"{_UNPUBLISHED}/stopped-{uuid4().hex[:12]}"
+            files.rename(self.spark, self.plain_path, f"{self.path}/{own_name}")
+        files.rename(self.spark, f"{self.path}/{self._draft}", self.plain_path)
+        super()._commit(number, folders, mark, published=self._draft, **details)
+
+
+class PatchedTable(Table):
+    """A partitioned table in which a change writes only the rows that it adds, alters or removes.
+
+    ``key`` is unique within a partition. Reading lays the patches over the first version, and a
+    partition with ``MAX_PIECES`` of them is rewritten as one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str,
+        key: Sequence[str],
+        gather: bool = True,
+    ):
+        super().__init__(spark, path, partition_by, gather)
+        self._key = [*key, partition_by]
+
+    def replace(
+        self, rows: DataFrame, partitions: Partitions | None = None, mark: Mark = None
+    ) -> "Table":
+        unpatched = rows.withColumns({REMOVED: F.lit(False), _PATCH: F.lit(0)})
+        return super().replace(unpatched, partitions, mark)
+
+    def patch(self, entries: DataFrame, mark: Mark = None) -> "Table":
+        """Take out the keys of the entries that are ``REMOVED``, and then put in the others."""
+        pieces = Counter(map(_partition_of, self._latest()["folders"]))
+        if scattered := {partition for partition, count in pieces.items() if count >= MAX_PIECES}:
+            self.replace(self.read(scattered), scattered, self.mark())
+        numbered = entries.withColumn(_PATCH, F.lit(self._commit_count()))
+        return self._write(numbered, self._latest()["folders"], mark)
+
+    def _commit(self, number: int, folders: list[str], mark: Mark, **details) -> None:
+        super()._commit(number, folders, mark, key=self._key, **details)
+
+
+def write_scored(
+    scored: DataFrame, table: Table, input_count: int, as_strings: bool = False, mark: Mark = None
+) -> DataFrame:
+    """Replace a table with scored rows if there is one for each input row; return them as stored.
 
     ``as_strings`` stores every column as text, for consumers that take nothing else.
     """
-    expected = scored.count()
     if as_strings:
         scored = scored.select([scored[name].cast("string") for name in scored.columns])
-    stored = table.replace(scored).read()
-    if (found := stored.count()) != expected:
-        raise RuntimeError(f"{table.path} holds {found} rows, but {expected} were scored")
-    return stored
+    return table.replace_checked(scored, input_count, mark).read()

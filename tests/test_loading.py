@@ -52,6 +52,21 @@ def test_published_files_load_whatever_their_format(spark, tmp_path):
     assert len(set(values(stored, "flight_id"))) == 2
 
 
+def test_like_files_share_one_scan(spark, tmp_path):
+    for number in range(12):
+        report = arrow_table([flight(0, distance_miles=float(number))], FLIGHTS)
+        report = report.select(report.column_names[:: (1, -1)[number % 2]])
+        if number < 6:
+            pq.write_table(report, tmp_path / f"{number}.parquet")
+        else:
+            with pa.output_stream(str(tmp_path / f"{number}.csv{'.gz' * (number > 9)}")) as file:
+                pyarrow.csv.write_csv(report, file)
+    paths = sorted(map(str, tmp_path.iterdir()))
+    assert [len(scan.inputFiles()) for scan in imports.scans_by_layout(spark, paths)] == [3] * 4
+    loaded = imports.accepted_imports(imports.read_yearly_files(spark, paths))
+    assert sorted(values(loaded, "distance_miles")) == list(range(12))
+
+
 def test_exported_files_load_like_downloads(spark, small_data, tmp_path):
     loading.export_forecast_csv(spark, small_data, tmp_path)
     [exported] = Table(spark, tmp_path / "forecast_export").current_folders()

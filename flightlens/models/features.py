@@ -1,6 +1,6 @@
 """The inputs of each model, and their encoding as vectors."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -9,19 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.operators.ordered import position_in_group
-from flightlens.operators.selection import top_per_group
+from flightlens.operators.skew import join_lookup
 from flightlens.sources.frames import require_columns
 from flightlens.sources.scratch import materialize
 
 FEATURES = "features"
 
-# Trees need a histogram bin for every category. Values rarer than this many others share the bin
-# of the values that training never saw.
-MAX_CATEGORIES = 255
-
 # MLlib takes only finite numbers. Unknown ones are put below all others, where a single split can
-# set them apart.
-_NUMBER_LIMIT = "1e15"
+# set them apart, and infinite ones at either end.
+_UNKNOWN, _INFINITE = "-1e301", "1e300"
 
 _ENCODED = "_encoded_"
 
@@ -49,6 +45,10 @@ class FeatureSet:
         """The features other than ``names``."""
         return self.only(set(self.names) - set(names))
 
+    def __or__(self, other: "FeatureSet") -> "FeatureSet":
+        further = other.without(*self.names)
+        return FeatureSet(self.numeric + further.numeric, self.categorical + further.categorical)
+
 
 # What the arrival forest knows: the departure delay, the durations and the timetable.
 ARRIVAL_FEATURES = FeatureSet(
@@ -102,7 +102,7 @@ def select_features(rows: DataFrame, features: FeatureSet, *others: str) -> Data
 
 def _category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's values with a ``rarity`` that is lowest for the most frequent."""
-    values = rows.unpivot([], list(columns), "column", "value").where(F.isnotnull("value"))
+    values = rows.unpivot([], list(columns), "column", "value")
     return values.groupBy("column", "value").agg((-F.count("*")).alias("rarity"))
 
 
@@ -112,14 +112,14 @@ def encode_categoricals(rows: DataFrame, training: DataFrame, columns: Sequence[
     A value that ``training`` lacks gets the number of values it has. There may be any number of
     them, as the numbering stays a table.
     """
-    counts = materialize(_category_counts(training, columns))
+    counts = materialize(_category_counts(training, columns).where(F.isnotnull("value")))
     numbering = materialize(position_in_group(counts, ["column"], ["rarity", "value"]))
     for name in columns:
         indexes = numbering.where(F.col("column") == name).select(
             F.col("value").alias(name), F.col("position").alias(f"{name}_index")
         )
         index = F.coalesce(f"{name}_index", indexes.agg(F.count("*")).scalar()).cast("int")
-        rows = rows.join(indexes, name, "left").withColumn(f"{name}_index", index)
+        rows = join_lookup(rows, indexes, [name], "left").withColumn(f"{name}_index", index)
     return rows
 
 
@@ -129,26 +129,35 @@ def assemble_features(features: FeatureSet) -> Column:
     return F.array(*[F.col(name).cast("double") for name in names]).alias(FEATURES)
 
 
-def _frequent_categories(rows: DataFrame, columns: Sequence[str], limit: int) -> list[list[str]]:
-    counts = _category_counts(rows, columns)
-    frequent = top_per_group(counts, ["column"], ["rarity", "value"], limit, "rank").collect()
-    frequent.sort(key=lambda row: row["rank"])
-    return [[row["value"] for row in frequent if row["column"] == name] for name in columns]
+def category_counts(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:
+    """Every value of each column with its count, in the order of ``encode_categoricals``."""
+    found = _category_counts(rows, columns).collect() if columns else []
+    found.sort(key=lambda row: (row.value is None, row.rarity, row.value))
+    return {name: {r.value: -r.rarity for r in found if r.column == name} for name in columns}
+
 
+def _finite(name: str) -> str:
+    return (
+        f"CASE WHEN {name} IS NULL OR isnan({name}) THEN {_UNKNOWN} "
+        f"WHEN abs(double({name})) = double('inf') THEN sign({name}) * {_INFINITE} ELSE {name} END"
+    )
 
-def fit_encoder(
-    rows: DataFrame, features: FeatureSet, max_categories: int = MAX_CATEGORIES
+
+def build_encoder(
+    features: FeatureSet, categories: Mapping[str, Collection[str | None]], refusal: str = ""
 ) -> PipelineModel:
-    """Stages that add the ``features`` vector to any row, whatever is unknown or unseen in it."""
-    numbers = [
-        f"least(greatest({name}, -{_NUMBER_LIMIT}), {_NUMBER_LIMIT}) AS {_ENCODED}{name}"
-        for name in features.numeric
-    ]
+    """Stages that add the ``features`` vector to any row, whatever is unknown or unseen in it.
+
+    Null and unseen categories share the index after those listed. With a ``refusal``, the stages
+    fail with that message on the first row.
+    """
+    encode = (lambda _: f"double(raise_error('{refusal}'))") if refusal else _finite
+    numbers = [f"{encode(name)} AS {_ENCODED}{name}" for name in features.numeric]
     stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *numbers])} FROM __THIS__")]
     if features.categorical:
         stages.append(
             StringIndexerModel.from_arrays_of_labels(
-                _frequent_categories(rows, features.categorical, max_categories),
+                [[v for v in categories[name] if v is not None] for name in features.categorical],
                 inputCols=list(features.categorical),
                 outputCols=[_ENCODED + name for name in features.categorical],
                 handleInvalid="keep",

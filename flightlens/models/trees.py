@@ -3,19 +3,21 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.models.features import (
     FEATURES,
-    MAX_CATEGORIES,
     FeatureSet,
-    fit_encoder,
+    build_encoder,
+    category_counts,
     select_features,
 )
 from flightlens.sources.scratch import cached, shared_folder
@@ -30,7 +32,7 @@ _LARGEST_TASK_ROWS = 250_000
 def _task_count(row_count: int, min_tasks: int) -> int:
     """Few, large tasks, since each sends a histogram for every node of every tree."""
     at_least = min(min_tasks, math.ceil(row_count / _SMALLEST_TASK_ROWS))
-    return max(at_least, math.ceil(row_count / _LARGEST_TASK_ROWS))
+    return max(1, at_least, math.ceil(row_count / _LARGEST_TASK_ROWS))
 
 
 @dataclass(frozen=True)
@@ -38,15 +40,49 @@ class TrainingSet:
     """Encoded rows, ready for one or several fits."""
 
     rows: DataFrame
-    encoder: PipelineModel
+    row_count: int
+    features: FeatureSet
+    categories: dict[str, dict[str | None, int]]
+
+    def only(self, features: FeatureSet) -> "TrainingSet":
+        """The same cached rows, with just some of their features."""
+        if features == self.features:
+            return self
+        indices = [self.features.names.index(name) for name in features.names]
+        slicer = VectorSlicer(inputCol="_all_features", outputCol=FEATURES, indices=indices)
+        sliced = slicer.transform(self.rows.withColumnRenamed(FEATURES, slicer.getInputCol()))
+        return replace(self, rows=sliced.drop(slicer.getInputCol()), features=features)
 
     def fit(self, ensemble: Ensemble, subset: Column | None = None) -> PipelineModel:
-        """Fit on all rows or a ``subset``; the model encodes its input as this set was encoded."""
-        attributes = self.rows.schema[FEATURES].metadata["ml_attr"]["attrs"]
-        categories = [len(attribute["vals"]) for attribute in attributes.get("nominal", [])]
-        bins = {ensemble.maxBins: max([ensemble.getMaxBins(), *categories])}
-        trees = ensemble.fit(self.rows if subset is None else self.rows.where(subset), bins)
-        return PipelineModel([*self.encoder.stages, trees])
+        """Fit on all rows or a ``subset``; the model encodes its input as this set was encoded.
+
+        A model of no rows scores an empty table, and fails on any other.
+        """
+        if not self.row_count:
+            return self._unfitted(ensemble)
+        rows = self.rows if subset is None else self.rows.where(subset)
+        sizes = [len(self.categories[name]) for name in self.features.categorical]
+        # MLlib allows no more categories than rows, so only those that occur are declared. An
+        # unseen one later takes the side of a split that has more categories.
+        first = len(self.features.numeric)
+        attributes = {
+            "numeric": [{"idx": index} for index in range(first)],
+            "nominal": [{"idx": index, "num_vals": n} for index, n in enumerate(sizes, first)],
+        }
+        attributes = {kind: listed for kind, listed in attributes.items() if listed}
+        declared = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.features.names)}}
+        bins = {ensemble.maxBins: max([ensemble.getMaxBins(), *sizes])}
+        trees = ensemble.fit(rows.withMetadata(FEATURES, declared), bins)
+        return PipelineModel([*build_encoder(self.features, self.categories).stages, trees])
+
+    def _unfitted(self, ensemble: Ensemble) -> PipelineModel:
+        blank = {
+            FEATURES: array_to_vector(F.lit([0.0] * len(self.features.names))),
+            ensemble.getLabelCol(): F.lit(0.0),
+        }
+        stumps = ensemble.fit(self.rows.sparkSession.range(1, numPartitions=1).withColumns(blank))
+        encoder = build_encoder(self.features, self.categories, "There were no rows to train on")
+        return PipelineModel([*encoder.stages, stumps])
 
 
 @contextmanager
@@ -62,16 +98,14 @@ def training_set(
     # MLlib cuts the lineage of long fits only if the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
     rows = select_features(rows, features, *others)
-    row_count = rows.count()
-    if not row_count:
-        raise ValueError("There are no rows to train on")
-    # MLlib needs at least as many rows as categories, counting the one for unseen values.
-    encoder = fit_encoder(rows, features, min(MAX_CATEGORIES, row_count // 2))
+    categories = category_counts(rows, features.categorical)
+    row_count = sum(categories[features.categorical[0]].values()) if categories else rows.count()
+    encoder = build_encoder(features, categories)
     tasks = rows.repartition(_task_count(row_count, min_tasks), "flight_id")
     # Similar rows reach the same tree nodes, so having them adjacent keeps those in the CPU cache.
     ordered = tasks.sortWithinPartitions(*features.categorical, *features.numeric, "flight_id")
     with cached(encoder.transform(ordered).select(FEATURES, *others)) as encoded:
-        yield TrainingSet(encoded, encoder)
+        yield TrainingSet(encoded, row_count, features, categories)
 
 
 def fit_trees(rows: DataFrame, features: FeatureSet, ensemble: Ensemble) -> PipelineModel:

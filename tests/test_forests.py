@@ -5,9 +5,13 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from flightlens.models import forests, trees
+from flightlens.models.features import FEATURES, assemble_features, encode_categoricals
 from flightlens.models.hybrid import HybridModel, combine_predictions
 from flightlens.models.markov import US_2018_MODEL, MarkovModel, fit_markov
 from flightlens.operators.selection import drop_incomplete, filter_period
@@ -168,9 +172,36 @@ def test_any_number_of_categories_can_be_fitted_and_anything_scored(spark, brand
     assert all(0 <= prediction <= 7 for prediction in values(scored, "prediction"))
 
 
-def test_fitting_nothing_fails_clearly(spark):
-    with pytest.raises(ValueError, match="no rows"):
-        SMALL_FOREST.fit(frame(spark, []))
+def test_the_rarest_of_many_categories_keep_their_own_predictions_and_indexes(spark):
+    brands = [*range(600), *range(500), *range(250)]
+    reports = [
+        flight(n, marketing_airline_network=f"B{brand}", arr_delay_minutes=200.0 * (brand % 2))
+        for n, brand in enumerate(brands)
+    ]
+    train, features = frame(spark, reports), SMALL_FOREST.features
+    exact = RandomForestRegressor(labelCol=SMALL_FOREST.label, numTrees=1, bootstrap=False)
+    model = trees.fit_trees(train, features, exact)
+    assert by_id(trees.score(model, train), "prediction") == by_id(train, SMALL_FOREST.label)
+
+    rows = frame(spark, [*reports, flight(-1, marketing_airline_network="NEW", air_time=-3e18)])
+    encoded = encode_categoricals(rows, train, features.categorical)
+    used = model.transform(rows).select("flight_id", vector_to_array(F.col(FEATURES)).alias("used"))
+    table = encoded.select("flight_id", assemble_features(features))
+    assert by_id(used, "used") == by_id(table, FEATURES)
+
+
+def test_a_forest_is_the_same_alone_or_beside_another(spark, awkward_data):
+    cases = drop_incomplete(read_flights(spark, awkward_data))
+    departure = replace(forests.DEPARTURE_FOREST, num_trees=3, max_depth=3)
+    _, shared = forests.fit_forests([SMALL_FOREST, departure], cases)
+    assert_same_rows(trees.score(shared, cases), trees.score(departure.fit(cases), cases))
+
+
+def test_a_model_of_no_rows_fails_clearly_on_any_row(spark):
+    model = SMALL_FOREST.fit(frame(spark, []))
+    assert trees.score(model, frame(spark, [])).collect() == []
+    with pytest.raises(PySparkException, match="no rows to train on"):
+        trees.score(model, frame(spark, [flight(1)])).collect()
 
 
 def test_only_flights_with_both_scores_are_combined(spark):

@@ -20,7 +20,8 @@ class LatestUpdates(MergeJob):
 
     Runs of consecutive flight ids are dealt to ``buckets``, one folder each. Revisions mostly
     concern recently loaded flights, so a batch touches few of them. Both sizes must stay the same
-    for the life of a folder.
+    for the life of a folder. A batch writes one row for each of its flights; the rows that those
+    supersede go when a bucket's files are next merged.
     """
 
     def __init__(
@@ -43,9 +44,10 @@ class LatestUpdates(MergeJob):
         with cached(messages):
             if not self._current.has_applied(number):
                 counted = messages.withColumn("revision_count", F.lit(1).cast("long"))
-                self._current.merge(counted.fillna({"withdrawn": False}), _latest_counted, number)
+                latest = _latest_counted(counted.fillna({"withdrawn": False}))
+                self._current.append(latest, number, compact=_latest_counted)
             self._seen.append(messages.select("update_id", _BUCKET), number)
 
     def result(self) -> DataFrame:
         """Each flight's latest message and its ``revision_count``."""
-        return self._current.read().drop(_BUCKET)
+        return _latest_counted(self._current.read()).drop(_BUCKET)

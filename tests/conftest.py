@@ -5,6 +5,7 @@ import pytest
 
 from flightlens.session import build_session
 from tests.awkward_data import write_awkward_tables, write_empty_tables
+from tests.stops import record_commits
 
 
 @pytest.fixture(scope="session")
@@ -23,14 +24,20 @@ def spark():
     return session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample data folder {name}")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +48,8 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def commits(monkeypatch):
+    return record_commits(monkeypatch)

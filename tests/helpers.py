@@ -74,6 +74,8 @@ def write_table(data_dir: Path | str, name: str, records: Iterable[Mapping]) ->
 def sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables that a data folder has."""
     with duckdb.connect() as connection:
+        # Parquet's minima and maxima leave out NaN, which would mislead this optimizer.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in TABLE_SCHEMAS:
             if Path(path := table_path(data_dir, name)).exists():
                 connection.read_parquet(path).create_view(name)
@@ -110,7 +112,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         if got != wanted:
             close = (pytest.approx(x, 1e-9, 1e-7) if isinstance(x, float) else x for x in wanted)
-            assert got == tuple(close)
+            assert got == tuple(close), f"{got} is not {wanted}"
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -1,70 +1,144 @@
-"""From raw yearly files to the dashboard's tables, in stages that survive a stop."""
+"""Chains of jobs behind one command, in stages that survive a stop.
+
+Each stage reads only what earlier ones stored, and marks its output with the year and a fingerprint
+of the input files. Run again on the same output folder, a job skips the stages that bear that mark:
+it resumes after a stop, and starts over if the input has changed.
+"""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flightlens.models import attributions, boosting
+from flightlens.models.boosting import IS_LATE
 from flightlens.models.hybrid import HybridModel
+from flightlens.models.trees import load_model, save_model
 from flightlens.operators.airports import airport_airline_report
+from flightlens.operators.sampling import SPLIT, TRAIN, rows_of
 from flightlens.operators.selection import filter_period
 from flightlens.operators.timetable import SLOT, schedule_delay_report
 from flightlens.plans import BASE_YEAR
+from flightlens.plans.boosting import LATE_CLASSIFIER
 from flightlens.plans.hybrid import MODEL
-from flightlens.plans.outputs import Outputs, log
+from flightlens.plans.links import LINK_TABLE, links_of_year
+from flightlens.plans.outputs import Outputs
+from flightlens.plans.training_data import labelled_and_split, modelling_set
 from flightlens.sources import files
-from flightlens.sources.datasets import locate_table, read_table
+from flightlens.sources.datasets import locate_table, read_flights, read_table, table_fingerprint
 from flightlens.sources.forecast_csv import export_predictions, read_predictions
 from flightlens.sources.imports import ingest_imports, yearly_table
-from flightlens.sources.tables import Table, Versions
+from flightlens.sources.tables import Transform, write_scored
 
 
 def raw_files_to_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = BASE_YEAR
 ) -> DataFrame:
-    """Load raw rows, fit, forecast a year, export, reload and write both dashboard tables.
-
-    Each stage reads only what earlier ones stored, and marks its output with a fingerprint of the
-    input files and the year. Run again on the same output folder, the job skips the stages that
-    bear that mark: it resumes after a stop, and starts over if the input has changed.
-    """
+    """Load raw rows, fit, forecast a year, export, reload and write both dashboard tables."""
     outputs = Outputs(spark, output_dir)
-    mark = f"{year}:{files.fingerprint(spark, locate_table(spark, data_dir, 'flight_imports'))}"
+    mark = f"{year}:{table_fingerprint(spark, data_dir, 'flight_imports')}"
     flights = yearly_table(spark, outputs.path("flight_records"))
 
     def load(_: str) -> None:
         imports = read_table(spark, data_dir, "flight_imports")
         ingest_imports(imports, flights, outputs.table("import_quarantine"), mark)
 
-    def fit(path: str) -> None:
-        HybridModel.fit(filter_period(flights.read(), year)).save(spark, path, mark)
+    def fit(name: str) -> None:
+        HybridModel.fit(filter_period(flights.read(), year)).save(spark, outputs.path(name), mark)
 
-    def forecast(path: str) -> None:
+    def forecast(name: str) -> None:
         model = HybridModel.load(spark, outputs.path(MODEL))
-        export_predictions(model.predict(filter_period(flights.read(), year)), path, mark)
+        forecasts = model.predict(filter_period(flights.read(), year))
+        export_predictions(forecasts, outputs.path(name), mark)
 
-    def report_slots(path: str) -> None:
+    def report_slots(name: str) -> None:
         forecasts = read_predictions(spark, outputs.path("forecast_export"))
         report = schedule_delay_report(flights.read(), forecasts, with_forecast_count=True)
-        Table(spark, path).replace(report, mark=mark)
+        outputs.store(name, report, mark)
 
-    def report_airports(path: str) -> None:
-        Table(spark, path).replace(airport_airline_report(flights.read()), mark=mark)
+    def report_airports(name: str) -> None:
+        outputs.store(name, airport_airline_report(flights.read()), mark)
 
-    stages: dict[str, Callable[[str], None]] = {
+    stages = {
         "flight_records": load,
         MODEL: fit,
         "forecast_export": forecast,
         "schedule_delay_report": report_slots,
         "airport_airline_report": report_airports,
     }
-    for name, build in stages.items():
-        if Versions(spark, outputs.path(name)).mark() == mark:
-            log.info("%s is up to date", name)
-        else:
-            log.info("Building %s", name)
-            build(outputs.path(name))
-
-    slots = outputs.table("schedule_delay_report").read()
-    return slots.select(
+    outputs.build(stages, mark)
+    return outputs.read("schedule_delay_report").select(
         *SLOT, "avg_delay_actual", "count_of_flights", "forecast_count", "avg_delay_prediction"
     )
+
+
+def _lateness_by_day_and_airline(predictions: DataFrame, explained: DataFrame) -> DataFrame:
+    effects = list(attributions.ATTRIBUTION_COLUMNS.values())
+    explained = explained.select("flight_id", "log_odds", "base_value", *effects)
+    groups = predictions.join(explained, "flight_id").groupBy("flight_date", "airline")
+    return groups.agg(
+        F.count("*").alias("flight_count"),
+        F.count_if(F.col(SPLIT) == TRAIN).alias("train_count"),
+        F.sum(IS_LATE).alias("late_count"),
+        F.sum("pred").alias("predicted_late_count"),
+        F.sum(F.col(IS_LATE) * F.col("pred")).alias("tp"),
+        F.avg("dep_delay_pre").alias("mean_dep_delay_pre"),
+        F.avg("log_odds").alias("mean_log_odds"),
+        F.max("base_value").alias("base_value"),
+        *[F.avg(name).alias(name) for name in effects],
+    )
+
+
+def links_to_late_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = BASE_YEAR,
+    links: str | None = None,
+) -> DataFrame:
+    """Store links, fit one classifier, and write its predictions, scores and explanations.
+
+    ``links`` is the path of a link table that is already stored. The result sums up the written
+    tables by date and airline.
+    """
+    outputs = Outputs(spark, output_dir)
+    source = links or locate_table(spark, data_dir, "flight_records")
+    mark = f"{year}:{files.fingerprint(spark, str(source))}"
+    classifier = cache(lambda: load_model(spark, outputs.path(LATE_CLASSIFIER)))
+
+    def link(name: str) -> None:
+        outputs.store(name, links_of_year(read_flights(spark, data_dir), year), mark)
+
+    def select(name: str) -> None:
+        rows = modelling_set(spark, data_dir, year, links=links or outputs.path(LINK_TABLE))
+        outputs.store(name, labelled_and_split(rows), mark)
+
+    def fit(name: str) -> None:
+        model = boosting.fit_late_classifier(rows_of(outputs.read("modelling_rows"), TRAIN))
+        save_model(spark, model, outputs.path(name), mark)
+
+    def predict(name: str) -> None:
+        rows = outputs.read("modelling_rows")
+        scored = boosting.attach_predictions(rows, classifier())
+        write_scored(scored, outputs.table(name), rows.count(), mark=mark)
+
+    def explain(rows: DataFrame) -> DataFrame:
+        return attributions.classifier_attributions(classifier(), rows)
+
+    def derive(table: str, transform: Transform) -> Callable[[str], DataFrame]:
+        return lambda name: outputs.store(name, transform(outputs.read(table)), mark)
+
+    stages = {
+        **({} if links else {LINK_TABLE: link}),
+        "modelling_rows": select,
+        LATE_CLASSIFIER: fit,
+        "late_predictions": predict,
+        "late_evaluation": derive("late_predictions", boosting.classifier_evaluation),
+        "daily_late_rate": derive("late_predictions", boosting.daily_predicted_late_rate),
+        "late_attributions": derive("modelling_rows", explain),
+        "attribution_maxima": derive("late_attributions", attributions.shap_max_abs),
+        "attribution_distribution": derive("late_attributions", attributions.shap_distribution),
+    }
+    outputs.build(stages, mark)
+    return _lateness_by_day_and_airline(*map(outputs.read, ["late_predictions", "late_attributions"]))

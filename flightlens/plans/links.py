@@ -2,21 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.operators import chains, linking
+from flightlens.operators import chains, connections, linking
 from flightlens.operators.selection import filter_period
 from flightlens.operators.timeline import departing_in
 from flightlens.plans import BASE_YEAR
 from flightlens.plans.outputs import Outputs
 from flightlens.sources.datasets import read_flights
 
+LINK_TABLE = "linked_flights"
+
+
+def links_of_year(flights: DataFrame, year: int) -> DataFrame:
+    """The rows of the stored link table."""
+    names = {name: f"flight_{name}" for name in ("departure_time", "departure_time_pre")}
+    return linking.traffic_links(departing_in(flights, year)).withColumnsRenamed(names)
+
 
 def linked_flights_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = BASE_YEAR
 ) -> DataFrame:
     """Store each of a year's legs beside its aircraft's previous flight, both with traffic."""
-    linked = linking.traffic_links(departing_in(read_flights(spark, data_dir), year))
-    names = {name: f"flight_{name}" for name in ("departure_time", "departure_time_pre")}
-    return Outputs(spark, output_dir).store("linked_flights", linked.withColumnsRenamed(names))
+    linked = links_of_year(read_flights(spark, data_dir), year)
+    return Outputs(spark, output_dir).store(LINK_TABLE, linked, mark=year)
 
 
 def link_previous_arrival(spark: SparkSession, data_dir: str, year: int = BASE_YEAR) -> DataFrame:
@@ -47,3 +54,8 @@ def delay_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
 def cascade_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which airports export delay to which others."""
     return chains.cascade_sources(chains.delay_cascades(read_flights(spark, data_dir)))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by airport, airline and layover how often delays broke a connection."""
+    return connections.missed_connections(read_flights(spark, data_dir))

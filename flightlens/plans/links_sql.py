@@ -95,3 +95,29 @@ SELECT root_origin AS source_airport, origin AS affected_airport,
        sum(dep_delay) / sum(sum(dep_delay)) OVER (PARTITION BY root_origin) AS source_share
 FROM cascades WHERE flight_id <> root_flight_id GROUP BY root_origin, origin
 """
+
+MISSED_CONNECTIONS = f"""
+WITH {DEPARTURES}, {linked("departures")},
+inbound AS (
+    SELECT flight_id, airline, dest, arr_delay_minutes, min(shown) AS arrival_time
+    FROM (
+        SELECT *, flight_date + to_days(shift) + to_hours(crs_arr_time // 100)
+                  + to_minutes(crs_arr_time % 100) AS shown
+        FROM (FROM legs WHERE crs_arr_time BETWEEN 0 AND 2400 AND crs_arr_time % 100 < 60),
+             (VALUES (-2), (-1), (0), (1)) AS shifts(shift)
+    )
+    WHERE shown >= departure_time - INTERVAL 120 MINUTE
+    GROUP BY ALL
+),
+connections AS (
+    SELECT i.dest AS airport, i.airline,
+           date_diff('minute', i.arrival_time, o.departure_time) AS layover,
+           layover + o.dep_delay - i.arr_delay_minutes < 30 AS missed
+    FROM inbound i JOIN legs o
+      ON o.airline = i.airline AND o.origin = i.dest AND o.flight_id <> i.flight_id
+)
+SELECT airport, airline, (layover // 30 * 30)::INT AS layover_band, count(*) AS connection_count,
+       count(*) FILTER (missed) AS missed_count, missed_count / connection_count AS missed_share
+FROM connections WHERE layover BETWEEN 30 AND 239 AND missed IS NOT NULL
+GROUP BY airport, airline, layover_band
+"""

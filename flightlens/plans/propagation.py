@@ -30,7 +30,7 @@ def fit_markov_model(
 ) -> DataFrame:
     """Fit the propagation model on a year and store it, one row per state."""
     model = fit_markov(filter_period(read_flights(spark, data_dir), year))
-    return model.save(spark, Outputs(spark, output_dir).path("markov_model")).read()
+    return model.save(spark, Outputs(spark, output_dir).path("markov_model"), year).read()
 
 
 def frozen_markov_forecast(

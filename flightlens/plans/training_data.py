@@ -1,4 +1,7 @@
-"""The rows and features that the models learn from."""
+"""The rows and features that the models learn from.
+
+Jobs with a parameter ``links`` take the path of a stored link table in place of linking again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +9,7 @@ from pyspark.sql import functions as F
 from flightlens.models.boosting import IS_LATE, with_late_label
 from flightlens.models.features import ARRIVAL_FEATURES, assemble_features, encode_categoricals
 from flightlens.operators import linking
+from flightlens.operators.drift import input_drift
 from flightlens.operators.sampling import SPLIT, exact_split, random_split, stratified_sample
 from flightlens.operators.selection import (
     drop_incomplete,
@@ -15,27 +19,45 @@ from flightlens.operators.selection import (
 )
 from flightlens.operators.timeline import departing_in
 from flightlens.plans import BASE_YEAR
+from flightlens.plans.outputs import made_for_year
 from flightlens.sources.datasets import read_flights
 from flightlens.sources.scratch import materialize
+from flightlens.sources.tables import Table
 
 
-def _traffic_links(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+def _traffic_links(spark: SparkSession, data_dir: str, year: int, links: str | None) -> DataFrame:
+    if links:
+        return Table(spark, made_for_year(spark, links, year)).read()
     details = ["airline", "origin", "dep_delay", "distance_miles", "flight_month", "day_of_week"]
     return linking.traffic_links(departing_in(read_flights(spark, data_dir), year), details)
 
 
 def modelling_set(
-    spark: SparkSession, data_dir: str, year: int = BASE_YEAR, min_rows: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    year: int = BASE_YEAR,
+    min_rows: int = 30,
+    links: str | None = None,
 ) -> DataFrame:
     """Select the linked legs for the boosted models, without thinly flown airline-airport pairs."""
-    return linking.modelling_set(_traffic_links(spark, data_dir, year), min_rows)
+    return linking.modelling_set(_traffic_links(spark, data_dir, year, links), min_rows)
+
+
+def labelled_and_split(modelling_rows: DataFrame) -> DataFrame:
+    """Modelling rows with ``is_late`` and their side of the exact split, computed once."""
+    return exact_split(with_late_label(materialize(modelling_rows)))
 
 
 def stratified_origin_sample(
-    spark: SparkSession, data_dir: str, year: int = BASE_YEAR, fraction: float = 0.1, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    year: int = BASE_YEAR,
+    fraction: float = 0.1,
+    seed: int = 42,
+    links: str | None = None,
 ) -> DataFrame:
     """Draw just under a fraction of each airport's linked legs, the same on every run."""
-    usable = require_delays(_traffic_links(spark, data_dir, year), "dep_delay_pre").select(
+    usable = require_delays(_traffic_links(spark, data_dir, year, links), "dep_delay_pre").select(
         "flight_id",
         "dep_delay_pre",
         "airline",
@@ -57,9 +79,11 @@ def holdout_split(spark: SparkSession, data_dir: str, year: int = BASE_YEAR) ->
     return split.select("flight_id", SPLIT, is_complete().alias("is_complete"))
 
 
-def exact_size_split(spark: SparkSession, data_dir: str, year: int = BASE_YEAR) -> DataFrame:
+def exact_size_split(
+    spark: SparkSession, data_dir: str, year: int = BASE_YEAR, links: str | None = None
+) -> DataFrame:
     """Show which modelling rows train the boosted models (exactly 70%) and which test them."""
-    split = exact_split(with_late_label(modelling_set(spark, data_dir, year)))
+    split = labelled_and_split(modelling_set(spark, data_dir, year, links=links))
     return split.select("flight_id", "airline", "flight_month", IS_LATE, SPLIT)
 
 
@@ -74,3 +98,9 @@ def forest_feature_table(spark: SparkSession, data_dir: str, year: int = BASE_YE
         F.col("arr_time_blk_index").alias("arr_block_index"),
         assemble_features(ARRIVAL_FEATURES),
     )
+
+
+def forest_input_drift(spark: SparkSession, data_dir: str, year: int = BASE_YEAR) -> DataFrame:
+    """Measure for each year how far every input of the forests has moved from the training year."""
+    cases = drop_incomplete(read_flights(spark, data_dir))
+    return input_drift(cases, ARRIVAL_FEATURES.numeric, ARRIVAL_FEATURES.categorical, year)

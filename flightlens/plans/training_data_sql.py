@@ -1,5 +1,6 @@
 """The training tables that involve no random draw, in DuckDB SQL."""
 
+from flightlens.models.features import ARRIVAL_FEATURES
 from flightlens.plans.common_sql import COMPLETE, FLIGHTS
 from flightlens.plans.links_sql import LINKED_FLIGHTS
 
@@ -36,3 +37,40 @@ SELECT flight_id, network_index, dep_block_index, arr_block_index,
         network_index, dep_block_index, arr_block_index]::DOUBLE[] AS features
 FROM encoded
 """
+
+
+def _drift_of(feature: str, drift: str, outside: str) -> str:
+    return f"""
+    SELECT flight_year, '{feature}' AS feature_name, sum(own)::BIGINT AS flight_count,
+           sum(base)::BIGINT AS baseline_count, if(sum(base) > 0, {drift}, NULL) AS drift,
+           if(sum(base) > 0, sum(if({outside}, own, 0)), NULL)::BIGINT AS outside_count
+    FROM (
+        SELECT *, sum(gap) OVER (PARTITION BY flight_year ORDER BY value) AS gap_up_to
+        FROM (
+            SELECT *, own / sum(own) OVER year - base / sum(base) OVER year AS gap,
+                   min(value) FILTER (base > 0) OVER () AS low,
+                   max(value) FILTER (base > 0) OVER () AS high
+            FROM (
+                SELECT years.flight_year, {feature} AS value,
+                       count(*) FILTER (cases.flight_year = years.flight_year) AS own,
+                       count(*) FILTER (cases.flight_year = 2018) AS base
+                FROM cases, (SELECT DISTINCT flight_year FROM cases) years GROUP BY ALL
+            )
+            WINDOW year AS (PARTITION BY flight_year)
+        )
+    )
+    GROUP BY flight_year"""
+
+
+_DRIFTS = [
+    *[
+        _drift_of(name, "max(abs(gap_up_to))", "value NOT BETWEEN low AND high")
+        for name in ARRIVAL_FEATURES.numeric
+    ],
+    *[_drift_of(name, "sum(abs(gap)) / 2", "base = 0") for name in ARRIVAL_FEATURES.categorical],
+]
+
+INPUT_DRIFT = f"""
+WITH {FLIGHTS}, cases AS MATERIALIZED (FROM flights WHERE {COMPLETE})
+{" UNION ALL ".join(_DRIFTS)}
+"""

@@ -48,8 +48,10 @@ STATEMENTS = {
     links.aircraft_rotations: links_sql.AIRCRAFT_ROTATIONS,
     links.delay_cascades: links_sql.DELAY_CASCADES,
     links.cascade_sources: links_sql.CASCADE_SOURCES,
+    links.missed_connections: links_sql.MISSED_CONNECTIONS,
     training_data.modelling_set: training_data_sql.MODELLING_SET,
     training_data.forest_feature_table: training_data_sql.FOREST_FEATURES,
+    training_data.forest_input_drift: training_data_sql.INPUT_DRIFT,
     propagation.transition_matrix: propagation_sql.TRANSITION_MATRIX,
     propagation.state_mean_delay: propagation_sql.STATE_MEAN_DELAY,
     propagation.fit_markov_model: propagation_sql.MARKOV_MODEL,

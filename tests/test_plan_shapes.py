@@ -5,10 +5,19 @@ import re
 import pytest
 
 from flightlens.concurrency import spread
-from flightlens.operators import airports, timetable
-from flightlens.plans import congestion, dashboard, delay_statistics, links, propagation
+from flightlens.operators import airports, quality, skew, timetable
+from flightlens.plans import (
+    congestion,
+    dashboard,
+    delay_statistics,
+    hybrid,
+    inspection,
+    inspection_sql,
+    links,
+    propagation,
+)
 from flightlens.sources.datasets import read_flights, read_forecasts
-from tests.helpers import plan_of
+from tests.helpers import assert_same_rows, plan_of, sql
 
 
 def shuffles(rows) -> int:
@@ -55,6 +64,39 @@ def test_windows_over_flights_are_bounded_by_time_blocks(spark, small_data, job)
     assert not re.search("EvalPython|NestedLoop|Cartesian", plan)
 
 
+def jobs_that_scan_flights(spark, action) -> int:
+    """How many of the statements that an action runs read the flight table, other than cached."""
+    store, listeners = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def plans() -> dict[int, str]:
+        listeners.waitUntilEmpty()
+        recent = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        entries = (recent.apply(index) for index in range(recent.size()))
+        return {entry.executionId(): entry.physicalPlanDescription() for entry in entries}
+
+    last = max(plans(), default=-1)
+    action()
+    new = [plan for number, plan in plans().items() if number > last]
+    return sum("flight_records" in plan and "InMemoryRelation" not in plan for plan in new)
+
+
+@pytest.mark.parametrize(
+    ("job", "most"),
+    [(links.linked_flights_table, 2), (inspection.validate_flights, 1), (hybrid.hybrid_backtest, 7)],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_jobs_go_back_to_the_flights_only_a_few_times(spark, small_data, job, most):
+    assert 0 < jobs_that_scan_flights(spark, lambda: job(spark, small_data).collect()) <= most
+
+
+def test_a_large_lookup_of_repeats_is_joined_with_salt(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+    assert "_salt" in plan_of(quality.with_broken_rules(read_flights(spark, awkward_data)))
+    found = inspection.validate_flights(spark, awkward_data)
+    assert_same_rows(found, sql(awkward_data, inspection_sql.BROKEN_RULES))
+
+
 def test_only_narrow_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert shuffles(spread(spark.range(100, numPartitions=2), "id")) == 1

@@ -35,9 +35,13 @@ STEM_BYTES = (4, 5, 6, 7)
 
 # A cue must be this significant in a likelihood-ratio test, and must raise the odds of a text being
 # toxic by this factor.
-MIN_SIGNIFICANCE = 10.0
+MIN_SIGNIFICANCE = 3.84
 MIN_ODDS_RATIO = 4.0
 
+# Below this significance a cue may be chance. Its weight is held back, so that it can order
+# doubtful texts but hardly condemn one.
+SURE_SIGNIFICANCE = 16.0
+
 # A cue counts in full in a text of the first length, and no more in any below the second.
 _USUAL_WORDS, _FEW_WORDS = 250, 50
 
@@ -94,17 +98,19 @@ class ToxicityModel:
 
 def minimise_risk(
     features: tuple[np.ndarray, np.ndarray, np.ndarray],
-    n_cues: int,
+    significance: np.ndarray,
     toxic: np.ndarray,
     unlabelled: np.ndarray,
     prior: float,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias with the least non-negative risk under the sigmoid loss, by Adam.
 
-    ``toxic`` and ``unlabelled`` mark each row's samples. Weights stay at or above zero, so adding
-    harmless words cannot cancel a cue.
+    ``toxic`` and ``unlabelled`` mark each row's samples, and ``significance`` is that of each cue.
+    Weights stay at or above zero, so no word can cancel a cue.
     """
     rows, columns, values = features
+    n_cues = len(significance)
+    decay = _WEIGHT_DECAY / toxic.sum() * np.maximum(SURE_SIGNIFICANCE / significance, 1) ** 4
     as_toxic = prior * toxic / toxic.sum()
     as_clean = unlabelled / unlabelled.sum() - as_toxic
     parameters = np.append(np.zeros(n_cues), np.log(prior / (1 - prior)))
@@ -115,7 +121,7 @@ def minimise_risk(
         overfitted = as_clean @ scores < 0
         slopes = scores * (1 - scores) * (-as_clean if overfitted else as_clean - as_toxic)
         by_cue = np.bincount(columns, values * slopes[rows], n_cues)
-        gradient = np.append(by_cue + _WEIGHT_DECAY / toxic.sum() * weights, slopes.sum())
+        gradient = np.append(by_cue + decay * weights, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         size = np.sqrt(square / (1 - 0.999**step)) + 1e-9
         parameters -= _LEARNING_RATE * mean / (1 - 0.9**step) / size
@@ -139,7 +145,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": terms.dictionary, **counts})
 
 
-def _choose_cues(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float) -> np.ndarray:
+def _choose_cues(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float) -> pa.Table:
     """The terms that are most clearly more common in toxic texts than in the unlabelled."""
     toxic, anywhere = F.col("toxic"), F.col("anywhere")
 
@@ -148,16 +154,17 @@ def _choose_cues(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: floa
 
     significance = 2 * n_toxic * (divergence(toxic, anywhere) + divergence(1 - toxic, 1 - anywhere))
     clean = (anywhere - prior * toxic) / (1 - prior)
-    chosen = (
+    return (
         sample.mapInArrow(_count_terms, "term long, toxic long, unlabelled long")
         .groupBy("term")
         .agg((F.sum("toxic") / n_toxic).alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
         .withColumn("anywhere", F.greatest(F.col("unlabelled") / n_unlabelled, prior * toxic))
         .where((toxic > MIN_ODDS_RATIO * clean) & (significance >= MIN_SIGNIFICANCE))
-        .orderBy(significance.desc(), "term")
+        .select("term", significance.alias("significance"))
+        .orderBy(F.desc("significance"), "term")
         .limit(MAX_CUES)
+        .toArrow()
     )
-    return np.array([row.term for row in chosen.collect()], np.int64)
 
 
 def _sample_ids(rows: DataFrame, size: int, seed: int) -> DataFrame:
@@ -198,7 +205,8 @@ def fit_toxicity(
     n_toxic, n_unlabelled = sample.agg(F.count_if("toxic"), F.count_if("unlabelled")).first()
     if not (n_toxic and n_unlabelled and prior):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-    cues = _choose_cues(sample, n_toxic, n_unlabelled, prior)
+    chosen = _choose_cues(sample, n_toxic, n_unlabelled, prior)
+    cues, significance = (column.to_numpy() for column in chosen.columns)
 
     def describe(texts: pa.Array) -> pa.Array:
         rows, columns, values = _features(texts, cues)
@@ -209,9 +217,10 @@ def fit_toxicity(
     described = sample.withColumn("text", text_function(describe, _FEATURES_TYPE)("text"))
     table = described.toArrow().sort_by("doc_id")
     lists = table["text"].combine_chunks()
-    features = [part.to_numpy() for part in (lists.value_parent_indices(), *lists.flatten().flatten())]
+    parts = [lists.value_parent_indices(), *lists.flatten().flatten()]
+    features = tuple(part.to_numpy() for part in parts)
     toxic, unlabelled = table["toxic"].to_numpy(), table["unlabelled"].to_numpy()
-    return ToxicityModel(cues, *minimise_risk(features, len(cues), toxic, unlabelled, prior))
+    return ToxicityModel(cues, *minimise_risk(features, significance, toxic, unlabelled, prior))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:

@@ -49,9 +49,9 @@ def test_prior_keeps_unlabelled_positives_from_counting_as_clean():
     rows = np.arange(1000)
     features = rows[:300], np.zeros(300, int), np.ones(300)
     toxic, unlabelled = rows < 30, rows >= 0
-    (weight,), bias = minimise_risk(features, 1, toxic, unlabelled, prior=0.3)
+    (weight,), bias = minimise_risk(features, np.array([50]), toxic, unlabelled, prior=0.3)
     assert bias < -2 and weight + bias > 2
-    (weight,), bias = minimise_risk(features, 1, toxic, unlabelled, prior=0.03)
+    (weight,), bias = minimise_risk(features, np.array([50]), toxic, unlabelled, prior=0.03)
     assert weight + bias < 0
 
 

@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
 from typing import get_args, get_origin
@@ -57,11 +57,11 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a command for each job."""
-    parser = argparse.ArgumentParser("flightlens", description="Airline delay analytics on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with a command for each of some jobs, by default those of ``find_jobs``."""
+    parser = argparse.ArgumentParser("flightlens", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         text = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=text.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
@@ -71,9 +71,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, and save its result as Parquet or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("flightlens").setLevel(logging.INFO)

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over a data folder, each with a report of one row per input item."""
+"""The corpus operators as jobs over the tables of a data folder."""
 
 from collections.abc import Sequence
 from itertools import cycle
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm import secret_scan, toxicity, warc
-from flightlens.llm.chat_trees import build_chat_trees, unfold_chat_trees
+from flightlens.llm.chat_trees import MAX_TOKENS, build_chat_trees, unfold_chat_trees
 from flightlens.llm.decontamination import find_benchmark_passages
 from flightlens.llm.embedding_duplicates import embedding_classes
 from flightlens.llm.mixing import Mixer, Source
@@ -89,6 +89,14 @@ def audit_chat_format(turns: DataFrame, tokenizer_dir: str | None = None) -> Dat
     )
 
 
+def chat_examples(
+    spark: SparkSession, data_dir: str, max_tokens: int = MAX_TOKENS, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Turn conversations into tokenized training examples that hold shared turns only once."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return build_chat_trees(turns, tokenizer_path(CHAT_VOCABULARY, tokenizer_dir), max_tokens)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where each document holds credentials or random-looking keys."""
 

@@ -50,18 +50,25 @@ def _cells_column(hashing: LatticeHash, threshold: float) -> Column:
     return F.arrow_udf(cells, "array<long>")("embedding")
 
 
-def _first_meetings(cells: np.ndarray, table: int, residents, visitors) -> tuple[np.ndarray, ...]:
-    """The pairs that met in no earlier table; of two ways to meet in this one, only one counts."""
+def _first_meetings(
+    cells: np.ndarray, table: int, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """Which pairs met in no earlier table. Of two ways to meet in this one, only one counts."""
 
     def visits(guests: np.ndarray, hosts: np.ndarray, table: int) -> np.ndarray:
-        return (cells[guests, table] == cells[hosts, table, :1]).any(axis=1)
+        visited = np.ascontiguousarray(cells[guests, table].T)
+        return (visited[:, :, None] == cells[hosts, table, 0]).any(axis=0)
 
+    first = (rows[:, None] < columns) | ~visits(rows, columns, table)
     for earlier in range(table):
-        if len(residents):
-            new = ~(visits(visitors, residents, earlier) | visits(residents, visitors, earlier))
-            residents, visitors = residents[new], visitors[new]
-    once = (residents < visitors) | ~visits(residents, visitors, table)
-    return residents[once], visitors[once]
+        if first.any():
+            first &= ~(visits(rows, columns, earlier) | visits(columns, rows, earlier).T)
+    return first
+
+
+def _cosines(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    a, b = _rescaled(left), _rescaled(right)
+    return a @ b.T / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
 
 
 def _compare(
@@ -75,17 +82,15 @@ def _compare(
         cells = as_matrix(batch["cells"]).reshape(-1, hashing.tables, hashing.probes)
         n_links, partner = np.zeros(len(batch), np.int64), np.arange(len(batch))
         for a, b in pairwise(run_bounds(tiles, spaces, tables)):
-            vectors = _rescaled(batch["embedding"][a:b])
-            norms = np.linalg.norm(vectors, axis=1)
-            rows, columns = np.flatnonzero(as_row[a:b]), np.flatnonzero(as_column[a:b])
-            cosines = vectors[rows] @ vectors[columns].T / np.outer(norms[rows], norms[columns])
-            row, column = np.nonzero(cosines >= threshold)
-            left, right = _first_meetings(cells, tables[a], a + rows[row], a + columns[column])
-            if len(left):
-                np.add.at(n_links, left, copies[right])
-                np.add.at(n_links, right, copies[left])
-                linked, roots = smallest_linked(left, right)
-                partner[linked] = roots
+            rows, columns = a + np.flatnonzero(as_row[a:b]), a + np.flatnonzero(as_column[a:b])
+            linked = _first_meetings(cells, tables[a], rows, columns)
+            if linked.any():
+                linked &= _cosines(*map(batch["embedding"].take, (rows, columns))) >= threshold
+                n_links[rows] += linked @ copies[columns]
+                n_links[columns] += copies[rows] @ linked
+                row, column = np.nonzero(linked)
+                members, roots = smallest_linked(rows[row], columns[column])
+                partner[members] = roots
         found = batch.select(_IDENTITY).append_column("partner", batch["vec_id"].take(partner))
         yield found.append_column("n_links", pa.array(n_links)).filter(n_links > 0)
 
@@ -110,7 +115,8 @@ def _links(
         F.ceil(F.col("residents") / block_vectors).alias("row_blocks"),
         F.ceil(F.col("members") / block_vectors).alias("column_blocks"),
     )
-    meetings = join_salted(visits, blocks, ["cell"], "inner", hot_groups(shared, ["cell"]), "vec_id")
+    hot = hot_groups(shared, ["cell"])
+    meetings = join_salted(visits, blocks, ["cell"], "inner", hot, "vec_id")
     members = meetings.join(distinct.drop("fingerprint"), _IDENTITY)
     result_type = "vec_id long, variant int, partner long, n_links long"
     return materialize(

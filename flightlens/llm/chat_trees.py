@@ -112,7 +112,9 @@ def _tokenizer(rows: DataFrame, path: str) -> PerWorker[ChatTokenizer]:
     return PerWorker(rows.sparkSession, ChatTokenizer, chat_template.read_vocabulary(path))
 
 
-def build_chat_trees(turns: DataFrame, vocabulary_path: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
+def build_chat_trees(
+    turns: DataFrame, vocabulary_path: str, max_tokens: int = MAX_TOKENS
+) -> DataFrame:
     """One training example for each tree of conversations that open alike.
 
     ``turns`` has a row per ``conv_id`` and ``turn``, with a ``role`` and ``text``. In the result,

@@ -171,7 +171,9 @@ def find_benchmark_passages(
     return matched.withColumns(_findings(F.col(name))).drop(name)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+) -> DataFrame:
     """The rows that ``find_benchmark_passages`` does not call contaminated, unchanged."""
     name = unused_name(docs, "matches")
     matched = _with_matches(docs, benchmark, name, window, SHARD_BYTES, BENCHMARK_PART_BYTES)

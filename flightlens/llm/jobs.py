@@ -30,7 +30,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def weights_in_turn(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS) -> dict[Source, float]:
+def weights_in_turn(
+    docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS
+) -> dict[Source, float]:
     """Deal ``weights`` to the sources again and again, in order of code point with null last."""
     sources = [row.source for row in docs.select("source").distinct().collect()]
     return dict(zip(sorted(sources, key=lambda name: (name is None, name)), cycle(weights)))
@@ -90,7 +92,10 @@ def audit_chat_format(turns: DataFrame, tokenizer_dir: str | None = None) -> Dat
 
 
 def chat_examples(
-    spark: SparkSession, data_dir: str, max_tokens: int = MAX_TOKENS, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    max_tokens: int = MAX_TOKENS,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Turn conversations into tokenized training examples that hold shared turns only once."""
     turns = read_corpus_table(spark, data_dir, "conversations")

@@ -89,7 +89,9 @@ class Mixer:
     length_power: float = 1.0
     seed: int = 0
 
-    def mix(self, docs: DataFrame, weights: Mapping[Source, float], size: str = "size") -> DataFrame:
+    def mix(
+        self, docs: DataFrame, weights: Mapping[Source, float], size: str = "size"
+    ) -> DataFrame:
         """Add each row's ``source_size``, its source's ``target``, its ``rate`` and ``copies``.
 
         The column ``size`` holds a document's tokens; null and negative count as 0. A source misses
@@ -181,7 +183,8 @@ class Mixer:
                 logger.info("Balanced %d sources in %d Newton steps", len(plans), step)
                 return
             sums = _with_plans(histogram, unsolved).groupBy("source")
-            for source, total, hessian in sums.agg(_exact_sum(taken), _exact_sum(curvature)).collect():
+            sums = sums.agg(_exact_sum(taken), _exact_sum(curvature))
+            for source, total, hessian in sums.collect():
                 plans[source].newton_step(total - plans[source].target, hessian)
         logger.warning("The rates of %d sources are not yet within the tolerance", len(unsolved))
 

@@ -87,7 +87,8 @@ def _confirmed_links(cases: DataFrame, texts: DataFrame, similarity: Similarity)
     """Links between the ``component``s of the documents in each ``case``."""
     members = cases.join(texts, "doc_id").select("case", "component", "text")
     grouped = members.repartition("case").sortWithinPartitions("case", "component")
-    return materialize(grouped.mapInArrow(partial(_confirm, similarity), "node long, component long"))
+    links = grouped.mapInArrow(partial(_confirm, similarity), "node long, component long")
+    return materialize(links)
 
 
 def _plausible_pairs(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -105,7 +106,9 @@ def _plausible_pairs(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[
         yield pairs[:, similarity.plausible(sizes, odd, *pairs)]
 
 
-def _open_cases(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_cases(
+    similarity: Similarity, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A case for each part of a tile that plausible pairs connect, named after its documents."""
     for batch in whole_groups(batches, "tile"):
         stars = [smallest_linked(*pairs) for pairs in _plausible_pairs(similarity, batch)]

@@ -122,7 +122,7 @@ class Similarity:
 
     def plausible(self, sizes: np.ndarray, odd: np.ndarray, left, right) -> np.ndarray:
         """The positions of the pairs that neither their sets' sizes nor their sketches rule out."""
-        smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
+        smaller, larger = (pick(sizes[left], sizes[right]) for pick in (np.minimum, np.maximum))
         fitting = np.flatnonzero(self.holds(smaller, larger))
         distance = sketch_distance(odd[left[fitting]], odd[right[fitting]])
         return fitting[distance <= self.max_distance]

@@ -55,7 +55,8 @@ def state_maps(
         passes.append((at, slot, target, counts))
         at, slot = at[is_new] + 1, target[is_new]
         filled[at] += 1
-        entries = np.pad(entries, ((0, 0), (0, filled.max() - entries.shape[1])), constant_values=-1)
+        more_slots = filled.max() - entries.shape[1]
+        entries = np.pad(entries, ((0, 0), (0, more_slots)), constant_values=-1)
         entries[at, slot] = exits[is_new]
         at, slot = at[at < len(chunks)], slot[at < len(chunks)]
     targets, tokens = np.zeros((2, len(chunks), entries.shape[1]), np.int64)

@@ -42,11 +42,12 @@ _HEAD_NAMES = [column.split()[0] for column in _HEAD.split(",")]
 
 def _page_members(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -> Iterator[bytes]:
     is_revisit = page["payload"] is None
+    url = re.sub(r"[\x00-\x20]", lambda match: quote(match[0]), page["url"] or "")
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": f"<{UUID(page['capture'], version=3).urn}>",
         "WARC-Date": date,
-        "WARC-Target-URI": re.sub(r"[\x00-\x20]", lambda m: quote(m[0]), page["url"] or "about:blank"),
+        "WARC-Target-URI": url or "about:blank",
         "WARC-Payload-Digest": wire.digest_label(page["digest"]),
         "WARC-Page-ID": page["page_id"],
         "Content-Type": "application/http; msgtype=response",
@@ -210,7 +211,8 @@ def _reassemble(segments: DataFrame, keep_payload: bool) -> DataFrame:
     )
     result_type = f"{_RECORD}, copies long"
     return (
-        gathered.select("record_id", "head.*", "copies", blocks.alias("blocks"), problem.alias("problem"))
+        gathered.withColumns({"blocks": blocks, "problem": problem})
+        .select("record_id", "head.*", "copies", "blocks", "problem")
         .mapInArrow(partial(_join_segments, arrow_schema(result_type), keep_payload), result_type)
         .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
         .drop("copies")
@@ -220,10 +222,10 @@ def _reassemble(segments: DataFrame, keep_payload: bool) -> DataFrame:
 def read_warc(spark: SparkSession, path: str, keep_payload: bool = True) -> DataFrame:
     """One row per record of the .warc.gz and .warc files at ``path``, with segments rejoined.
 
-    Segments may lie in any files, in any order, and may repeat; only they are shuffled. A response's
-    ``payload`` is freed of its HTTP head and chunked framing, and measured by ``payload_bytes`` and
-    ``payload_digest`` (hex SHA-1). Without ``keep_payload`` only these two are filled. A revisit has
-    none of the three, but names a ``record_id`` in ``refers_to``.
+    Segments may lie in any files, in any order, and may repeat; only they are shuffled. The
+    ``payload`` of a response is freed of its HTTP head and chunked framing, and measured by
+    ``payload_bytes`` and ``payload_digest`` (hex SHA-1). Without ``keep_payload`` only these two
+    are filled. A revisit has none of the three, but names a ``record_id`` in ``refers_to``.
 
     No record is dropped: one that is damaged says so in ``problem``, and one that was written twice
     is returned twice. Absent headers are null, and a folder without records gives an empty table.

@@ -66,7 +66,7 @@ def stated_sha1(label: str) -> str | None:
 
 
 def segments(headers: dict[str, str], block: bytes, limit: int) -> Iterator[tuple[dict, bytes]]:
-    """A record as it is, or if its block exceeds ``limit``, as a first segment and continuations."""
+    """A record as it is, or with a block above ``limit`` as a first segment and continuations."""
     if len(block) <= limit:
         yield headers, block
         return

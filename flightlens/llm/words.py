@@ -91,4 +91,5 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
 
 def word_count(text: Column | str) -> Column:
     """The number of words between ASCII white space; 0 for null."""
-    return text_function(lambda texts: pa.array(split_words(texts, WHITE_SPACE).counts), "long")(text)
+    count = text_function(lambda texts: pa.array(split_words(texts, WHITE_SPACE).counts), "long")
+    return count(text)

@@ -27,7 +27,7 @@ def table(spark, conversations: list[list[tuple]]):
     return literal_frame(spark, rows[::-1], TURNS)
 
 
-@given(st.lists(st.sampled_from(["<", "|", "\\", ">", "im_end", "<|im_start|>", "\n"])).map("".join))
+@given(st.lists(st.sampled_from([*"<|\\>\n", "im_end", "<|im_start|>"])).map("".join))
 def test_escaping_is_reversible_and_leaves_no_marker(text):
     escaped = chat_template.escape(text)
     assert "<|" not in escaped and chat_template.unescape(escaped) == text

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,8 +28,10 @@ def test_chains_stars_and_random_links(spark, links_per_task):
 
 def test_each_row_meets_each_member_in_one_small_tile(spark):
     blocks = {"row_blocks": F.lit(3).cast("long"), "column_blocks": F.lit(8).cast("long")}
-    members = spark.range(200).withColumns({"group": F.lit(7), "is_row": F.col("id") < 60, **blocks})
+    members = spark.range(200).selectExpr("id", "7 AS group", "id < 60 AS is_row")
+    members = members.withColumns(blocks)
     rows = deal_into_tiles(members, "group", "id").collect()
-    meetings = [(a.id, b.id) for a in rows if a.as_row for b in rows if b.as_column and a.tile == b.tile]
+    sides = [row for row in rows if row.as_row], [row for row in rows if row.as_column]
+    meetings = [(a.id, b.id) for a, b in product(*sides) if a.tile == b.tile]
     assert sorted(meetings) == [(row, member) for row in range(60) for member in range(200)]
     assert max(Counter(row.tile for row in rows).values()) < 80

@@ -36,7 +36,8 @@ def brute_force(texts: dict, items: list[tuple]) -> dict:
             for window in {found[start : start + length] for length in lengths} & windows.keys():
                 hit.update(range(start, start + len(window)))
                 ids |= windows[window]
-        results[doc_id] = len(found), len(hit), sorted(ids), bool(hit) and 20 * len(hit) >= len(found)
+        contaminated = bool(hit) and 20 * len(hit) >= len(found)
+        results[doc_id] = len(found), len(hit), sorted(ids), contaminated
     return results
 
 
@@ -44,7 +45,8 @@ def brute_force(texts: dict, items: list[tuple]) -> dict:
 @given(SYMBOLS, st.lists(st.lists(st.integers(1, 4), min_size=1, max_size=5)), st.integers(1, 20))
 def test_index_finds_what_a_scan_finds(text, phrases, sample_every):
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda i: ended[i:])
+    by_suffix = sorted(range(len(ended)), key=lambda start: ended[start:])
+    assert suffix_array(np.array(ended)).tolist() == by_suffix
     padded = np.array([p + [0] * (5 - len(p)) for p in phrases], np.int32).reshape(-1, 5)
     found = FMIndex(np.array(text, np.int32), 5, sample_every).find(padded)
     assert sorted(zip(*found, strict=True)) == [
@@ -70,7 +72,8 @@ def test_job_matches_brute_force(spark, small_data):
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "part_bytes": 150}])
 def test_odd_texts_and_items(spark, sizes):
     item = words(1, 30)
-    items = [(9, " ".join(item)), (10, " ".join(item[5:18])), (10, "Short ÉTÉ, one"), (3, "la " * 13)]
+    items = [(9, " ".join(item)), (10, " ".join(item[5:18]))]
+    items += [(10, "Short ÉTÉ, one"), (3, "la " * 13)]
     items += [items[0], (4, None), (5, " ... ")]
     texts = [
         *[" ".join(item[:13]) + " " + prose(2, rest) for rest in (247, 248)],
@@ -91,7 +94,8 @@ def test_odd_texts_and_items(spark, sizes):
 def test_spans_are_merged_and_can_be_cut_out(spark):
     benchmark = literal_frame(spark, [(1, "ä b c"), (None, "c d")], ITEMS)
     found = find_benchmark_passages(documents(spark, ["🙂 (ä B, c d) é: c d.", None]), benchmark)
-    assert keyed(found.withColumn("rest", without_spans()), "doc_id", "spans", "item_ids", "rest") == {
+    found = found.withColumn("rest", without_spans())
+    assert keyed(found, "doc_id", "spans", "item_ids", "rest") == {
         0: ([(3, 11, 1, 4), (16, 19, 6, 2)], ["1", None], "🙂 () é: ."),
         1: ([], [], None),
     }

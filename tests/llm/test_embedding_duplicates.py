@@ -73,9 +73,10 @@ def test_crowded_cells_count_each_link_once(spark, monkeypatch):
 
 
 def test_repeated_and_null_ids(spark):
-    rows = [(1, [1.0, 0.0], 0)] * 2 + [(1, [0.0, 1.0], 0), (2, [0.01, 1.0], 0), (None, [1.0, 0.0], 0)]
+    rows = [(vec_id, [1.0, 0.0], 0) for vec_id in (1, 1, None)]
+    rows += [(1, [0.0, 1.0], 0), (2, [0.01, 1.0], 0)]
     found = embedding_classes(literal_frame(spark, rows, SCHEMA)).orderBy(*COLUMNS).collect()
-    assert list(map(tuple, found)) == [(None, 0, None, True), *[(1, 1, 1, True)] * 3, (2, 1, 1, False)]
+    assert found == [(None, 0, None, True), *[(1, 1, 1, True)] * 3, (2, 1, 1, False)]
 
 
 def test_empty_table(spark):

@@ -28,7 +28,8 @@ def test_each_stage_takes_effect_on_odd_rows(spark, medium_data):
 
     labels = helpers.stored(medium_data, "labels", "doc_id", "toxic")
     outcomes = Counter((toxic, doc_id in ids["toxicity"]) for doc_id, toxic in labels)
-    assert outcomes[1, False] > 2 * outcomes[1, True] and outcomes[0, True] > 50 * outcomes[0, False]
+    assert outcomes[1, False] > 2 * outcomes[1, True]
+    assert outcomes[0, True] > 50 * outcomes[0, False]
     assert [ids["toxicity"][i] for i in added] == [1, 2, 1, 1]
     assert [ids["near_duplicates"][i] for i in added] == [0, 1, 1, 1]
     assert [ids["decontamination"][i] for i in added] == [0, 1, 0, 1]

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from itertools import pairwise
 from math import sqrt
+from operator import itemgetter
 from statistics import NormalDist
 
 import pytest
@@ -54,7 +55,8 @@ def test_job_matches_regular_expressions(spark, medium_data):
         spans = by_form(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = Counter(kind for kind, _, _ in spans)
-        expected[doc_id] = (*[counts[k] for k in KINDS], hashlib.sha256(listed.encode()).hexdigest())
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected[doc_id] = (*[counts[kind] for kind in KINDS], digest)
     found = jobs.secret_spans(spark, medium_data)
     assert helpers.keyed(found, *found.columns[:-1]) == expected
     assert not re.search("Python|Arrow|Pandas", plan_of(found))
@@ -82,11 +84,12 @@ def test_odd_texts_and_rows(spark):
 def test_battery_follows_its_definition(spark):
     draw = random.Random(1)
     rows = [
-        (name, "".join(draw.choices(alphabet, k=length)) + alphabet[-2:] + alphabet[0] + alphabet[-1])
+        (name, "".join([*draw.choices(alphabet, k=length), *itemgetter(-2, -1, 0, -1)(alphabet)]))
         for name, (_, alphabet) in ENCODINGS.items()
         for length in (80, 300)
     ]
-    tested = with_randomness(literal_frame(spark, rows, "name string, token string"), F.col("token"))
+    tokens = literal_frame(spark, rows, "name string, token string")
+    tested = with_randomness(tokens, F.col("token"))
     assert not re.search("Python|Arrow|Pandas", plan_of(tested))
     for row in tested.collect():
         assert row.encoding == row.name
@@ -96,7 +99,8 @@ def test_battery_follows_its_definition(spark):
 def test_false_discoveries_are_controlled_per_length(spark):
     # Among many that fail clearly, 0.02 is dismissed too; among others that pass, it is not.
     rows = [(20, p) for p in [1e-30] * 8 + [0.02, 0.2]] + [(70, p) for p in (0.02, 0.3, 0.6, 0.9)]
-    tested = literal_frame(spark, rows, "n int, p_value double").withColumn("encoding", F.lit("hex"))
+    tested = literal_frame(spark, rows, "n int, p_value double")
+    tested = tested.withColumn("encoding", F.lit("hex"))
     passed = with_verdicts(tested, F.col("n"), 0.05).where("looks_random").select("n", "p_value")
     assert sorted(map(tuple, passed.collect())) == rows[9:]
 

@@ -1,7 +1,7 @@
 """The counting transducer, against SentencePiece and against plain BPE."""
 
 import random
-from itertools import pairwise
+from operator import add
 
 import numpy as np
 import pytest
@@ -28,7 +28,7 @@ def library(model_path):
 
 def merged_length(text: str, ranks: dict[str, int]) -> int:
     parts = list(f" {text}".replace(" ", "▁")) if text else []
-    while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+    while pairs := [(ranks[p], i) for i, p in enumerate(map(add, parts, parts[1:])) if p in ranks]:
         at = min(pairs)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return sum(1 if part in ranks else len(part.encode()) for part in parts)
@@ -59,10 +59,12 @@ def test_counts_survive_small_scans_and_recompiling(model_path, library, monkeyp
     monkeypatch.setattr(token_counts, "MAX_STATES", 50)
     ranks, draw = token_counts.read_ranks(model_path), random.Random(0)
     pieces = list(ranks)
-    texts = ["".join(draw.choices(pieces, k=12)).replace("▁", draw.choice(["", " "])) for _ in range(200)]
-    texts += [unit * count for unit in (" ", "a", "-", "ab", "▁") for count in (1, 16, 17, 500, 9001)]
+    joined = ("".join(draw.choices(pieces, k=12)) for _ in range(200))
+    texts = [text.replace("▁", draw.choice(["", " "])) for text in joined]
+    texts += [unit * n for unit in (" ", "a", "-", "ab", "▁") for n in (1, 16, 17, 500, 9001)]
     texts += ["<s>a</s><unk><0x41>", *helpers.ODD_TEXTS]
-    assert TokenCounter(ranks).count(texts).tolist() == [len(library.encode(t or "")) for t in texts]
+    expected = [len(library.encode(text or "")) for text in texts]
+    assert TokenCounter(ranks).count(texts).tolist() == expected
 
 
 def test_job_matches_the_library(spark, small_data, library):

@@ -34,7 +34,8 @@ def test_job_is_accurate_without_reading_held_out_labels(spark, medium_data):
 
 def test_unconfirmed_toxic_texts_are_dropped_and_odd_rows_stay(spark):
     rows = [
-        (i, prose(i, 60, 300) + (f" {INSULTS[i % 3].upper()}!" if i < 200 else "")) for i in range(800)
+        (i, prose(i, 60, 300) + (f" {INSULTS[i % 3].upper()}!" if i < 200 else ""))
+        for i in range(800)
     ]
     rows += [(None, text) for text in helpers.ODD_TEXTS] + [(900, None), rows[0], rows[700]]
     rows += [(901, prose(1, 50_000, 300)), (-1, prose(1, 20_000, 300) + " zilfwits" * 400)]

@@ -20,7 +20,8 @@ PAGES = "page_id long, url string, html string"
 
 
 def segmented(name: str, body: bytes, **extra) -> list[tuple[dict, bytes]]:
-    headers = {"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Date": "", "WARC-Target-URI": ""}
+    headers = {"WARC-Type": "response", "WARC-Record-ID": name}
+    headers |= {"WARC-Date": "2020-01-01T00:00:00Z", "WARC-Target-URI": "https://example.com/"}
     return list(wire.segments(headers | extra, wire.HTTP_HEAD + body, 25))
 
 
@@ -79,7 +80,8 @@ def test_round_trip_with_segments_and_revisits(spark, tmp_path, monkeypatch, bro
 def test_scattered_and_damaged_segments(spark, tmp_path):
     payload = bytes(range(256))
     body = wire.encode_chunked(payload, 30)
-    parts = {name: segmented(name, body) for name in "sound gap headless endless short forked".split()}
+    names = ("sound", "gap", "headless", "endless", "short", "forked")
+    parts = {name: segmented(name, body) for name in names}
     parts["sound"].append(parts["sound"][2])
     del parts["gap"][3], parts["headless"][0], parts["endless"][-1]
     parts["short"][2] = parts["short"][2][0], b"less"

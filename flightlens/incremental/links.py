@@ -36,7 +36,7 @@ class LinkTable(PatchedTable):
         self.replace(with_time_block(linking.delay_links(flights)), mark=mark)
 
     def repair(self, flights: DataFrame, scope: DataFrame, mark: Mark = None) -> None:
-        """Relink an ``affected_scope`` from the current flights, and store the links that differ."""
+        """Relink an ``affected_scope`` from the current flights; store the links that differ."""
         blocks = self.partitions_of(scope)
         stored = join_scope(self.read(blocks), scope, "left_semi")
         reports = linking.delay_reports(near_blocks(flights, blocks, linking.MAX_GAP_MINUTES))

@@ -90,7 +90,7 @@ def _histograms(measured: DataFrame, measures: Sequence[str]) -> DataFrame:
 def _norms(
     histograms: DataFrame, level: str, keys: Sequence[str], measures: Sequence[str], min_peers: int
 ) -> DataFrame:
-    """Per peer group, the size and the low, middle and high of each measure that it has enough of."""
+    """Per peer group, the count and the low, middle and high of each well-attested measure."""
     shares = [_TAIL_SHARE, 0.5, 1 - _TAIL_SHARE]
     per_measure = histograms.dropna(subset=[*keys, "measure"]).groupBy(*keys, "measure")
     per_measure = per_measure.agg(

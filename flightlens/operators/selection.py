@@ -83,7 +83,7 @@ class Period:
 
 @dataclass(frozen=True)
 class ReportedPeriod:
-    """A named day, year or months by the calendar fields of a report; ``onward``, later years too."""
+    """A named day, year or months by the calendar fields of a report; later years if ``onward``."""
 
     name: str
     year: int

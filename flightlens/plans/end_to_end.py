@@ -141,4 +141,5 @@ def links_to_late_reports(
         "attribution_distribution": derive("late_attributions", attributions.shap_distribution),
     }
     outputs.build(stages, mark)
-    return _lateness_by_day_and_airline(*map(outputs.read, ["late_predictions", "late_attributions"]))
+    written = map(outputs.read, ["late_predictions", "late_attributions"])
+    return _lateness_by_day_and_airline(*written)

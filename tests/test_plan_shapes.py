@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightlens.concurrency import spread
 from flightlens.operators import airports, quality, skew, timetable
@@ -16,6 +17,7 @@ from flightlens.plans import (
     links,
     propagation,
 )
+from flightlens.sources import datasets
 from flightlens.sources.datasets import read_flights, read_forecasts
 from tests.helpers import assert_same_rows, plan_of, sql
 
@@ -64,29 +66,22 @@ def test_windows_over_flights_are_bounded_by_time_blocks(spark, small_data, job)
     assert not re.search("EvalPython|NestedLoop|Cartesian", plan)
 
 
-def jobs_that_scan_flights(spark, action) -> int:
-    """How many of the statements that an action runs read the flight table, other than cached."""
-    store, listeners = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
-
-    def plans() -> dict[int, str]:
-        listeners.waitUntilEmpty()
-        recent = store.executionsList(max(store.executionsCount() - 100, 0), 100)
-        entries = (recent.apply(index) for index in range(recent.size()))
-        return {entry.executionId(): entry.physicalPlanDescription() for entry in entries}
-
-    last = max(plans(), default=-1)
-    action()
-    new = [plan for number, plan in plans().items() if number > last]
-    return sum("flight_records" in plan and "InMemoryRelation" not in plan for plan in new)
-
-
 @pytest.mark.parametrize(
-    ("job", "most"),
-    [(links.linked_flights_table, 2), (inspection.validate_flights, 1), (hybrid.hybrid_backtest, 7)],
+    ("job", "scans"),
+    [
+        (links.linked_flights_table, 3),
+        (inspection.validate_flights, 2),
+        (hybrid.hybrid_backtest, 7),
+    ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_jobs_go_back_to_the_flights_only_a_few_times(spark, small_data, job, most):
-    assert 0 < jobs_that_scan_flights(spark, lambda: job(spark, small_data).collect()) <= most
+def test_jobs_scan_the_flights_only_a_few_times(spark, awkward_data, monkeypatch, job, scans):
+    flights = datasets.scan_table(spark, awkward_data, "flight_records")
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: rows_read.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(datasets, "scan_table", lambda *_: flights.where(counted("flight_id")))
+    job(spark, awkward_data).collect()
+    assert rows_read.value / flights.count() == scans
 
 
 def test_a_large_lookup_of_repeats_is_joined_with_salt(spark, awkward_data, monkeypatch):

@@ -190,7 +190,8 @@ def test_a_revision_moves_a_flight_to_another_year(spark, tmp_path):
     for table in (tmp_path / "revised_flights", tmp_path / "revised_links"):
         first_written = json.loads((table / "_commits/0000000001.json").read_text())["folders"]
         folders = Versions(spark, table).current_folders()
-        assert folders[:3] == [f"{table}/{folder}" for folder in first_written] and len(folders) == 5
+        assert folders[:3] == [f"{table}/{folder}" for folder in first_written]
+        assert len(folders) == 5
 
 
 def test_a_repair_finds_predecessors_in_the_time_block_before(spark, tmp_path):

@@ -160,7 +160,8 @@ def test_flights_that_are_all_alike_are_not_unusual(spark):
     reports += [flight(n, origin="HUB", taxi_out=45.0, taxi_in=None) for n in range(3100, 3200)]
     reports += [flight(-1, origin="HUB", taxi_out=45.0, taxi_in=90.0)]
     flagged = anomalies.flight_anomaly_scores(frame(spark, reports)).where("is_anomaly")
-    assert by_id(flagged, "peer_group", "main_cause", "z_taxi_out") == {-1: ("network", "taxi_in", 0)}
+    found = by_id(flagged, "peer_group", "main_cause", "z_taxi_out")
+    assert found == {-1: ("network", "taxi_in", 0)}
 
 
 @pytest.mark.parametrize("data", ["small_data", "empty_data"])

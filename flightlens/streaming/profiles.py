@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flightlens.functions.clock import minute_timestamp
 from flightlens.functions.delays import is_late
-from flightlens.incremental.refresh import add_to_totals
 from flightlens.operators.percentiles import HEADLINE_PERCENTS, busy_days, daily_delay_statistics
 from flightlens.operators.timeline import BLOCK, MINUTE, fixed_block, timed_flights
 from flightlens.sources.tables import Table
@@ -39,11 +38,18 @@ class DailyDelayProfile(StreamJob):
         return profile.select(*leading, *profile.drop(*leading).columns)
 
 
+def _summed(periods: DataFrame) -> DataFrame:
+    keys = ["origin", "period_start", "period_end", BLOCK]
+    sums = [F.sum(name).alias(name) for name in periods.columns if name not in keys]
+    return periods.groupBy(keys).agg(*sums)
+
+
 class OriginTraffic(MergeJob):
     """Keeps each airport's flights, cancellations and late departures in overlapping periods.
 
     Periods last 48 hours and start at every midnight and noon. A batch is first counted per half
-    day, and only those counts are copied into the four periods that contain it.
+    day, and only those counts are copied into the four periods that contain it. They are appended,
+    and added to the earlier ones on reading or when a time block's files are merged.
     """
 
     INPUTS = ("flight_date", "crs_dep_time", "origin", "cancelled", "dep_delay")
@@ -74,9 +80,8 @@ class OriginTraffic(MergeJob):
             fixed_block(start).alias(BLOCK),
             *counts,
         )
-        keys = ["origin", "period_start", "period_end", BLOCK]
-        add_to_totals(self._periods, periods, keys, ["flight_count"], number)
+        self._periods.append(periods, number, compact=_summed)
 
     def result(self) -> DataFrame:
         """One row per airport and period with a departure."""
-        return self._periods.read().drop(BLOCK)
+        return _summed(self._periods.read()).drop(BLOCK)

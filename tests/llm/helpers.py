@@ -14,7 +14,7 @@ from flightlens.sources.frames import literal_frame
 CLASHING = (
     "size", "Plan", "_plan", "matches", "entry", "listed_id", "row", "rows", "first", "case",
     "component", "fingerprint", "members", "digest", "payload", "toxic", "score", "turns", "path",
-    "_salt", "_parts", "a.b", "two words",
+    "filter_word", "filter_bits", "opening", "_salt", "_parts", "a.b", "two words",
 )
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "ÄÖ 漢字 🙂 \x00  end", "x" * 70_000]

@@ -3,6 +3,8 @@
 Conversations are sorted by the hashes of their turns, which is a depth-first order of the tree of
 all their prefixes. Sorting is by range, so even a system prompt that opens most of them is spread
 over many tasks. Each task walks its share and holds only the tree that it is filling.
+
+A conversation whose first turn occurs nowhere else is a tree of its own, and skips the sort.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flightlens.llm import chat_template
 from flightlens.llm.chat_template import ChatTokenizer, EncodedTurn
+from flightlens.llm.joins import screen
 from flightlens.llm.tasks import PerWorker, arrow_schema, batches_of, rows_of
 
 MAX_TOKENS = 8192
@@ -140,14 +143,20 @@ def build_chat_trees(
         grown = _grow(rows_of(batches), tokenizer.get(), max_tokens)
         return batches_of(grown, schema, lambda tree: 12 * len(tree["token_ids"]))
 
-    return (
+    first = F.col("turns")[0]
+    conversations = (
         turns.groupBy("conv_id")
         .agg(in_order.alias("turns"))
-        .withColumn("path", path)
+        .withColumn("opening", F.xxhash64(first["role"], first["text"]))
+    )
+    repeated = turns.groupBy(F.xxhash64(role, text).alias("opening")).count().where("count > 1")
+    sharing, alone = screen(conversations, repeated, "opening")
+    depth_first = (
+        sharing.withColumn("path", path)
         .repartitionByRange("path", "conv_id")
         .sortWithinPartitions("path", "conv_id")
-        .mapInArrow(trees, TREE_TYPE)
     )
+    return depth_first.mapInArrow(trees, TREE_TYPE).union(alone.mapInArrow(trees, TREE_TYPE))
 
 
 def _unfold(batch: pa.RecordBatch, tokenizer: ChatTokenizer) -> Iterator[dict]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.draws import random_draw
 from flightlens.llm.components import connected_components, smallest_linked
-from flightlens.llm.joins import deal_into_tiles, hot_groups
+from flightlens.llm.joins import deal_into_tiles, hot_groups, screen
 from flightlens.llm.lattice import LatticeHash
 from flightlens.llm.tasks import as_matrix, rows_as_lists, run_bounds, whole_groups
 from flightlens.operators.skew import join_salted
@@ -79,7 +79,9 @@ def _compare(
             batch[name].to_numpy() for name in ("tile", "space", "table", "members")
         )
         as_row, as_column = np.asarray(batch["as_row"]), np.asarray(batch["as_column"])
-        cells = as_matrix(batch["cells"]).reshape(-1, hashing.tables, hashing.probes)
+        cells = np.zeros((len(batch), hashing.tables, hashing.probes), np.int64)
+        so_far = np.arange(hashing.tables) <= tables[:, None]
+        cells[so_far] = batch["cells"].flatten().to_numpy().reshape(-1, hashing.probes)
         n_links, partner = np.zeros(len(batch), np.int64), np.arange(len(batch))
         for a, b in pairwise(run_bounds(tiles, spaces, tables)):
             rows, columns = a + np.flatnonzero(as_row[a:b]), a + np.flatnonzero(as_column[a:b])
@@ -116,8 +118,12 @@ def _links(
         F.ceil(F.col("members") / block_vectors).alias("column_blocks"),
     )
     hot = hot_groups(shared, ["cell"])
-    meetings = join_salted(visits, blocks, ["cell"], "inner", hot, "vec_id")
-    members = meetings.join(distinct.drop("fingerprint"), _IDENTITY)
+    visits, _ = screen(visits, shared, "cell")
+    meetings = materialize(join_salted(visits, blocks, ["cell"], "inner", hot, "vec_id"))
+    needed, _ = screen(distinct.drop("fingerprint"), meetings, "variant")
+    # A tile asks whether a pair has met before, so the cells of later tables stay behind.
+    so_far = F.slice("cells", 1, (F.col("table") + 1) * hashing.probes)
+    members = meetings.join(needed, _IDENTITY).withColumn("cells", so_far)
     result_type = "vec_id long, variant int, partner long, n_links long"
     return materialize(
         deal_into_tiles(members, "cell", "variant")

@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from flightlens.llm import jobs, joins
 from flightlens.llm.embedding_duplicates import embedding_classes
@@ -56,7 +57,9 @@ def test_job_matches_brute_force(spark, small_data):
     assert keyed(jobs.embedding_duplicates(spark, small_data), *COLUMNS) == brute_force(rows)
 
 
-def test_crowded_cells_count_each_link_once(spark, monkeypatch):
+@pytest.mark.parametrize("filter_words", [joins.FILTER_WORDS, 1])
+def test_crowded_cells_count_each_link_once(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     random = np.random.default_rng(2)
     centre, other = unit(random.normal(size=(2, 32)))

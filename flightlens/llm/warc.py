@@ -23,7 +23,7 @@ from flightlens.llm.joins import fits_broadcast, hot_groups
 from flightlens.llm.tasks import arrow_schema, batches_of, rows_of
 from flightlens.operators.skew import hot_keys, join_salted
 from flightlens.sources import files
-from flightlens.sources.scratch import materialize
+from flightlens.sources.scratch import materialize, scratch_folder
 
 SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 4 << 10
@@ -31,6 +31,9 @@ CHUNK_BYTES = 4 << 10
 # A smaller payload is stored again, since a revisit record would save little.
 MIN_REVISIT_BYTES = 1000
 
+# A split size that no archive file reaches; they usually hold a gigabyte.
+_UNSPLIT_BYTES = 1 << 40
+
 _HEAD = "record_type string, page_id long, url string, refers_to string, stated_digest string"
 _RECORD = (
     f"record_id string, {_HEAD}, payload binary, payload_bytes long, payload_digest string, "
@@ -161,27 +164,36 @@ def _record_size(record: dict) -> int:
     return sum(len(record.get(name) or "") for name in ("url", "payload", "block"))
 
 
+def _one_task_per_file(spark: SparkSession) -> SparkSession:
+    """A copy of the session that never splits a file, since a split might cut a record."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{setting}", str(_UNSPLIT_BYTES))
+    return session
+
+
 def _scan(spark: SparkSession, path: str, keep_payload: bool) -> DataFrame:
-    """The whole records, decoded, and the segments, each under the id of its origin."""
+    """A stored table of the whole records, decoded, and the segments under their origin's id."""
     schema = arrow_schema(_RECORD_OR_SEGMENT)
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for _, rows in groupby(rows_of(batches), itemgetter("file")):
-            pieces = (piece for row in rows for piece in row["value"].split(wire.RECORD_MARK))
-            for headers, block in wire.parse_records(pieces):
+            for headers, block in wire.parse_records(row["value"] for row in rows):
                 yield _parsed(headers, block, keep_payload)
 
-    def text(pattern: str, **options) -> DataFrame:
-        lines = spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True, **options)
-        file = F.xxhash64("_metadata.file_path").alias("file")
-        return lines.select(file, F.col("value").cast("binary"))
-
-    # Spark never splits a gzip file. A plain one is read whole, since a split might cut a record.
-    pieces = text("*.warc.gz", lineSep=wire.RECORD_MARK.decode())
-    pieces = pieces.union(text("*.warc", wholetext=True))
-    return pieces.mapInArrow(
+    pieces = _one_task_per_file(spark).read.text(
+        path,
+        lineSep=wire.RECORD_MARK.decode(),
+        pathGlobFilter="*.{warc,warc.gz}",
+        recursiveFileLookup=True,
+    )
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    scanned = pieces.select(file, F.col("value").cast("binary")).mapInArrow(
         lambda batches: batches_of(records(batches), schema, _record_size), _RECORD_OR_SEGMENT
     )
+    stored = f"{scratch_folder(spark)}/records"
+    scanned.write.parquet(stored)
+    return spark.read.schema(_RECORD_OR_SEGMENT).parquet(stored)
 
 
 def _join_segments(schema: pa.Schema, keep_payload: bool, batches) -> Iterator[pa.RecordBatch]:

@@ -36,7 +36,7 @@ from flightlens.llm.tasks import (
     whole_groups,
 )
 from flightlens.llm.words import scramble
-from flightlens.operators.skew import join_salted
+from flightlens.operators.skew import join_lookup, join_salted
 from flightlens.sources.scratch import materialize
 
 # A block of a case or tile holds about this many documents. One counts as several for every
@@ -146,10 +146,10 @@ def _candidates(sets: DataFrame, block_documents: int) -> DataFrame:
 def _leader_cases(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Put each document in a case of its first plausible leader, and the leader in all of those."""
     leaders = candidates.selectExpr("doc_id AS leader", "odd AS leader_odd")
+    choices = candidates.selectExpr("doc_id", "odd", "block_share", "explode(leaders) AS leader")
+    # All near copies of a text name the same few leaders.
     followers = materialize(
-        candidates.select("doc_id", "odd", "block_share", F.explode("leaders").alias("leader"))
-        .where("leader <> doc_id")
-        .join(leaders, "leader")
+        join_lookup(choices.where("leader <> doc_id"), leaders, ["leader"], "inner", "doc_id")
         .where(sketches.sketch_distance_column("odd", "leader_odd") <= similarity.max_distance)
         .groupBy("doc_id")
         .agg(F.min("leader").alias("leader"), F.max("block_share").alias("block_share"))

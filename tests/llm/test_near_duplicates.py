@@ -12,6 +12,7 @@ from flightlens.llm import jobs, joins, sketches
 from flightlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from flightlens.llm.sketches import Similarity
 from flightlens.llm.tasks import as_matrix
+from flightlens.operators import skew
 from flightlens.sources.frames import literal_frame
 from tests.llm import helpers
 from tests.llm.helpers import ODD_TEXTS, documents, keyed, least_reachable, prose, words
@@ -66,6 +67,23 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     assert found == brute_force(dict(enumerate(texts)), 5)
 
 
+def test_the_followers_of_one_leader_are_dealt_to_several_tasks(spark, monkeypatch):
+    split, join_salted = {}, skew.join_salted
+
+    def recorded(rows, lookup, keys, how, hot, row_id):
+        split.update(hot)
+        return join_salted(rows, lookup, keys, how, hot, row_id)
+
+    monkeypatch.setattr(skew, "join_salted", recorded)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
+    texts = [edited(words(1, 300), seed, 1) for seed in range(60)]
+    texts += [prose(seed, 100) for seed in range(2, 100)]
+    found = keyed(near_duplicate_classes(documents(spark, texts)), *COLUMNS)
+    assert found == brute_force(dict(enumerate(texts)), 5)
+    assert split[0] == 6
+
+
 def test_dropping_handles_repeated_rows_and_null_ids(spark):
     a, b = prose(1, 60), prose(2, 60)
     rows = [(1, a), (1, a), (2, a), (3, b), (None, b), (None, b), (4, None), (4, None), (5, None)]

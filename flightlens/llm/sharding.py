@@ -84,6 +84,23 @@ def _first_slots(entries: DataFrame, shards: int) -> DataFrame:
     return placed.select("entry", "shard", first_slot.alias("slot"))
 
 
+def _place(keyed: DataFrame, key: str, places: DataFrame) -> DataFrame:
+    """Give the few rows of each entry consecutive slots."""
+    repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
+    placed = keyed.join(places.withColumnRenamed("entry", key), key, "left")
+    return placed.withColumn("slot", F.col("slot") + repeat).drop(key)
+
+
+def _place_crowded(keyed: DataFrame, key: str, places: DataFrame) -> DataFrame:
+    """``_place`` for a bounded number of entries that have too many rows for one task."""
+    # Only where they were read tells repeated rows apart. Storing that makes it hold in a retry.
+    number = F.monotonically_increasing_id().alias("number")
+    rows = keyed.select(F.col(key).alias("entry"), F.struct("*").alias("row"), number)
+    rows = materialize(rows.join(F.broadcast(places), "entry"))
+    slot = (F.col("slot") + F.col("position")).alias("slot")
+    return position_in_group(rows, ["entry"], ["number"]).select("row.*", "shard", slot).drop(key)
+
+
 def assign_shards(
     docs: DataFrame, shards: int, group: Column | str = "text", size: Column | None = None
 ) -> DataFrame:
@@ -93,9 +110,9 @@ def assign_shards(
     to ``document_bytes``, and null is 0. A group above an even share gets a shard to itself. Slots
     follow a hash, so a shard is well shuffled, and ties are settled the same way on every run.
 
-    Repeated rows take neighbouring slots, and null ids are placed like any other. Input columns
-    ``shard`` and ``slot`` are replaced, all others are kept and shuffled once. An empty table gives
-    an empty result.
+    Repeated rows take neighbouring slots, however many they are, and null ids are placed like any
+    other. Input columns ``shard`` and ``slot`` are replaced, all others are kept and shuffled once.
+    An empty table gives an empty result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -116,9 +133,12 @@ def assign_shards(
 
     key = unused_name(docs, "entry")
     keyed = docs.withColumn(key, entry).drop("shard", "slot")
-    repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    placed = keyed.join(places.withColumnRenamed("entry", key), key, "left")
-    return placed.withColumn("slot", F.col("slot") + repeat).drop(key)
+    crowded = hot_groups(entries.withColumnRenamed("rows", "members"), ["entry"])
+    if not crowded:
+        return _place(keyed, key, places)
+    places, listed = materialize(places), [row.entry for row in crowded]
+    usual = _place(keyed.where(~F.col(key).isin(listed)), key, places)
+    return usual.union(_place_crowded(keyed, key, places.where(F.col("entry").isin(listed))))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -7,9 +7,11 @@ from collections import Counter
 import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from flightlens.llm import jobs, joins
 from flightlens.llm.sharding import assign_shards, schedule, write_shards
+from flightlens.operators.skew import HOT_KEY_ROWS
 from flightlens.sources.frames import literal_frame
 from tests.llm import helpers
 
@@ -71,3 +73,22 @@ def test_hot_group_ties_and_odd_rows(spark, monkeypatch, tmp_path):
     files = sorted(path.glob("shard=2/*.parquet"))
     slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
     assert slots and slots == list(range(len(slots)))
+
+
+def test_many_repeats_of_one_row_are_numbered_by_several_tasks(spark):
+    repeats = 8 * HOT_KEY_ROWS
+    same = spark.range(repeats).selectExpr("CAST(NULL AS LONG) AS doc_id", "'same' AS text")
+    docs = same.union(helpers.documents(spark, ["same", "same", "other", None]))
+    clashing = {name: F.lit(name) for name in ("entry", "row", "number", "position", "a.b")}
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        placed = assign_shards(docs.withColumns(clashing), 3)
+        found = placed.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(merging)
+    assert placed.columns == ["doc_id", "text", *clashing, "shard", "slot"]
+    assert len(found) == repeats + 4 and {row[2:7] for row in found} == {tuple(clashing)}
+    assert len({row.shard for row in found if row.text == "same"}) == 1
+    assert len({row.task for row in found if row.doc_id is None}) > 1
+    assert_gapless(found)

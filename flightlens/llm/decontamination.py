@@ -2,11 +2,10 @@
 
 Each task indexes its documents a shard at a time and searches the index for every window of the
 benchmark. Documents stay where they are. The benchmark is broadcast in parts of bounded size, with
-one pass over the documents for each part.
+one pass over the documents for each part. Between passes only the matches are stored, never a text.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.functions.draws import random_draw
 from flightlens.llm.fm_index import TERMINATOR, FMIndex
-from flightlens.llm.joins import unused_name
+from flightlens.llm.joins import hot_groups, screen, unused_name
 from flightlens.llm.tasks import PerWorker, as_lists, bounds_of, owners, ranges, text_function
 from flightlens.llm.words import NON_ALPHANUMERIC, Words, split_words
+from flightlens.operators.skew import join_salted
 from flightlens.sources.scratch import materialize
 
 WINDOW_WORDS = 13
@@ -35,6 +36,9 @@ _SPAN_FIELDS = ("start", "end", "first_word", "n_words")
 _SPANS_TYPE = f"array<struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>>"
 _MATCHES_TYPE = f"struct<n_words: long, spans: {_SPANS_TYPE}, item_ids: array<string>>"
 
+# Two 64-bit hashes of a text, under which its matches are stored.
+_DIGEST = ["half_0", "half_1"]
+
 
 class _Benchmark:
     """The distinct windows of some items as rows of word numbers, and the items of each."""
@@ -112,7 +116,7 @@ def _search_shard(part: PerWorker[_Benchmark], texts: pa.Array, earlier: pa.Arra
     return pa.StructArray.from_arrays(fields, ["n_words", "spans", "item_ids"])
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
+def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     """The items in parts that, apart from their longest item, hold at most ``part_bytes``."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size, parts = F.octet_length(F.concat_ws(" ", "item_id", "text")), 1
@@ -120,21 +124,59 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
         part = F.pmod(F.xxhash64("item_id", "text"), parts)
         sizes = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("size")).collect()
         if all(row.size <= part_bytes for row in sizes):
-            break
+            return [items.where(part == number) for number in range(parts)]
         parts = max(parts + 1, 5 * sum(row.size for row in sizes) // (4 * part_bytes))
-    for number in range(parts):
-        yield items.where(part == number).toArrow()
+
+
+def _digest() -> list[Column]:
+    return [random_draw(seed, "text").alias(half) for seed, half in enumerate(_DIGEST)]
+
+
+def _unmerged(spans: Column, item_ids: Column) -> Column:
+    """Earlier matches for ``_search_shard``, which merges them and counts the words."""
+    return F.struct(F.lit(0), spans, item_ids).cast(_MATCHES_TYPE)
+
+
+def _store_hits(docs: DataFrame, matches: Column) -> DataFrame:
+    """The matches of each distinct text that has any, and its number of ``members``."""
+    return materialize(
+        docs.select(*_digest(), matches.alias("matches"))
+        .where(F.size("matches.spans") > 0)
+        .groupBy(_DIGEST)
+        .agg(F.count("*").alias("members"), F.first("matches").alias("matches"))
+    )
+
+
+def _with_stored_hits(docs: DataFrame, hits: list[DataFrame], name: str) -> DataFrame:
+    """Add what all passes found in each text, or null. Only texts that may be hit are shuffled."""
+    lists = (F.flatten(F.collect_list(f"matches.{field}")) for field in ("spans", "item_ids"))
+    found = materialize(
+        reduce(DataFrame.union, hits)
+        .groupBy(_DIGEST)
+        .agg(F.max("members").alias("members"), _unmerged(*lists).alias("matches"))
+    )
+    likely, clean = screen(docs.select(*_digest(), F.struct("*").alias("row")), found, _DIGEST[0])
+    likely, hot = likely.withColumn("lot", F.xxhash64(F.to_json("row"))), hot_groups(found, _DIGEST)
+    joined = join_salted(likely, found, _DIGEST, "left", hot, "lot")
+    rows = joined.unionByName(clean, allowMissingColumns=True)
+    return rows.select("row.*", F.col("matches").alias(name))
 
 
 def _with_matches(
     docs: DataFrame, benchmark: DataFrame, name: str, window: int, shard_bytes: int, part_bytes: int
 ) -> DataFrame:
-    docs = docs.withColumn(name, F.struct(F.lit(0), F.array(), F.array()).cast(_MATCHES_TYPE))
-    for number, items in enumerate(_parts(benchmark, part_bytes)):
-        part = PerWorker(docs.sparkSession, _Benchmark, items, window)
-        search = text_function(partial(_search_shard, part), _MATCHES_TYPE, shard_bytes)
-        docs = (materialize(docs) if number else docs).withColumn(name, search("text", name))
-    return docs
+    def search(items: DataFrame, earlier: Column) -> Column:
+        part = PerWorker(docs.sparkSession, _Benchmark, items.toArrow(), window)
+        in_shards = text_function(partial(_search_shard, part), _MATCHES_TYPE, shard_bytes)
+        return in_shards("text", earlier)
+
+    *first_parts, last_part = _parts(benchmark, part_bytes)
+    nothing = _unmerged(F.array(), F.array())
+    if not first_parts:
+        return docs.withColumn(name, search(last_part, nothing))
+    hits = [_store_hits(docs, search(items, nothing)) for items in first_parts]
+    matches = search(last_part, F.coalesce(name, nothing))
+    return _with_stored_hits(docs, hits, name).withColumn(name, matches)
 
 
 def _findings(matches: Column) -> dict[str, Column]:

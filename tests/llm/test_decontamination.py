@@ -2,16 +2,18 @@
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flightlens.llm import jobs
+from flightlens.llm import decontamination, jobs, joins
 from flightlens.llm.decontamination import drop_contaminated, find_benchmark_passages, without_spans
 from flightlens.llm.fm_index import FMIndex, suffix_array
 from flightlens.sources.frames import literal_frame
+from flightlens.sources.scratch import materialize
 from tests.helpers import plan_of
 from tests.llm import helpers
 from tests.llm.helpers import ODD_TEXTS, documents, keyed, prose, words
@@ -69,7 +71,7 @@ def test_job_matches_brute_force(spark, small_data):
     assert any(row[-1] for row in expected.values()) and "Exchange" not in plan_of(found)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "part_bytes": 150}])
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "part_bytes": 50}])
 def test_odd_texts_and_items(spark, sizes):
     item = words(1, 30)
     items = [(9, " ".join(item)), (10, " ".join(item[5:18]))]
@@ -91,6 +93,34 @@ def test_odd_texts_and_items(spark, sizes):
     assert keyed(found, *columns) == brute_force(dict(enumerate(texts)), items)
 
 
+@pytest.mark.parametrize("filter_words", [joins.FILTER_WORDS, 1])
+def test_a_benchmark_in_parts_finds_the_same_and_stores_no_text(spark, monkeypatch, filter_words):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    passage = words(1, 60)
+    items = [(start, " ".join(passage[start : start + 15])) for start in range(0, 50, 10)]
+    rows = [(i, prose(1, 60)) for i in range(50)] + [(i, prose(1, i - 50)) for i in range(50, 100)]
+    rows += [(None, text) for text in [*ODD_TEXTS, prose(1, 20)]] + [rows[0], rows[51]]
+    docs = helpers.with_clashing_columns(literal_frame(spark, rows, "doc_id long, text string"))
+    benchmark = literal_frame(spark, items, ITEMS)
+    whole = find_benchmark_passages(docs, benchmark)
+    in_parts = find_benchmark_passages(docs, benchmark, part_bytes=100)
+    assert Counter(map(repr, in_parts.collect())) == Counter(map(repr, whole.collect()))
+    assert len(stored) > 2 and not any("text" in table.schema.simpleString() for table in stored)
+
+
+def test_an_empty_table_stays_empty_with_a_benchmark_in_parts(spark):
+    benchmark = literal_frame(spark, [(1, "one item"), (2, "another item")], ITEMS)
+    assert find_benchmark_passages(documents(spark, []), benchmark, part_bytes=1).collect() == []
+
+
 def test_spans_are_merged_and_can_be_cut_out(spark):
     benchmark = literal_frame(spark, [(1, "ä b c"), (None, "c d")], ITEMS)
     found = find_benchmark_passages(documents(spark, ["🙂 (ä B, c d) é: c d.", None]), benchmark)

@@ -242,7 +242,7 @@ def read_warc(spark: SparkSession, path: str, keep_payload: bool = True) -> Data
     No record is dropped: one that is damaged says so in ``problem``, and one that was written twice
     is returned twice. Absent headers are null, and a folder without records gives an empty table.
     """
-    scanned = materialize(_scan(spark, path, keep_payload))
+    scanned = _scan(spark, path, keep_payload)
     whole = scanned.where(F.isnull("number")).drop("number", "total_length", "block")
     return whole.unionByName(_reassemble(scanned.where(F.isnotnull("number")), keep_payload))
 

@@ -28,7 +28,7 @@ KINDS = {"assign": (ASSIGN, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("
 
 def by_form(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in KINDS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -81,6 +81,13 @@ def test_odd_texts_and_rows(spark):
     assert find_secrets(docs.limit(0)).collect() == []
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark):
+    docs = helpers.documents(spark, ['🙂 token = "' + "0" * 32 + '" password=short'])
+    [row] = find_secrets(docs).collect()
+    found = [(span.kind, span.start, span.value_start, span.end) for span in row.secrets]
+    assert found == [("assign", 2, 11, 43), ("hex", 11, 11, 43)]
+
+
 def test_battery_follows_its_definition(spark):
     draw = random.Random(1)
     rows = [

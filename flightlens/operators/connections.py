@@ -1,12 +1,19 @@
 """Counting the connections that a timetable offers, and those that delays broke, without pairs.
 
-At a hub, pairs of arrivals and departures grow with the square of its traffic. Instead, departures
-are grouped in half-hour slots and sorted by their actual time, with a running count for each minute
-of the slot. An arrival visits the eight slots within its reach, and reads off at its own actual
-time how many departures have already gone. A slot's minutes fall into two of its layover bands.
+At a hub, pairs of arrivals and departures grow with the square of its traffic. Instead, an airline's
+departures from an airport are tallied, grouped by day and sorted by their scheduled minute. An
+arrival goes to the one or two days within its reach. There each of its layover bands is a run of
+departures, and running totals tell how many the run has and how many of those leave too soon.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import MINUTES_PER_DAY, minute_of_day
@@ -20,14 +27,18 @@ from flightlens.operators.timeline import MINUTE, timed_flights
 from flightlens.schemas import AIRCRAFT
 from flightlens.sources.scratch import materialize
 
-# The time that a traveller needs to change planes, which is also the width of a band and a slot.
+# The functions below travel with their code, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The time that a traveller needs to change planes, which is also the width of a band.
 TRANSFER_MINUTES = 30
 LAYOVER_BANDS = 7
 
 # Clocks are local, so a westbound flight can arrive this long before it leaves.
 _CLOCK_SHIFT_MINUTES = 120
 
-_SLOT = ["airport", "airline", "slot"]
+_STATION = ["airport", "airline"]
+_STATION_DAY = [*_STATION, "day"]
 
 
 def _legs(flights: DataFrame) -> DataFrame:
@@ -39,49 +50,97 @@ def _legs(flights: DataFrame) -> DataFrame:
     return legs.withColumn("arrival", arrival).drop("flight_id", "tail_number", "crs_arr_time")
 
 
-def _tallies(legs: DataFrame, airport: str, minute: str, delay: str, name: str) -> DataFrame:
-    """The number of legs per slot, scheduled minute in it, and actual minute from its start."""
-    offset = F.pmod(minute, TRANSFER_MINUTES).cast("int")
-    groups = drop_incomplete(legs, [airport, minute, delay]).groupBy(
+def _tallies(legs: DataFrame, airport: str, minute: str, delay: str, inbound: bool) -> DataFrame:
+    """The number of legs per day of departure, and scheduled and actual minute from its start."""
+    reach = (TRANSFER_MINUTES, TRANSFER_MINUTES * (LAYOVER_BANDS + 1) - 1) if inbound else (0, 0)
+    days = F.sequence(*[F.floor((F.col(minute) + ahead) / MINUTES_PER_DAY) for ahead in reach])
+    scheduled = (F.col(minute) - F.col("day") * MINUTES_PER_DAY).cast("int")
+    visits = drop_incomplete(legs, [airport, minute, delay]).withColumn("day", F.explode(days))
+    groups = visits.groupBy(
         F.col(airport).alias("airport"),
         "airline",
-        F.floor(F.col(minute) / TRANSFER_MINUTES).alias("slot"),
-        offset.alias("offset"),
-        (offset + F.col(delay)).alias("actual"),
+        "day",
+        scheduled.alias("scheduled"),
+        (scheduled + F.col(delay)).alias("actual"),
     )
-    return groups.agg(F.count("*").alias(name))
+    return groups.agg(F.count("*").alias("legs")).withColumn("inbound", F.lit(inbound))
 
 
-def _counts(band: Column, offered: Column, missed: Column) -> Column:
-    return F.struct(band.alias("band"), offered.alias("offered"), missed.alias("missed"))
+def _opens_group(tallies: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """Whether each of some sorted rows is the first with its keys."""
+    opens = np.arange(len(tallies)) == 0
+    for key in keys:
+        column = tallies[key].combine_chunks()
+        opens[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return opens
+
+
+def _running(amounts: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(amounts))
+
+
+def _gone(actual: np.ndarray, legs: np.ndarray, edges: np.ndarray, ready: np.ndarray) -> np.ndarray:
+    """Between each two ``edges`` of an arrival, the ``legs`` that leave before it is ``ready``.
+
+    The ranks of the times are compared a bit at a time, as in a wavelet matrix: departures are
+    parted by that bit, in order, and the edges follow those that still agree with the arrival.
+    """
+    times, ranks = np.unique(actual, return_inverse=True)
+    limits, totals = np.searchsorted(times, ready), np.zeros_like(edges)
+    for bit in reversed(range(len(times).bit_length())):
+        early, passed = ranks >> bit & 1 == 0, limits >> bit & 1 == 1
+        totals += _running(legs * early)[edges] * passed
+        among_early = _running(early)[edges]
+        edges = np.where(passed, early.sum() + edges - among_early, among_early)
+        parted = np.argsort(~early, kind="stable")
+        ranks, legs = ranks[parted], legs[parted]
+    return np.diff(totals, axis=0)
+
+
+def _count_days(tallies: pa.Table) -> pa.Table:
+    """The connections offered and missed per station and band, on some whole, sorted days."""
+    scheduled, actual, legs, inbound = (
+        tallies[name].to_numpy() for name in ("scheduled", "actual", "legs", "inbound")
+    )
+    midnight = np.cumsum(_opens_group(tallies, _STATION_DAY)) * MINUTES_PER_DAY
+    layovers = TRANSFER_MINUTES * np.arange(1, LAYOVER_BANDS + 2)[:, None]
+    limits = midnight[inbound] + np.clip(scheduled[inbound] + layovers, 0, MINUTES_PER_DAY)
+    edges = np.searchsorted((midnight + scheduled)[~inbound], limits)
+    ready = actual[inbound] + TRANSFER_MINUTES
+
+    counts = np.zeros((2, LAYOVER_BANDS, len(tallies)), np.int64)
+    counts[0][:, inbound] = np.diff(_running(legs[~inbound])[edges], axis=0)
+    counts[1][:, inbound] = _gone(actual[~inbound], legs[~inbound], edges, ready)
+    firsts = np.flatnonzero(_opens_group(tallies, _STATION))
+    offered, missed = np.add.reduceat(counts * legs, firsts, axis=2)
+    bands, stations = found = np.nonzero(offered)
+    keys = {key: tallies[key].take(firsts[stations]) for key in _STATION}
+    return pa.table({**keys, "band": bands + 1, "offered": offered[found], "missed": missed[found]})
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_count_days`` of a sorted partition, holding back only the day that a batch leaves open."""
+    held = []
+    for batch in batches:
+        tallies = pa.Table.from_batches([*held, batch])
+        if last := np.flatnonzero(_opens_group(tallies, _STATION_DAY))[-1]:
+            yield from _count_days(tallies[:last]).to_batches()
+        held = tallies[last:].to_batches()
+    if held:
+        yield from _count_days(pa.Table.from_batches(held)).to_batches()
 
 
 def _all_pairings(legs: DataFrame) -> DataFrame:
-    onward = _tallies(legs, "origin", MINUTE, "dep_delay", "departures")
-    inbound = _tallies(legs, "dest", "arrival", "arr_delay_minutes", "arrivals")
-    ahead, arrivals = F.col("ahead"), F.col("arrivals")
-    ready = F.col("actual") + TRANSFER_MINUTES * (1 - ahead)
-    visits = inbound.withColumn("ahead", F.explode(F.lit(list(range(1, LAYOVER_BANDS + 2)))))
-    visits = visits.withColumns({"slot": F.col("slot") + ahead, "actual": ready})
-
-    scheduled_before = [
-        F.sum(F.when(F.col("offset") < minute, F.col("departures")))
-        for minute in range(TRANSFER_MINUTES + 1)
-    ]
-    slots = onward.groupBy(_SLOT).agg(F.array(*scheduled_before).alias("offered"))
-    # Arrivals have no departures, so they come first in a tie: that connection is just made.
-    by_actual_time = Window.partitionBy(_SLOT).orderBy("actual", "departures")
-    so_far = by_actual_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    events = visits.join(slots, _SLOT).unionByName(onward, allowMissingColumns=True)
-    events = events.withColumn("gone", F.array(*[total.over(so_far) for total in scheduled_before]))
-
-    earlier, whole = (
-        [arrivals * F.zeroifnull(F.get(name, minute)) for name in ("offered", "gone")]
-        for minute in ("offset", TRANSFER_MINUTES)
+    onward = _tallies(legs, "origin", MINUTE, "dep_delay", inbound=False)
+    inbound = _tallies(legs, "dest", "arrival", "arr_delay_minutes", inbound=True)
+    days = onward.unionByName(inbound).repartition(*_STATION_DAY)
+    return days.sortWithinPartitions(*_STATION_DAY, "scheduled").mapInArrow(
+        _count_batches, "airport string, airline string, band long, offered long, missed long"
     )
-    later = [total - part for total, part in zip(whole, earlier, strict=True)]
-    bands = F.array(_counts(ahead - 1, *earlier), _counts(ahead, *later))
-    return events.where(arrivals.isNotNull()).select("airport", "airline", F.inline(bands))
+
+
+def _counts(band: Column, offered: Column, missed: Column) -> Column:
+    return F.struct(band.alias("band"), offered.alias("offered"), missed.alias("missed"))
 
 
 def _own_pairings(legs: DataFrame) -> DataFrame:

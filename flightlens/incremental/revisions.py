@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.operators.joins import screen_keys, without_keys
 from flightlens.schemas import FLIGHT_UPDATES, FLIGHTS
 from flightlens.sources.scratch import cached
 from flightlens.sources.tables import Table
@@ -72,7 +73,7 @@ class RevisionJournal:
         if not change:
             return unrevised
         entries = self._entries.read(range(1, change + 1))
-        unrevised = unrevised.join(entries, "flight_id", "left_anti")
+        unrevised = without_keys(unrevised, entries, ["flight_id"])
         return unrevised.unionByName(surviving_revisions(entries))
 
     def record(self, updates: DataFrame) -> None:
@@ -89,7 +90,10 @@ class RevisionJournal:
             incoming = news.withColumn(SIGN, F.when(F.col("withdrawn"), 0).otherwise(1))
             # Ids are given in order of loading, so this range lets the scan skip most old files.
             nearby = self.current_flights().where(F.col("flight_id").between(lowest, highest))
-            outgoing = nearby.join(news, "flight_id", "left_semi").withColumn(SIGN, F.lit(-1))
-            entries = incoming.unionByName(outgoing.drop(APPLIED), allowMissingColumns=True)
+            likely, _ = screen_keys(nearby, news, ["flight_id"])
+            # Spark would move a semi join ahead of the screen. The news name each flight once.
+            replaced = likely.join(news.select("flight_id"), "flight_id")
+            outgoing = replaced.withColumn(SIGN, F.lit(-1)).drop(APPLIED)
+            entries = incoming.unionByName(outgoing, allowMissingColumns=True)
             change = self.last_change + 1
             self._entries.append(entries.withColumn(CHANGE, F.lit(change)), mark=change)

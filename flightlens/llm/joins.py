@@ -6,51 +6,21 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flightlens.functions.draws import random_draw
+from flightlens.operators.joins import FILTER_WORDS, screen_keys, unused_name
 from flightlens.operators.skew import HOT_KEY_ROWS, MAX_HOT_KEYS
 
 # For rows of one or two ids or digests, this keeps a broadcast below about 100 MB.
 MAX_BROADCAST_ROWS = 500_000
 
-# A Bloom filter has at most this many rows of 64 bits, however many keys it lists. It lets through
-# 4% of other keys when it lists four million, and a quarter when it lists ten million.
-FILTER_WORDS = 500_000
-_BITS_PER_KEY = 3
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether a stored table of narrow, fixed-width rows is small enough for every executor."""
     return lookup.count() <= MAX_BROADCAST_ROWS
 
 
-def _filter_bits(key: str) -> tuple[Column, Column]:
-    """The word of a blocked Bloom filter that an integer key falls into, and its bits there."""
-    draw, bits = F.xxhash64(F.col(key).cast("long")), F.lit(0).cast("long")
-    for number in range(_BITS_PER_KEY):
-        place = F.shiftright(draw, 6 * number).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return F.shiftrightunsigned(draw, 6 * _BITS_PER_KEY) % FILTER_WORDS, bits
-
-
 def screen(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` into those whose integer ``key`` may be ``listed`` and those where it is not.
-
-    The rows stay where they are; a Bloom filter of bounded size comes to them. Only the first part
-    then needs a shuffle. It holds every listed key, and more of the others as the filter fills.
-    """
-    word, bits = _filter_bits(key)
-    names = number, marks = unused_name(rows, "filter_word"), unused_name(rows, "filter_bits")
-    words = listed.groupBy(word.alias(number)).agg(F.bit_or(bits).alias(marks))
-    marked = rows.join(F.broadcast(words), word == F.col(number), "left")
-    passes = F.col(marks).bitwiseAND(bits).eqNullSafe(bits)
-    return marked.where(passes).drop(*names), marked.where(~passes).drop(*names)
+    """Split ``rows`` into those whose integer ``key`` may be ``listed`` and the others."""
+    return screen_keys(rows, listed, [key], FILTER_WORDS)
 
 
 def filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightlens.operators.joins import join_on_group
+from flightlens.operators.joins import without_keys
 from flightlens.sources import files
 from flightlens.sources.frames import literal_frame
 from flightlens.sources.scratch import cached
@@ -182,7 +182,7 @@ class Table(Versions):
         if later := [folder for folder in folders if firsts[_partition_of(folder)] != folder]:
             patches = self._scan(later, schema)
             latest = F.max_by(F.struct("*"), F.struct(_PATCH, ~F.col(REMOVED))).alias("latest")
-            untouched = join_on_group(rows, patches.select(key), key, "left_anti")
+            untouched = without_keys(rows, patches, key)
             rows = untouched.unionByName(patches.groupBy(key).agg(latest).select("latest.*"))
         return rows.where(~F.col(REMOVED)).drop(_PATCH, REMOVED)
 

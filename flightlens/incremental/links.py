@@ -38,12 +38,12 @@ class LinkTable(PatchedTable):
     def repair(self, flights: DataFrame, scope: DataFrame, mark: Mark = None) -> None:
         """Relink an ``affected_scope`` from the current flights; store the links that differ."""
         blocks = self.partitions_of(scope)
-        stored = join_scope(self.read(blocks), scope, "left_semi")
+        stored = self.read(blocks).withColumn("balance", F.lit(-1))
         reports = linking.delay_reports(near_blocks(flights, blocks, linking.MAX_GAP_MINUTES))
         relinked = with_time_block(linking.link_delay_reports(reports, scope))
+        both = stored.unionByName(relinked.withColumn("balance", F.lit(1)))
         differences = (
-            stored.withColumn("balance", F.lit(-1))
-            .unionByName(relinked.withColumn("balance", F.lit(1)))
+            linking.rows_in_scope(both, scope, timestamp_minute("departure_time"))
             .groupBy(relinked.columns)
             .agg(F.sum("balance").alias("balance"))
             .where("balance <> 0")

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import minute_timestamp
-from flightlens.operators.joins import join_on_group
+from flightlens.operators.joins import join_on_group, screen_keys
 from flightlens.operators.repeats import operated_id, thin_repeats
 from flightlens.operators.selection import Period, is_complete, min_support_filter, require_delays
-from flightlens.operators.skew import hot_keys_of_each
+from flightlens.operators.skew import hot_keys_of_each, is_small
 from flightlens.operators.timeline import BLOCK, MINUTE, in_own_block, in_time_blocks, timed_flights
 from flightlens.operators.traffic import AIRPORT_MINUTE, with_origin_traffic
 from flightlens.schemas import AIRCRAFT
@@ -77,6 +77,23 @@ def in_scope(minute: Column, lead: int = 0) -> Column:
     return minute.between(F.col("scope_start") - lead, F.col("scope_end"))
 
 
+def rows_in_scope(rows: DataFrame, scope: DataFrame, minute: Column, lead: int = 0) -> DataFrame:
+    """The rows whose minute is ``in_scope`` for their aircraft and time block, with that span.
+
+    A scope too large to broadcast meets the rows in a window. Unlike a join on keys that may be
+    null, that leaves them arranged for further work by aircraft and block, which saves a shuffle.
+    """
+    inside = in_scope(minute, lead)
+    if is_small(scope):
+        return join_on_group(rows, F.broadcast(scope), AIRCRAFT_BLOCK, "inner", inside)
+    likely, _ = screen_keys(rows, scope, AIRCRAFT_BLOCK)
+    together = Window.partitionBy(*AIRCRAFT_BLOCK)
+    spans = {name: F.max(name).over(together) for name in ("scope_start", "scope_end")}
+    # The scope's own rows have no minute, so they are never inside.
+    both = likely.unionByName(scope, allowMissingColumns=True)
+    return both.withColumns(spans).where(inside)
+
+
 def link_previous_flight(
     timed: DataFrame,
     keep: Sequence[str],
@@ -102,8 +119,7 @@ def _link(
     reports = in_time_blocks(thinned, look_back=max_gap_minutes)
     wanted = in_own_block() & (F.col("flight_id") == F.col("leg_id"))
     if scope is not None:
-        within_reach = in_scope(F.col(MINUTE), lead=max_gap_minutes)
-        reports = join_on_group(reports, scope, AIRCRAFT_BLOCK, "inner", within_reach)
+        reports = rows_in_scope(reports, scope, F.col(MINUTE), lead=max_gap_minutes)
         wanted &= in_scope(F.col(MINUTE))
 
     carry = ["flight_id", *(name for name in carry if name not in AIRCRAFT)]

@@ -73,11 +73,16 @@ def join_salted(
     return join_on_group(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a stored or cached table is small enough to broadcast."""
+    stored_bytes = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return stored_bytes <= MAX_BROADCAST_BYTES
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, row_id: str = "flight_id"
 ) -> DataFrame:
     """``join_salted``, unless the files behind a stored lookup are small enough to broadcast."""
-    stored_bytes = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if stored_bytes <= MAX_BROADCAST_BYTES:
+    if is_small(lookup):
         return join_on_group(rows, F.broadcast(lookup), keys, how)
     return join_salted(rows, lookup, keys, how, hot_keys(rows, keys, row_id, HOT_KEY_ROWS), row_id)

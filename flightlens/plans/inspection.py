@@ -10,7 +10,7 @@ from flightlens.plans import BASE_YEAR
 from flightlens.plans.outputs import Outputs
 from flightlens.schemas import AIRCRAFT
 from flightlens.sources.datasets import read_flights, read_forecasts, scan_table
-from flightlens.sources.scratch import cached
+from flightlens.sources.scratch import materialize
 
 
 def profile_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,10 @@ def validate_flights(
     """Separate sound reports from those that break a rule, and list every broken rule."""
     outputs = Outputs(spark, output_dir)
     is_sound = F.isnull("broken_rules")
-    with cached(quality.with_broken_rules(read_flights(spark, data_dir))) as checked:
-        quarantine = outputs.store("flight_quarantine", checked.where(~is_sound))
-        outputs.store("sound_flights", checked.where(is_sound).drop("broken_rules"))
+    # Files are read back in splits of bounded size, where a cached partition is read whole.
+    checked = materialize(quality.with_broken_rules(read_flights(spark, data_dir)))
+    quarantine = outputs.store("flight_quarantine", checked.where(~is_sound))
+    outputs.store("sound_flights", checked.where(is_sound).drop("broken_rules"))
     return quarantine.select("flight_id", F.explode("broken_rules").alias("rule_name"))
 
 

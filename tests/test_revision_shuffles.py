@@ -10,6 +10,7 @@ from flightlens.operators import joins
 from flightlens.plans import revisions, revisions_sql
 from flightlens.sources.datasets import read_flights
 from flightlens.sources.frames import literal_frame
+from flightlens.sources.tables import Table
 from tests.helpers import assert_same_rows, flight, sql, values, write_table
 from tests.workloads import shuffled_rows
 
@@ -41,3 +42,16 @@ def test_dropping_keys_is_exact_however_full_the_filter_is(spark, monkeypatch, w
     rows, listed = (literal_frame(spark, k * 2, "n int, name string") for k in (keys, keys[::2]))
     kept = joins.without_keys(rows, listed.withColumn("n", F.col("n").cast("long")), ["n", "name"])
     assert Counter(values(kept, "n", "name")) == Counter(keys[1::2] * 2)
+
+
+def test_the_airport_report_shuffles_only_revised_flights(spark, revised_data, monkeypatch):
+    shuffled, append = [], Table.append
+
+    def counted(table, entries, mark):
+        shuffled.append(shuffled_rows(entries))
+        return append(table, entries, mark)
+
+    monkeypatch.setattr(Table, "append", counted)
+    report = revisions.refresh_airport_report(spark, revised_data)
+    assert len(shuffled) == 1 and shuffled[0] < 400
+    assert_same_rows(report, sql(revised_data, revisions_sql.REVISED_AIRPORT_REPORT))

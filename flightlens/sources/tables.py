@@ -27,6 +27,7 @@ from flightlens.operators.joins import without_keys
 from flightlens.sources import files
 from flightlens.sources.frames import literal_frame
 from flightlens.sources.scratch import cached
+from flightlens.sources.writers import open_file_per_partition
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -244,7 +245,8 @@ class Table(Versions):
             rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
         if self.partition_by:
-            writer.partitionBy(self.partition_by).save(target)
+            with open_file_per_partition(rows.sparkSession):
+                writer.partitionBy(self.partition_by).save(target)
             written = [f"{version}/{name}" for name in files.list_names(self.spark, target)]
         else:
             writer.save(target)
